@@ -1,0 +1,78 @@
+"""A keyed result table that streaming batches merge into, idempotently.
+
+Each committed version is a complete Parquet snapshot under ``{path}/v={version}``; the
+version number is the micro-batch id. A batch that is replayed after a failure finds its
+version already committed and is skipped, so re-running the same input changes nothing.
+Readers take the highest committed version. The table is small by construction (one row
+per key of an aggregate), so rewriting it per batch is cheap next to the stream itself.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from topicweave.session import list_children, path_exists, write_marker
+
+_COMMITTED = "_COMMITTED"
+
+
+class MergeTable:
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+
+    def _version_path(self, version: int) -> str:
+        return f"{self.path}/v={version:012d}"
+
+    def committed_versions(self) -> list[int]:
+        out = []
+        for name in list_children(self.spark, self.path):
+            if name.startswith("v=") and path_exists(self.spark, f"{self.path}/{name}/{_COMMITTED}"):
+                out.append(int(name[2:]))
+        return sorted(out)
+
+    def current(self) -> DataFrame:
+        versions = self.committed_versions()
+        if not versions:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(self._version_path(versions[-1]))
+
+    def commit(self, df: DataFrame, version: int) -> bool:
+        """Write ``df`` as ``version``; returns False when that version was already committed."""
+        target = self._version_path(version)
+        if path_exists(self.spark, f"{target}/{_COMMITTED}"):
+            return False
+        df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(target)
+        write_marker(self.spark, f"{target}/{_COMMITTED}")
+        return True
+
+    def merger(self, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
+        """A ``foreachBatch`` function: new snapshot = merge(current snapshot, batch)."""
+
+        def apply(batch: DataFrame, batch_id: int) -> None:
+            if path_exists(self.spark, f"{self._version_path(batch_id)}/{_COMMITTED}"):
+                return
+            self.commit(merge(self.current(), batch), batch_id)
+
+        return apply
+
+    def replacer(self) -> Callable[[DataFrame, int], None]:
+        """A ``foreachBatch`` function for complete-mode output: each batch is the whole table."""
+
+        def apply(batch: DataFrame, batch_id: int) -> None:
+            self.commit(batch, batch_id)
+
+        return apply
+
+
+def upsert_by_key(keys: list[str]) -> Callable[[DataFrame, DataFrame], DataFrame]:
+    """Merge where the batch holds the full new value of each key it carries (update mode)."""
+
+    def merge(current: DataFrame, batch: DataFrame) -> DataFrame:
+        return current.join(batch.select(*keys), keys, "left_anti").unionByName(batch.select(*current.columns))
+
+    return merge
