@@ -8,10 +8,11 @@ malformed or not a JSON object gives a null record.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+from topicweave.functions.staging import evaluate_once
 from topicweave.schemas import INVOICE, LINE_ITEM
 
 _CORRUPT = "_corrupt_record"
@@ -46,6 +47,15 @@ def is_json_object(value: Column, parsed_with_flag: Column | None = None) -> Col
     )
 
 
+def with_invoice(df: DataFrame, value_col: str = "value", out: str = "invoice") -> DataFrame:
+    """Add the parsed invoice struct (null for null, empty, malformed or non-object payloads),
+    parsing each payload once."""
+    value = F.col(value_col)
+    staged = evaluate_once(df, _p=_parsed_with_flag(value))
+    p = F.col("_p")
+    return evaluate_once(staged, **{out: F.when(is_json_object(value, p), p.dropFields(_CORRUPT))}).drop("_p")
+
+
 def parse_invoice(value: Column) -> Column:
     """Struct of the 16 invoice fields; null for null, empty, malformed or non-object payloads."""
     p = _parsed_with_flag(value)
@@ -57,20 +67,21 @@ def line_count(lines: Column) -> Column:
     return F.when(lines.isNotNull(), F.size(lines))
 
 
-def _nonnull(x: Column) -> Column:
-    return x.isNotNull()
+def _any(conds: list[Column]) -> Column:
+    out = F.coalesce(conds[0], F.lit(False))
+    for c in conds[1:]:
+        out = out | F.coalesce(c, F.lit(False))
+    return out
 
 
-def first_bad_field_reason(value: Column, invoice: Column) -> Column:
-    """True when some schema field holds a non-null JSON value that parsing turned into null."""
-    raw = F.from_json(payload_text(value), _RAW_TOP)
-    checks = []
-    for f in INVOICE.fields:
-        checks.append(raw.getField(f.name).isNotNull() & invoice.getField(f.name).isNull())
+def _has_bad_field(invoice: Column, raw: Column, raw_elems: Column, raw_line_fields: Column) -> Column:
+    """True when some schema field holds a non-null JSON value that parsing turned into null.
+
+    ``raw`` holds the top-level fields as JSON text, ``raw_elems`` each line element as
+    text and ``raw_line_fields`` each element's fields as text (all staged columns).
+    """
+    checks = [raw.getField(f.name).isNotNull() & invoice.getField(f.name).isNull() for f in INVOICE.fields]
     lines = invoice.getField("InvoiceLineItems")
-    raw_lines_text = raw.getField("InvoiceLineItems")
-    raw_elems = F.from_json(raw_lines_text, ArrayType(StringType()))
-    raw_line_fields = F.from_json(raw_lines_text, ArrayType(_RAW_LINE))
     idx = F.sequence(F.lit(0), F.size(lines) - 1)
 
     def element_bad(i: Column) -> Column:
@@ -82,20 +93,10 @@ def first_bad_field_reason(value: Column, invoice: Column) -> Column:
                 & F.get(raw_line_fields, i).getField(name).isNotNull()
                 & typed.getField(name).isNull()
             )
-        out = conds[0]
-        for c in conds[1:]:
-            out = out | c
-        return out
-
-    checks.append(
-        F.coalesce(
-            F.when(lines.isNotNull() & (F.size(lines) > 0), F.exists(idx, element_bad)), F.lit(False)
-        )
-    )
-    out = checks[0]
-    for c in checks[1:]:
-        out = out | F.coalesce(c, F.lit(False))
-    return F.coalesce(out, F.lit(False))
+        return _any(conds)
+
+    checks.append(F.when(lines.isNotNull() & (F.size(lines) > 0), F.exists(idx, element_bad)))
+    return _any(checks)
 
 
 _FIELD_NAMES_LOWER = {
@@ -104,55 +105,63 @@ _FIELD_NAMES_LOWER = {
     "line": [f.name for f in LINE_ITEM.fields],
 }
 
+_NO_KEYS = "array<string>"
+
 
 def _wrong_case(keys: Column, names: list[str]) -> Column:
     lowered = F.array(*[F.lit(n.lower()) for n in names])
     exact = F.array(*[F.lit(n) for n in names])
-    return F.exists(keys, lambda k: F.array_contains(lowered, F.lower(k)) & ~F.array_contains(exact, k))
+    return F.exists(
+        F.coalesce(keys, F.array().cast(_NO_KEYS)),
+        lambda k: F.array_contains(lowered, F.lower(k)) & ~F.array_contains(exact, k),
+    )
 
 
-def has_wrong_case_key(value: Column) -> Column:
+def _has_wrong_case_key(text: Column, raw: Column, raw_elems: Column) -> Column:
     """True when an object key equals a schema field name only when case is ignored."""
-    text = payload_text(value)
-    raw = F.from_json(text, _RAW_TOP)
     top = _wrong_case(F.json_object_keys(text), _FIELD_NAMES_LOWER["top"])
-    addr = _wrong_case(
-        F.coalesce(F.json_object_keys(raw.getField("DeliveryAddress")), F.array().cast("array<string>")),
-        _FIELD_NAMES_LOWER["address"],
-    )
-    elems = F.coalesce(
-        F.from_json(raw.getField("InvoiceLineItems"), ArrayType(StringType())), F.array().cast("array<string>")
-    )
+    addr = _wrong_case(F.json_object_keys(raw.getField("DeliveryAddress")), _FIELD_NAMES_LOWER["address"])
     line = F.exists(
-        elems,
-        lambda e: F.coalesce(
-            _wrong_case(F.coalesce(F.json_object_keys(e), F.array().cast("array<string>")), _FIELD_NAMES_LOWER["line"]),
-            F.lit(False),
-        ),
+        F.coalesce(raw_elems, F.array().cast(_NO_KEYS)),
+        lambda e: F.coalesce(_wrong_case(F.json_object_keys(e), _FIELD_NAMES_LOWER["line"]), F.lit(False)),
     )
-    return F.coalesce(top, F.lit(False)) | F.coalesce(addr, F.lit(False)) | F.coalesce(line, F.lit(False))
+    return _any([top, addr, line])
 
 
-def reject_reason(value: Column) -> Column:
-    """First reason that a payload cannot be parsed or flattened, or null when it is fine.
+def with_reject_reason(df: DataFrame, value_col: str = "value", reason_col: str = "reason") -> DataFrame:
+    """Add the first reason that a payload cannot be parsed or flattened (null when fine).
 
     In order: ``null_payload`` (null or zero bytes), ``malformed`` (not one complete JSON
     value), ``not_object``, ``no_lines`` (line list absent, null or empty), ``bad_field``
     (a value that parsing turned into null) and ``key_case`` (a key in the wrong case).
+
+    The typed and raw parses are computed once in a first projection and shared by every
+    check; the extra validity parses only run for rows that ``from_json`` flagged.
     """
+    value = F.col(value_col)
     text = payload_text(value)
-    p = _parsed_with_flag(value)
+    staged = evaluate_once(df, _p=_parsed_with_flag(value), _raw=F.from_json(text, _RAW_TOP))
+    staged = evaluate_once(
+        staged,
+        _rel=F.from_json(F.col("_raw").getField("InvoiceLineItems"), ArrayType(StringType())),
+        _rlf=F.from_json(F.col("_raw").getField("InvoiceLineItems"), ArrayType(_RAW_LINE)),
+    )
+    p = F.col("_p")
     invoice = p.dropFields(_CORRUPT)
     lines = invoice.getField("InvoiceLineItems")
-    valid_json = F.try_parse_json(text).isNotNull() | F.json_object_keys(text).isNotNull()
-    return (
+    raw_lines = F.col("_raw").getField("InvoiceLineItems")
+    flagged = p.getField(_CORRUPT).isNotNull()
+    is_object = p.isNotNull() & (~flagged | F.json_object_keys(text).isNotNull())
+    valid_json = is_object | F.try_parse_json(text).isNotNull()
+    reason = (
         F.when(value.isNull() | (F.octet_length(value) == 0), F.lit("null_payload"))
         .when(~valid_json, F.lit("malformed"))
-        .when(~is_json_object(value, p), F.lit("not_object"))
-        .when(lines.isNull() | (F.size(lines) == 0), F.lit("no_lines"))
-        .when(first_bad_field_reason(value, invoice), F.lit("bad_field"))
-        .when(has_wrong_case_key(value), F.lit("key_case"))
+        .when(~is_object, F.lit("not_object"))
+        .when(raw_lines.isNull() | (lines.isNotNull() & (F.size(lines) == 0)), F.lit("no_lines"))
+        .when(_has_bad_field(invoice, F.col("_raw"), F.col("_rel"), F.col("_rlf")), F.lit("bad_field"))
+        .when(_has_wrong_case_key(text, F.col("_raw"), F.col("_rel")), F.lit("key_case"))
     )
+    return evaluate_once(staged, **{reason_col: reason}).drop("_p", "_raw", "_rel", "_rlf")
 
 
 def invoice_to_json(invoice: Column) -> Column:

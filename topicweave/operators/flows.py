@@ -99,72 +99,110 @@ def prepared_ranges(ranges: DataFrame) -> DataFrame:
     return r.withColumn("first_int", F.col("net")).withColumn("last_int", F.col("net") + block_size(F.col("len")) - 1)
 
 
-def prefix_lengths(ranges: DataFrame) -> list[int]:
-    """Distinct prefix lengths of the ranges: at most 33 values, so safe to bring to the driver."""
-    return sorted(r[0] for r in prepared_ranges(ranges).select("len").distinct().collect())
+# Largest number of distinct (prefix, network) blocks that is broadcast to every task; a
+# larger range table is matched with a shuffle join on the address instead.
+BROADCAST_RANGE_LIMIT = 1_000_000
 
 
-def assign_ranges(addresses: DataFrame, ranges: DataFrame, address_col: str = "address",
-                  lengths: list[int] | None = None) -> DataFrame:
-    """Most specific listed range for each distinct address text.
+def range_index(ranges: DataFrame) -> DataFrame:
+    """One row per distinct block (prefix length, network): the smallest range_id listing it,
+    with its zone and site."""
+    return (
+        prepared_ranges(ranges)
+        .groupBy("len", "net")
+        .agg(F.min_by(F.struct("range_id", "zone", "site"), F.col("range_id")).alias("m"))
+        .select("len", "net", "m.*")
+    )
+
+
+class RangeLookup:
+    """Longest-prefix match of IPv4 address text against the listed ranges.
 
-    For each prefix length in use, the address is masked and equi-joined with the ranges of
-    that length, so the match is a hash join rather than a range scan; the longest prefix
-    wins and equal blocks take the smallest ``range_id``. Returns ``address, range_id, zone,
-    site`` with zone ``unknown`` when nothing matches or the text is not IPv4.
+    Every address of a block counts; among blocks containing an address the longest prefix
+    wins, and equal blocks take the smallest range_id. A text that is not IPv4, or that no
+    block contains, gets zone ``unknown`` and null range and site.
+
+    The prefix lengths in use (at most 33) and the number of blocks are read once. When the
+    block table is within ``broadcast_limit`` rows, each prefix length is one broadcast
+    hash join on the masked address: rows are matched where they are, with no shuffle and
+    no per-address grouping, and the plan also works on a stream (stream-static joins).
+    Beyond the limit, distinct addresses are matched with shuffle joins and the result is
+    joined back by address.
     """
-    lengths = lengths if lengths is not None else prefix_lengths(ranges)
-    r = prepared_ranges(ranges).select("len", "net", "range_id", "zone", "site")
-    addrs = addresses.select(F.col(address_col).alias("address")).distinct()
-    if lengths:
+
+    def __init__(self, ranges: DataFrame, broadcast_limit: int = BROADCAST_RANGE_LIMIT):
+        self.index = range_index(ranges)
+        counts = {r["len"]: r["count"] for r in self.index.groupBy("len").count().collect()}
+        self.lengths = sorted(counts, reverse=True)
+        self.blocks = sum(counts.values())
+        self.broadcast = self.blocks <= broadcast_limit
+
+    def tag(self, df: DataFrame, address_col: str, prefix: str) -> DataFrame:
+        """Add ``{prefix}range_id``, ``{prefix}zone`` and ``{prefix}site`` for one address column."""
+        if not self.broadcast:
+            return self._tag_by_shuffle(df, address_col, prefix)
+        ip = f"_{prefix}ip"
+        out = df.withColumn(ip, ipv4_to_long(F.col(address_col)))
+        matches = []
+        for n in self.lengths:
+            net, m = f"_{prefix}net{n}", f"_{prefix}m{n}"
+            side = self.index.filter(F.col("len") == n).select(
+                F.col("net").alias(net), F.struct("range_id", "zone", "site").alias(m)
+            )
+            out = out.withColumn(net, F.col(ip).bitwiseAND(F.lit(_mask(n)))).join(F.broadcast(side), net, "left")
+            matches.append(F.col(m))
+        best = F.coalesce(*matches) if matches else F.lit(None).cast("struct<range_id:int,zone:string,site:string>")
+        out = out.withColumn(f"_{prefix}best", best)
+        out = out.select(
+            *df.columns,
+            F.col(f"_{prefix}best.range_id").alias(f"{prefix}range_id"),
+            F.coalesce(F.col(f"_{prefix}best.zone"), F.lit("unknown")).alias(f"{prefix}zone"),
+            F.col(f"_{prefix}best.site").alias(f"{prefix}site"),
+        )
+        return out
+
+    def _tag_by_shuffle(self, df: DataFrame, address_col: str, prefix: str) -> DataFrame:
+        addrs = df.select(F.col(address_col).alias("address")).distinct()
         cands = (
             addrs.withColumn("ip", ipv4_to_long(F.col("address")))
             .filter(F.col("ip").isNotNull())
-            .select("address", "ip", F.explode(F.array(*[F.lit(n) for n in lengths])).alias("len"))
+            .select("address", "ip", F.explode(F.array(*[F.lit(n) for n in self.lengths])).alias("len"))
             .withColumn("net", F.col("ip").bitwiseAND(prefix_mask(F.col("len"))))
         )
         best = (
-            cands.join(r, ["len", "net"])
+            cands.join(self.index, ["len", "net"])
             .groupBy("address")
-            .agg(F.max_by(F.struct("range_id", "zone", "site"), F.struct(F.col("len"), -F.col("range_id"))).alias("m"))
-            .select("address", "m.*")
+            .agg(F.max_by(F.struct("range_id", "zone", "site"), F.col("len")).alias("m"))
+            .select(
+                F.col("address").alias(address_col),
+                F.col("m.range_id").alias(f"{prefix}range_id"),
+                F.col("m.zone").alias(f"{prefix}zone"),
+                F.col("m.site").alias(f"{prefix}site"),
+            )
         )
-        out = addrs.join(best, "address", "left")
-    else:
-        out = addrs.select("address", F.lit(None).cast("int").alias("range_id"),
-                           F.lit(None).cast("string").alias("zone"), F.lit(None).cast("string").alias("site"))
-    return out.withColumn("zone", F.coalesce(F.col("zone"), F.lit("unknown")))
+        return df.join(best, address_col, "left").withColumn(
+            f"{prefix}zone", F.coalesce(F.col(f"{prefix}zone"), F.lit("unknown"))
+        ).select(*df.columns, f"{prefix}range_id", f"{prefix}zone", f"{prefix}site")
+
+
+def _mask(n: int) -> int:
+    return (0xFFFFFFFF << (32 - n)) & 0xFFFFFFFF
 
 
 def zone_matrix(flows: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Flows and bytes between zones. Flows are first summed per address pair, so only
-    the pair table meets the range lookup."""
-    pairs = flows.groupBy("ip_src", "ip_dst").agg(F.count(F.lit(1)).alias("flows"), F.sum("bytes").alias("bytes"))
-    addrs = pairs.select(F.col("ip_src").alias("address")).union(pairs.select(F.col("ip_dst").alias("address")))
-    zones = assign_ranges(addrs, ranges).select("address", "zone")
-    src = zones.select(F.col("address").alias("ip_src"), F.col("zone").alias("src_zone"))
-    dst = zones.select(F.col("address").alias("ip_dst"), F.col("zone").alias("dst_zone"))
-    return (
-        pairs.join(src, "ip_src", "left").join(dst, "ip_dst", "left")
-        .groupBy("src_zone", "dst_zone")
-        .agg(F.sum("flows").alias("flows"), F.sum("bytes").alias("bytes"))
+    """Flows and bytes between zones, each address placed in its most specific range."""
+    lookup = RangeLookup(ranges)
+    tagged = lookup.tag(lookup.tag(flows.select("ip_src", "ip_dst", "bytes"), "ip_src", "src_"), "ip_dst", "dst_")
+    return tagged.groupBy("src_zone", "dst_zone").agg(
+        F.count(F.lit(1)).alias("flows"), F.sum("bytes").alias("bytes")
     )
 
 
-def enrich_zones(flows: DataFrame, ranges: DataFrame, lengths: list[int] | None = None) -> DataFrame:
+def enrich_zones(flows: DataFrame, ranges: DataFrame, lookup: RangeLookup | None = None) -> DataFrame:
     """Each flow with the range, zone and site of its source and destination address."""
-    addrs = flows.select(F.col("ip_src").alias("address")).union(flows.select(F.col("ip_dst").alias("address")))
-    m = assign_ranges(addrs, ranges, lengths=lengths)
-    src = m.select(F.col("address").alias("ip_src"), F.col("range_id").alias("src_range_id"),
-                   F.col("zone").alias("src_zone"), F.col("site").alias("src_site"))
-    dst = m.select(F.col("address").alias("ip_dst"), F.col("range_id").alias("dst_range_id"),
-                   F.col("zone").alias("dst_zone"), F.col("site").alias("dst_site"))
-    return (
-        flows.select(*POSITION, "ip_src", "ip_dst", "bytes")
-        .join(src, "ip_src", "left").join(dst, "ip_dst", "left")
-        .select(*POSITION, "ip_src", "ip_dst", "bytes", "src_range_id", "src_zone", "src_site",
-                "dst_range_id", "dst_zone", "dst_site")
-    )
+    lookup = lookup or RangeLookup(ranges)
+    base = flows.select(*POSITION, "ip_src", "ip_dst", "bytes")
+    return lookup.tag(lookup.tag(base, "ip_src", "src_"), "ip_dst", "dst_")
 
 
 # ---------------------------------------------------------------------------------------

@@ -36,34 +36,52 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return to_min.unionByName(self_to_min).distinct()
 
 
+def _converged(edges: DataFrame) -> bool:
+    """True when the edges form stars: no node is both a leaf and a root, and every leaf has
+    exactly one root. One aggregate over the edge list decides it."""
+    ends = edges.select(F.col("a").alias("n"), F.lit(1).alias("leaf"), F.lit(0).alias("root")).unionByName(
+        edges.select(F.col("b").alias("n"), F.lit(0).alias("leaf"), F.lit(1).alias("root"))
+    )
+    bad = (
+        ends.groupBy("n")
+        .agg(F.sum("leaf").alias("leaf"), F.max("root").alias("root"))
+        .filter((F.col("leaf") > 1) | ((F.col("leaf") >= 1) & (F.col("root") >= 1)))
+    )
+    return bad.limit(1).count() == 0
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """``node, component`` where component is the smallest node of its component.
 
     ``nodes`` has one column ``node``; ``edges`` has columns ``a`` and ``b`` (undirected).
     Nodes without edges form their own component. Each round's edge set is written as a
-    reliable checkpoint, which also serves the convergence test.
+    reliable checkpoint before the next round reads it.
     """
     checkpoint_root(edges.sparkSession)
     e = edges.filter(F.col("a") != F.col("b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     e = e.distinct().checkpoint()
     for _ in range(max_rounds):
-        before = e
         e = _small_star(_large_star(e)).checkpoint()
-        if e.exceptAll(before).limit(1).count() == 0 and before.exceptAll(e).limit(1).count() == 0:
+        if _converged(e):
             break
-    # after convergence every edge links a node to the minimum of its component
-    labels = e.select(F.col("a").alias("node"), F.col("b").alias("component"))
-    roots = e.select(F.col("b").alias("node"), F.col("b").alias("component"))
-    labelled = labels.unionByName(roots).groupBy("node").agg(F.min("component").alias("component"))
+    else:
+        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    # converged: every edge links a leaf (a) to the minimum of its component (b)
+    labelled = e.select(F.col("a").alias("node"), F.col("b").alias("component"))
     return nodes.select("node").distinct().join(labelled, "node", "left").select(
         "node", F.coalesce(F.col("component"), F.col("node")).alias("component")
     )
 
 
 def host_components(flows: DataFrame) -> DataFrame:
-    """``host, component, size`` for the graph whose edges are flows between two addresses."""
-    nodes = flows.select(F.col("ip_src").alias("node")).unionByName(flows.select(F.col("ip_dst").alias("node")))
-    edges = flows.select(F.col("ip_src").alias("a"), F.col("ip_dst").alias("b"))
-    comp = connected_components(nodes, edges)
+    """``host, component, size`` for the graph whose edges are flows between two addresses.
+
+    The distinct address pairs are checkpointed once, so the flows are read and decoded a
+    single time for both the node list and the edges.
+    """
+    checkpoint_root(flows.sparkSession)
+    pairs = flows.select(F.col("ip_src").alias("a"), F.col("ip_dst").alias("b")).distinct().checkpoint()
+    nodes = pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node")))
+    comp = connected_components(nodes, pairs)
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return comp.join(sizes, "component").select(F.col("node").alias("host"), "component", "size")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from topicweave.functions.invoice_json import invoice_to_json, line_count, parse_invoice, reject_reason
+from topicweave.functions.invoice_json import invoice_to_json, line_count, parse_invoice, with_invoice, with_reject_reason
 from topicweave.functions.timeparse import utc_date_of_millis
 from topicweave.schemas import ADDRESS_FIELDS, INVOICE_HEADER_FIELDS, LINE_FIELDS, POSITION
 from topicweave.sources.topics import dedupe_positions
@@ -42,10 +42,7 @@ def parsed_invoices(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     m = messages.select(*POSITION, "timestamp", "value")
     if dedupe:
         m = dedupe_positions(m)
-    return (
-        m.select(*POSITION, "timestamp", parse_invoice(F.col("value")).alias("invoice"))
-        .filter(F.col("invoice").isNotNull())
-    )
+    return with_invoice(m).filter(F.col("invoice").isNotNull()).select(*POSITION, "timestamp", "invoice")
 
 
 def invoice_headers(parsed: DataFrame) -> DataFrame:
@@ -78,20 +75,17 @@ def bad_invoice_messages(messages: DataFrame) -> DataFrame:
     """Messages that cannot be parsed or flattened, with the first reason that applies."""
     m = dedupe_positions(messages.select(*POSITION, "value"))
     return (
-        m.select(*POSITION, reject_reason(F.col("value")).alias("reason"), "value")
+        with_reject_reason(m)
         .filter(F.col("reason").isNotNull())
+        .select(*POSITION, "reason", "value")
     )
 
 
 def split_invoice_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(flattened rows, quarantined messages) from one classification of each message."""
-    m = dedupe_positions(messages.select(*POSITION, "timestamp", "value")).withColumn(
-        "reason", reject_reason(F.col("value"))
-    )
+    m = with_reject_reason(dedupe_positions(messages.select(*POSITION, "timestamp", "value")))
     rejected = m.filter(F.col("reason").isNotNull()).select(*POSITION, "reason", "value")
-    accepted = m.filter(F.col("reason").isNull()).select(
-        *POSITION, "timestamp", parse_invoice(F.col("value")).alias("invoice")
-    )
+    accepted = with_invoice(m.filter(F.col("reason").isNull())).select(*POSITION, "timestamp", "invoice")
     return flatten_invoices(accepted), rejected
 
 
@@ -111,11 +105,12 @@ def latest_invoices(messages: DataFrame) -> DataFrame:
     both reuse that partitioning, so the plan has a single shuffle.
     """
     m = (
-        messages.select(*POSITION, "timestamp", parse_invoice(F.col("value")).alias("invoice"))
+        with_invoice(messages.select(*POSITION, "timestamp", "value"))
+        .select(*POSITION, "timestamp", "invoice")
         .withColumn("InvoiceNumber", _inv("InvoiceNumber"))
         .filter(F.col("InvoiceNumber").isNotNull())
         .repartition("InvoiceNumber")
-        .dropDuplicates(["InvoiceNumber", *POSITION])
+        .distinct()
     )
     return merge_invoice_versions(m.withColumn("versions", F.lit(1).cast("bigint")))
 

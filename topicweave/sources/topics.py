@@ -59,11 +59,15 @@ def read_topic_tables(spark: SparkSession, paths: list[str], stream: bool = Fals
 def dedupe_positions(df: DataFrame) -> DataFrame:
     """Keep one row per (topic, partition, offset).
 
-    An archive may hold a message twice; rows equal in position are exact copies, so which
-    copy is kept does not matter. Project to the needed columns before calling this, so the
-    shuffle carries only them. On a stream this keeps one state entry per position.
+    An archive may hold a message twice; rows equal in position are exact copies, so on a
+    batch the de-duplication is a plain ``distinct`` over the projected columns: a hash
+    aggregate that combines map-side, whatever the column types. Project to the needed
+    columns first so the shuffle carries only them. On a stream the state is keyed by
+    position alone (one small entry per message; use the RocksDB state store at scale).
     """
-    return df.dropDuplicates(POSITION)
+    if df.isStreaming:
+        return df.dropDuplicates(POSITION)
+    return df.distinct()
 
 
 def offset_range(

@@ -195,19 +195,11 @@ ENRICHED_FLOW_SCHEMA = StructType(
 
 def flow_zone_enrich(messages: DataFrame, ranges: DataFrame, output: str, checkpoint: str,
                      trigger: Trigger | None = None, name: str = "flow_zone_enrich") -> StreamingQuery:
-    """Decoded flows tagged with the zone and site of both addresses, appended per batch.
-
-    Each micro-batch is joined with the static range table; the batch's output folder is
-    named by batch id and overwritten on replay, so a restart neither loses nor repeats rows.
-    """
-    flows = flow_ops.decoded_flows(messages)
-    lengths = flow_ops.prefix_lengths(ranges)
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        enriched = flow_ops.enrich_zones(batch, ranges, lengths)
-        enriched.write.mode("overwrite").parquet(f"{output.rstrip('/')}/batch={batch_id:012d}")
-
-    return start_stream(flows, name=name, checkpoint=checkpoint, trigger=trigger, foreach_batch=write_batch)
+    """Decoded flows tagged with the range, zone and site of both addresses, appended to
+    Parquet. Each micro-batch is joined with the static range table (broadcast when small);
+    the file sink's commit log makes a restart lose and repeat no row."""
+    enriched = flow_ops.enrich_zones(flow_ops.decoded_flows(messages), ranges)
+    return start_stream(enriched, name=name, checkpoint=checkpoint, fmt="parquet", path=output, trigger=trigger)
 
 
 LATEST_SCHEMA_FIELDS = ["InvoiceNumber", *POSITION, "timestamp", "invoice", "versions"]
