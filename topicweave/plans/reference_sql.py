@@ -1,9 +1,107 @@
 """Reference SQL (DuckDB dialect) for queries whose result plain SQL states exactly.
 
 Tables are views under their own names. Tests compare each query with its SQL; queries
-that decode payloads (JSON, Avro) have no entry here.
+that decode payloads (JSON, Avro) or estimate (sketches) have no entry here.
 """
 
 from __future__ import annotations
 
-REFERENCE_SQL: dict[str, str] = {}
+_TOPICS = """
+    (select * from invoice_messages union all select * from flow_messages
+     union all select * from person_messages union all select * from plain_messages)
+"""
+
+_POSITIONS = """
+    latest as (
+        select reader, topic, "partition",
+               arg_max(next_offset, (committed_at, next_offset)) as position
+        from reader_commits
+        where (topic, "partition") in (select topic, "partition" from bounds)
+        group by reader, topic, "partition"
+    )
+"""
+
+_BOUNDS = f"""
+    bounds as (
+        select topic, "partition", min("offset") as earliest_offset, max("offset") + 1 as end_offset
+        from {_TOPICS} t group by topic, "partition"
+    )
+"""
+
+WORD_TOKENS = "select unnest(string_split(value, ' ')) as word from text_lines"
+
+WORD_COUNT = f"select word, count(*) as count from ({WORD_TOKENS}) group by word"
+
+WORD_COUNT_TOP_K = f"""
+    select cast(row_number() over (order by count desc, word) as integer) as rank, word, count
+    from ({WORD_COUNT}) order by count desc, word limit 20
+"""
+
+PUBLISH_LANDING_SUMMARY = f"""
+    select topic, "partition", count(distinct "offset") as messages, min("offset") as first_offset,
+           max("offset") as last_offset, min("timestamp") as first_time, max("timestamp") as last_time
+    from {_TOPICS} t group by topic, "partition"
+"""
+
+TOPIC_THROUGHPUT_MINUTES = f"""
+    select topic, "partition", minute, count(*) as messages,
+           sum(coalesce(octet_length(value), 0)) as payload_bytes,
+           sum(case when value is null then 1 else 0 end) as null_payloads
+    from (select distinct topic, "partition", "offset",
+                 to_timestamp(floor(epoch_us("timestamp") / 60000000) * 60) as minute, value
+          from {_TOPICS} t) d
+    group by topic, "partition", minute
+"""
+
+TOPIC_OFFSET_RANGE = f"""
+    select distinct key, value, topic, "partition", "offset", "timestamp" from {_TOPICS} t
+"""
+
+TOPIC_BACKLOG = f"""
+    with {_BOUNDS}, {_POSITIONS},
+    readers as (select distinct reader, topic from reader_commits
+                where (topic, "partition") in (select topic, "partition" from bounds))
+    select r.reader, r.topic, b."partition", b.end_offset, l.position, b.end_offset - l.position as lag
+    from readers r join bounds b on r.topic = b.topic
+    left join latest l on l.reader = r.reader and l.topic = r.topic and l."partition" = b."partition"
+"""
+
+RETENTION_GAP_REPORT = f"""
+    with {_BOUNDS}, {_POSITIONS}
+    select l.reader, l.topic, l."partition", l.position, b.earliest_offset, b.earliest_offset - l.position as lost
+    from latest l join bounds b on l.topic = b.topic and l."partition" = b."partition"
+    where l.position < b.earliest_offset
+"""
+
+READER_REWINDS = """
+    select reader, topic, "partition", committed_at, previous_offset, next_offset,
+           previous_offset - next_offset as rewound
+    from (select *, lag(next_offset) over (partition by reader, topic, "partition"
+                                           order by committed_at, next_offset) as previous_offset
+          from (select distinct * from reader_commits))
+    where next_offset < previous_offset
+"""
+
+TOPIC_TIME_DISORDER = f"""
+    select topic, "partition", count(*) as messages,
+           count(case when "timestamp" < prior then 1 end) as out_of_order,
+           coalesce(max(case when "timestamp" < prior
+                             then (epoch_us(prior) - epoch_us("timestamp")) / 1e6 end), 0.0) as max_step_back_seconds
+    from (select *, max("timestamp") over (partition by topic, "partition" order by "offset"
+                                           rows between unbounded preceding and 1 preceding) as prior
+          from (select distinct topic, "partition", "offset", "timestamp" from {_TOPICS} t))
+    group by topic, "partition"
+"""
+
+REFERENCE_SQL: dict[str, str] = {
+    "word_tokens": WORD_TOKENS,
+    "word_count": WORD_COUNT,
+    "word_count_top_k": WORD_COUNT_TOP_K,
+    "publish_landing_summary": PUBLISH_LANDING_SUMMARY,
+    "topic_throughput_minutes": TOPIC_THROUGHPUT_MINUTES,
+    "topic_offset_range": TOPIC_OFFSET_RANGE,
+    "topic_backlog": TOPIC_BACKLOG,
+    "retention_gap_report": RETENTION_GAP_REPORT,
+    "reader_rewinds": READER_REWINDS,
+    "topic_time_disorder": TOPIC_TIME_DISORDER,
+}
