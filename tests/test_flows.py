@@ -201,3 +201,16 @@ def test_anomaly_scores_flag_an_outlier(spark):
     scores = ops.anomaly_scores(ops.decoded_flows(flow_messages(spark, rows)), threshold=2.5)
     flagged = [r.ip_src for r in scores.filter(F.col("anomalous")).collect()]
     assert flagged == ["10.7.7.7"]
+
+
+def test_sessions_stitch_across_blocks_like_one_pass(spark):
+    times = ["00:59:50", "01:00:05", "01:00:20", "01:30:00", "01:59:59", "02:00:10", "02:00:40", "02:00:40",
+             "02:59:45", "03:00:00", "03:00:14", "05:00:00"]
+    rows = [flow(i, start=f"2026-03-02 {s}") for i, s in enumerate(times)]
+    flows = ops.decoded_flows(flow_messages(spark, rows))
+    expected = None
+    for block in (3600, 60, 10**6):
+        got = sorted(tuple(r) for r in ops.sessions(flows, 30, block_seconds=block).collect())
+        expected = expected or got
+        assert got == expected
+    assert [r[4] for r in expected] == [3, 1, 2, 2, 3, 1]

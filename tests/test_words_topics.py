@@ -127,3 +127,13 @@ def test_landing_summary(spark):
     msgs = envelope_rows(spark, [b"m"] * 4, start_offset=7)
     r = topic_ops.landing_summary(msgs.unionByName(msgs)).first()
     assert (r.messages, r.first_offset, r.last_offset) == (4, 7, 10)
+
+
+def test_payload_dedupe_same_across_blocks(spark):
+    payloads = [b"a", b"a", b"a", b"b", b"a", b"a"]
+    secs = [0, 3000, 6500, 10, 86400 + 100, 86400 + 3000]
+    rows = [(None, p, "t", 0, i, BASE_TIME + dt.timedelta(seconds=s), 0) for i, (p, s) in enumerate(zip(payloads, secs))]
+    df = _topics(spark, rows)
+    for block in (60, 86400, 10**7):
+        kept = sorted(r.offset for r in topic_ops.payload_dedupe(df, 3600, block_seconds=block).collect())
+        assert kept == [0, 3, 4]

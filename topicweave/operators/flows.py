@@ -299,18 +299,53 @@ def scan_candidates(flows: DataFrame, threshold: int = 20) -> DataFrame:
     )
 
 
-def sessions(flows: DataFrame, gap_seconds: int = 30) -> DataFrame:
+def sessions(flows: DataFrame, gap_seconds: int = 30, block_seconds: int = 3600) -> DataFrame:
     """Sessions of flows between two hosts, split where the gap reaches ``gap_seconds``.
 
-    Uses Spark's session windows: each flow opens [t, t + gap) and overlapping windows merge,
-    so the end is the last event time plus the gap.
+    Flows equal in time share a session; a flow starting exactly ``gap_seconds`` after the
+    previous one opens a new session. Spark's session windows merge windows that touch, so
+    they are built with a gap one microsecond shorter (timestamps have microsecond
+    precision). A session ends at its last event time plus the gap.
+    A pair that carries a large share of all flows must not sort in one task, so event
+    times are cut into blocks of ``block_seconds``. Within each (pair, block) Spark's
+    session windows build the sessions; a session strictly inside a block is final, and
+    only the first and last session of each block can join a session of a neighbouring
+    block. Those boundary sessions (at most two per block) are stitched with one window per
+    pair.
     """
-    t = with_event_time(flows)
-    return (
-        t.groupBy("ip_src", "ip_dst", F.session_window("event_time", f"{gap_seconds} seconds").alias("s"))
-        .agg(F.count(F.lit(1)).alias("flows"), F.sum("bytes").alias("bytes"))
-        .select("ip_src", "ip_dst", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"),
-                "flows", "bytes")
+    gap_us = gap_seconds * 1_000_000
+    t = with_event_time(flows).withColumn(
+        "block", F.floor(F.unix_micros("event_time") / F.lit(block_seconds * 1_000_000)).cast("bigint")
+    )
+    pair = ["ip_src", "ip_dst"]
+    per_block = (
+        t.groupBy(*pair, "block", F.session_window("event_time", f"{gap_us - 1} microseconds").alias("s"))
+        .agg(F.count(F.lit(1)).alias("flows"), F.sum("bytes").alias("bytes"), F.max("event_time").alias("last"))
+        .select(*pair, "block", F.col("s.start").alias("first"), "last", "flows", "bytes")
+    )
+    wb = Window.partitionBy(*pair, "block")
+    marked = per_block.withColumn(
+        "edge", (F.col("first") == F.min("first").over(wb)) | (F.col("first") == F.max("first").over(wb))
+    )
+    inner = marked.filter(~F.col("edge")).select(*pair, "first", "last", "flows", "bytes")
+    wp = Window.partitionBy(*pair).orderBy("first", "last")
+    edges = marked.filter(F.col("edge")).withColumn("prev_last", F.lag("last").over(wp))
+    starts_new = F.col("prev_last").isNull() | (
+        F.unix_micros("first") - F.unix_micros("prev_last") >= F.lit(gap_us)
+    )
+    stitched = (
+        edges.withColumn("sid", F.sum(starts_new.cast("int")).over(wp.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy(*pair, "sid")
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("flows").alias("flows"),
+             F.sum("bytes").alias("bytes"))
+        .drop("sid")
+    )
+    return inner.unionByName(stitched).select(
+        *pair,
+        F.col("first").alias("session_start"),
+        (F.col("last") + F.expr(f"INTERVAL {gap_seconds} SECONDS")).alias("session_end"),
+        "flows",
+        "bytes",
     )
 
 

@@ -167,16 +167,31 @@ def archive_rows(messages: DataFrame) -> DataFrame:
     return messages.withColumn("date", utc_date_of_timestamp(F.col("timestamp")))
 
 
-def payload_dedupe(messages: DataFrame, horizon_seconds: int = 3600) -> DataFrame:
+def payload_dedupe(messages: DataFrame, horizon_seconds: int = 3600, block_seconds: int = 86400) -> DataFrame:
     """Drop a message when the previous message with the same payload, in (timestamp,
     partition, offset) order, is at most ``horizon_seconds`` older. Null and empty payloads
-    pass through. Copies of one payload are few, so each payload group is small."""
+    pass through.
+
+    A payload resent very often must not sort in one task, so message times are cut into
+    blocks: the previous copy comes from a window inside the (payload, block) group, and
+    for the first copy of a block from the latest copy of the earlier blocks (a window over
+    one row per block). The payload is grouped by its 64-bit hash together with the bytes,
+    so equal payloads always meet and the shuffle key stays small.
+    """
     m = dedupe_positions(messages.select("key", "value", *POSITION, "timestamp"))
     passthrough = m.filter(F.col("value").isNull() | (F.octet_length("value") == 0))
-    keyed = m.filter(F.col("value").isNotNull() & (F.octet_length("value") > 0))
-    w = Window.partitionBy("value").orderBy("timestamp", "partition", "offset")
-    prev = F.lag("timestamp").over(w)
-    kept = keyed.withColumn("prev", prev).filter(
-        F.col("prev").isNull() | (seconds_between(F.col("timestamp"), F.col("prev")) > F.lit(float(horizon_seconds)))
-    ).drop("prev")
-    return passthrough.unionByName(kept).select("key", "value", *POSITION, "timestamp")
+    keyed = m.filter(F.col("value").isNotNull() & (F.octet_length("value") > 0)).withColumn(
+        "h", F.xxhash64("value")
+    ).withColumn("block", F.floor(F.unix_micros("timestamp") / F.lit(block_seconds * 1_000_000)).cast("bigint"))
+    group = ["h", "value"]
+    w = Window.partitionBy(*group, "block").orderBy("timestamp", "partition", "offset")
+    blocks = keyed.groupBy(*group, "block").agg(F.max("timestamp").alias("block_last"))
+    wb = Window.partitionBy(*group).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    prior = blocks.withColumn("prior_last", F.max("block_last").over(wb)).select(*group, "block", "prior_last")
+    prev = F.coalesce(F.lag("timestamp").over(w), F.col("prior_last"))
+    kept = (
+        keyed.join(prior, [*group, "block"], "left")
+        .withColumn("prev", prev)
+        .filter(F.col("prev").isNull() | (seconds_between(F.col("timestamp"), F.col("prev")) > F.lit(float(horizon_seconds))))
+    )
+    return passthrough.unionByName(kept.select(*passthrough.columns)).select("key", "value", *POSITION, "timestamp")
