@@ -136,30 +136,33 @@ class RangeLookup:
         self.lengths = sorted(counts, reverse=True)
         self.blocks = sum(counts.values())
         self.broadcast = self.blocks <= broadcast_limit
+        # one packed key per block, (length << 32) | network, so every per-length join reads
+        # the same broadcast table and Spark builds it once
+        self.keyed = self.index.select(
+            (F.col("len").cast("bigint") * F.lit(1 << 32) + F.col("net")).alias("block_key"),
+            F.struct("range_id", "zone", "site").alias("block"),
+        )
 
     def tag(self, df: DataFrame, address_col: str, prefix: str) -> DataFrame:
         """Add ``{prefix}range_id``, ``{prefix}zone`` and ``{prefix}site`` for one address column."""
         if not self.broadcast:
             return self._tag_by_shuffle(df, address_col, prefix)
-        ip = f"_{prefix}ip"
-        out = df.withColumn(ip, ipv4_to_long(F.col(address_col)))
+        ip = F.col(f"_{prefix}ip")
+        out = df.withColumn(f"_{prefix}ip", ipv4_to_long(F.col(address_col)))
         matches = []
         for n in self.lengths:
-            net, m = f"_{prefix}net{n}", f"_{prefix}m{n}"
-            side = self.index.filter(F.col("len") == n).select(
-                F.col("net").alias(net), F.struct("range_id", "zone", "site").alias(m)
-            )
-            out = out.withColumn(net, F.col(ip).bitwiseAND(F.lit(_mask(n)))).join(F.broadcast(side), net, "left")
-            matches.append(F.col(m))
+            alias = f"_{prefix}r{n}"
+            probe = F.lit(n * (1 << 32)) + ip.bitwiseAND(F.lit(_mask(n)))
+            side = F.broadcast(self.keyed.alias(alias))
+            out = out.join(side, probe == F.col(f"{alias}.block_key"), "left")
+            matches.append(F.col(f"{alias}.block"))
         best = F.coalesce(*matches) if matches else F.lit(None).cast("struct<range_id:int,zone:string,site:string>")
-        out = out.withColumn(f"_{prefix}best", best)
-        out = out.select(
-            *df.columns,
-            F.col(f"_{prefix}best.range_id").alias(f"{prefix}range_id"),
-            F.coalesce(F.col(f"_{prefix}best.zone"), F.lit("unknown")).alias(f"{prefix}zone"),
-            F.col(f"_{prefix}best.site").alias(f"{prefix}site"),
+        return out.select(
+            *[df[c] for c in df.columns],
+            best.getField("range_id").alias(f"{prefix}range_id"),
+            F.coalesce(best.getField("zone"), F.lit("unknown")).alias(f"{prefix}zone"),
+            best.getField("site").alias(f"{prefix}site"),
         )
-        return out
 
     def _tag_by_shuffle(self, df: DataFrame, address_col: str, prefix: str) -> DataFrame:
         addrs = df.select(F.col(address_col).alias("address")).distinct()

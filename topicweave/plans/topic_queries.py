@@ -108,18 +108,19 @@ def topic_time_disorder(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_archive_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the four topics continuously into Parquet partitioned by topic and date.
 
-    One streaming query per source, each with its own checkpoint and sink folder (a file
-    sink's commit log belongs to one query); the archive is the union of the folders.
+    One streaming query per source, running side by side, each with its own checkpoint and
+    sink folder (a file sink's commit log belongs to one query); the archive is the union of
+    the folders.
     """
     run = RunFolders(spark, "topic_archive_parquet")
-    parts = []
-    for name in TOPIC_TABLES:
-        q = jobs.topic_archive(topic(spark, data_dir, name, stream=True), run.output(name), run.checkpoint(name),
-                               trigger=AVAILABLE_NOW, name=f"topic_archive_{name}")
+    started = [
+        jobs.topic_archive(topic(spark, data_dir, name, stream=True), run.output(name), run.checkpoint(name),
+                           trigger=AVAILABLE_NOW, name=f"topic_archive_{name}")
+        for name in TOPIC_TABLES
+    ]
+    for q in started:
         run_until_done(q)
-        parts.append(spark.read.parquet(run.output(name)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    out = spark.read.parquet(run.output(TOPIC_TABLES[0]))
+    for name in TOPIC_TABLES[1:]:
+        out = out.unionByName(spark.read.parquet(run.output(name)))
     return typed(out, jobs.ARCHIVE_SCHEMA)
-
