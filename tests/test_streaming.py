@@ -1,18 +1,20 @@
 """Streaming jobs: batch equals stream, and restarts lose and repeat nothing."""
 
+import datetime as dt
 import json
 import os
 
 from pyspark.sql import functions as F
 
 from topicweave.operators import invoices as inv_ops
+from topicweave.operators.topics import payload_dedupe
 from topicweave.schemas import ENVELOPE, TEXT_LINE
 from topicweave.sources.topics import read_topic_table
 from topicweave.streaming import jobs
 from topicweave.streaming.merge_table import MergeTable, upsert_by_key
 from topicweave.streaming.runner import AVAILABLE_NOW, run_until_done
 
-from .helpers import envelope_rows, multiset
+from .helpers import BASE_TIME, envelope_rows, multiset
 from .test_invoices import enc, invoice
 
 
@@ -104,3 +106,27 @@ def test_file_stream_of_topic_table_keeps_envelope_schema(spark, scratch):
     os.makedirs(src)
     write_part(envelope_rows(spark, [b"a"]), src, "a")
     assert read_topic_table(spark, src, stream=True).schema == ENVELOPE
+
+
+def test_streaming_resend_drop_equals_batch_definition(spark, scratch):
+    def part(rows):
+        return spark.createDataFrame(
+            [(None, p, "t", 0, off, BASE_TIME + dt.timedelta(seconds=s), 0) for off, p, s in rows], ENVELOPE)
+
+    batches = [
+        [(0, b"a", 0), (1, b"b", 10), (2, b"a", 1800), (3, None, 20), (4, b"", 30)],
+        [(5, b"a", 7200), (6, b"b", 5), (2, b"a", 1800), (7, b"a", 9000)],
+        [(8, b"z", 90000)],  # far later: moves the watermark past everything above
+    ]
+    src = os.path.join(scratch, "topic")
+    os.makedirs(src)
+    out, ck = os.path.join(scratch, "kept"), os.path.join(scratch, "ck")
+    for i, rows in enumerate(batches):
+        write_part(part(rows), src, f"p{i}")
+        q = jobs.resend_filter(read_topic_table(spark, src, stream=True), out, ck, horizon_seconds=3600,
+                               delay="1 hour", trigger=AVAILABLE_NOW)
+        run_until_done(q)
+    streamed = {(r.offset, r.value) for r in spark.read.parquet(out).collect()}
+    whole = part([r for b in batches for r in b])
+    expected = {(r.offset, r.value) for r in payload_dedupe(whole, 3600).collect() if r.offset != 8}
+    assert streamed == expected

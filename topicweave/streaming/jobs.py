@@ -29,6 +29,7 @@ from topicweave.operators import topics as topic_ops
 from topicweave.operators import words as word_ops
 from topicweave.schemas import ENVELOPE, NETFLOW_FIELDS, POSITION
 from topicweave.sources.topics import dedupe_positions
+from topicweave.streaming.dedupe import drop_resends
 from topicweave.streaming.merge_table import MergeTable, upsert_by_key
 from topicweave.streaming.runner import Trigger, start_stream
 
@@ -278,3 +279,11 @@ QUARANTINE_SCHEMA = StructType(
         StructField("reason", StringType()),
     ]
 )
+
+
+def resend_filter(messages: DataFrame, output: str, checkpoint: str, horizon_seconds: int = 3600,
+                  delay: str = "1 hour", trigger: Trigger | None = None, name: str = "invoice_stream_dedup") -> StreamingQuery:
+    """Drop producer resends (same payload within the horizon) and append the kept messages
+    to a topic table. Dedup state lives only for the horizon plus the watermark delay."""
+    kept = drop_resends(messages, horizon_seconds, delay)
+    return start_stream(kept, name=name, checkpoint=checkpoint, fmt="parquet", path=output, trigger=trigger)
