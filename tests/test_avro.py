@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from topicweave.functions.avro import avro_decode, avro_encode, long_hex, parse_avsc
+from topicweave.functions.avro import avro_decode, avro_encode, long_hex, parse_avsc, with_avro_value
 from topicweave.schemas import NETFLOW, PERSON
 
 LONG_HEX = {
@@ -136,3 +136,15 @@ def test_decoder_does_not_run_a_python_udf_outside_arrow(spark):
     df = spark.createDataFrame([(bytes.fromhex("0202"),)], "value binary")
     plan = avro_decode(df, PERSON)._jdf.queryExecution().executedPlan().toString()
     assert "MapInArrow" in plan and "BatchEvalPython" not in plan
+
+
+def test_arrow_encoder_equals_expression_encoder(spark):
+    rows = [(v, None if v % 3 == 0 else "ab" * (v % 5) + "é") for v in [0, -1, 63, 64, 2**31 - 1, -(2**31)]]
+    df = spark.createDataFrame(rows, "id int, firstname string")
+    a = [r.v for r in df.select(avro_encode(PERSON).alias("v")).collect()]
+    b = [r.value for r in with_avro_value(df, PERSON).collect()]
+    assert a == b
+    longs = list(LONG_HEX)
+    row = {f.name: (f"s{i}" if f.kind == "string" else longs[i % len(longs)]) for i, f in enumerate(NETFLOW.fields)}
+    nf = spark.createDataFrame([row], NETFLOW.spark_schema)
+    assert nf.select(avro_encode(NETFLOW).alias("v")).first().v == with_avro_value(nf, NETFLOW).first().value

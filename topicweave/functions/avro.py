@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import BinaryType, IntegerType, LongType, StringType, StructField, StructType
 
 _KINDS = {"long": LongType(), "int": IntegerType(), "string": StringType()}
 
@@ -89,15 +89,31 @@ def _byte_hex(b: Column) -> Column:
 
 
 def varint_hex(zigzag: Column) -> Column:
-    """Hex text of the varint of a 64-bit value read as unsigned (7 bits per byte, low first)."""
-    parts = []
-    for i in range(10):
-        group = F.shiftrightunsigned(zigzag, 7 * i)
-        more = F.shiftrightunsigned(zigzag, 7 * (i + 1)) != 0 if i < 9 else F.lit(False)
-        byte = group.bitwiseAND(F.lit(127)).bitwiseOR(F.when(more, F.lit(128)).otherwise(F.lit(0)))
-        piece = _byte_hex(byte)
-        parts.append(piece if i == 0 else F.when(group != 0, piece))
-    return F.concat_ws("", *parts)
+    """Hex text of the varint of a 64-bit value read as unsigned (7 bits per byte, low first).
+
+    The first eight varint bytes are packed into one 64-bit number, first byte highest, so a
+    single ``hex`` renders them in wire order; the text is cut to the varint's length. Only
+    values of 2**56 and above need a ninth and tenth byte.
+    """
+
+    def group(i: int) -> Column:
+        return F.shiftrightunsigned(zigzag, 7 * i)
+
+    def more(i: int) -> Column:  # another byte follows byte i
+        return group(i + 1) != 0 if i < 9 else F.lit(False)
+
+    def byte(i: int) -> Column:
+        return group(i).bitwiseAND(F.lit(127)).bitwiseOR(F.when(more(i), F.lit(128)).otherwise(F.lit(0)))
+
+    length = F.lit(1)
+    for i in range(1, 10):
+        length = length + more(i - 1).cast("int")
+    packed = byte(0)
+    for i in range(1, 8):
+        packed = F.shiftleft(packed, 8).bitwiseOR(byte(i))
+    head = F.substring(F.lpad(F.hex(packed), 16, "0"), 1, F.least(length, F.lit(8)) * 2)
+    tail = F.when(length > 8, F.concat(_byte_hex(byte(8)), F.when(length > 9, F.lit("01")).otherwise(F.lit(""))))
+    return F.when(length > 8, F.concat(head, tail)).otherwise(head)
 
 
 def zigzag(v: Column) -> Column:
@@ -133,6 +149,116 @@ def avro_encode(record: AvroRecord, columns: dict[str, Column] | None = None) ->
     return F.unhex(F.concat(*pieces))
 
 
+# ---------------------------------------------------------------------------------------
+# Encoding: vectorised over Arrow batches
+# ---------------------------------------------------------------------------------------
+
+
+def _varint_bytes(z: np.ndarray):
+    """(bytes matrix [n, 10] uint8, byte count [n]) of unsigned 64-bit values."""
+    n = z.shape[0]
+    out = np.zeros((n, 10), dtype=np.uint8)
+    count = np.ones(n, dtype=np.int64)
+    rest = z.copy()
+    for k in range(10):
+        low = (rest & np.uint64(0x7F)).astype(np.uint8)
+        rest = rest >> np.uint64(7)
+        more = rest != 0
+        out[:, k] = low | np.where(more, np.uint8(0x80), np.uint8(0))
+        count += more
+    return out, count
+
+
+def _zigzag64(v: np.ndarray) -> np.ndarray:
+    v = v.astype(np.int64)
+    return ((v << np.int64(1)) ^ (v >> np.int64(63))).view(np.uint64)
+
+
+def encode_datums(columns: list[pa.Array], record: AvroRecord) -> tuple[pa.Array, np.ndarray]:
+    """Encode one Arrow batch of records as bare datums.
+
+    Returns the binary array and a mask of rows that could be encoded (a null in a required
+    field cannot be written; such rows get a null datum).
+    """
+    n = len(columns[0]) if columns else 0
+    ok = np.ones(n, dtype=bool)
+    parts = []  # per field: list of (kind, payload) pieces in wire order
+    sizes = np.zeros(n, dtype=np.int64)
+    for f, arr in zip(record.fields, columns):
+        isnull = arr.is_null().to_numpy(zero_copy_only=False)
+        if not f.nullable:
+            ok &= ~isnull
+        if f.nullable:
+            branch = np.where(isnull, np.uint8(2), np.uint8(0))
+            parts.append(("byte", branch, None))
+            sizes += 1
+        present = ~isnull
+        if f.kind == "string":
+            binarr = arr.cast(pa.large_binary())
+            offsets, data, _ = _binary_parts(binarr)
+            lengths = np.where(present, offsets[1:] - offsets[:-1], 0)
+            vb, vc = _varint_bytes(_zigzag64(lengths))
+            vc = np.where(present, vc, 0)
+            parts.append(("varint", vb, vc))
+            parts.append(("bytes", (offsets[:-1], lengths, data), None))
+            sizes += vc + lengths
+        else:
+            vals = arr.fill_null(0).to_numpy(zero_copy_only=False)
+            vb, vc = _varint_bytes(_zigzag64(vals))
+            vc = np.where(present, vc, 0)
+            parts.append(("varint", vb, vc))
+            sizes += vc
+    sizes = np.where(ok, sizes, 0)
+    out_off = np.zeros(n + 1, dtype=np.int64)
+    np.cumsum(sizes, out=out_off[1:])
+    buf = np.zeros(int(out_off[-1]), dtype=np.uint8)
+    pos = out_off[:-1].copy()
+    for kind, a, b in parts:
+        if kind == "byte":
+            idx = np.nonzero(ok)[0]
+            buf[pos[idx]] = a[idx]
+            pos = pos + ok
+        elif kind == "varint":
+            counts = np.where(ok, b, 0)
+            for k in range(10):
+                rows = np.nonzero(counts > k)[0]
+                if rows.size == 0:
+                    break
+                buf[pos[rows] + k] = a[rows, k]
+            pos = pos + counts
+        else:
+            starts, lengths, data = a
+            lens = np.where(ok, lengths, 0)
+            total = int(lens.sum())
+            if total:
+                within = np.arange(total, dtype=np.int64) - np.repeat(np.cumsum(lens) - lens, lens)
+                buf[np.repeat(pos, lens) + within] = data[np.repeat(starts, lens) + within]
+            pos = pos + lens
+    validity = pa.py_buffer(np.packbits(ok, bitorder="little").tobytes())
+    out = pa.Array.from_buffers(pa.large_binary(), n, [validity, pa.py_buffer(out_off.tobytes()), pa.py_buffer(buf.tobytes())])
+    return out.cast(pa.binary()), ok
+
+
+def with_avro_value(df: DataFrame, record: AvroRecord, out: str = "value") -> DataFrame:
+    """Append a binary column of bare datums encoded from the record's columns of ``df``.
+
+    Runs in ``mapInArrow`` over whole Arrow batches (numpy, no per-row Python), which is
+    several times faster than the equivalent column expressions for wide records; the bytes
+    are identical to :func:`avro_encode`.
+    """
+    if out in df.columns:
+        raise ValueError(f"column {out} already present")
+    idx = [df.columns.index(f.name) for f in record.fields]
+    schema = StructType(list(df.schema.fields) + [StructField(out, BinaryType(), True)])
+
+    def run(batches):
+        for batch in batches:
+            value, _ = encode_datums([batch.column(i) for i in idx], record)
+            yield pa.RecordBatch.from_arrays(list(batch.columns) + [value], names=list(batch.schema.names) + [out])
+
+    return df.mapInArrow(run, schema)
+
+
 # ---------------------------------------------------------------------------------------
 # Decoding: vectorised over Arrow batches
 # ---------------------------------------------------------------------------------------

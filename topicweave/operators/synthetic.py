@@ -11,7 +11,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from topicweave.functions.avro import avro_encode
+from topicweave.functions.avro import with_avro_value
 from topicweave.functions.network import long_to_ipv4
 from topicweave.functions.timeparse import format_utc_time
 from topicweave.operators.flows import prepared_ranges
@@ -189,7 +189,7 @@ def _flow_fields(base: DataFrame, pool: HostPool, seed: int, writer_id: str, sta
         (uniform(seed, rid, "bytes", 1000) + 1).alias("bytes"),
         F.lit(writer_id).alias("writer_id"),
     )
-    return d.withColumn("value", avro_encode(NETFLOW))
+    return with_avro_value(d, NETFLOW)
 
 
 def random_letters(spark: SparkSession, n: int, seed: int = 0, length: int = 10) -> DataFrame:

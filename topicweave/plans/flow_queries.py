@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from topicweave.functions.avro import avro_encode
+from topicweave.functions.avro import with_avro_value
 from topicweave.operators import flows as ops
 from topicweave.operators.graph import host_components as components
 from topicweave.plans.common import RunFolders, ranges, topic, typed
@@ -66,7 +66,7 @@ def flow_decode_quarantine_stream(spark: SparkSession, data_dir: str) -> tuple[D
 
 def flow_avro_reencode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded flows encoded back into bare datums (equal to the original payloads)."""
-    return _flows(spark, data_dir).select(*POSITION, avro_encode(NETFLOW).alias("value"))
+    return with_avro_value(_flows(spark, data_dir), NETFLOW).select(*POSITION, "value")
 
 
 def flow_late_arrivals(spark: SparkSession, data_dir: str, threshold_seconds: float = 300) -> DataFrame:
