@@ -5,8 +5,8 @@
     python -m topicweave.cli invoice-flatten --source /data/topics/invoices --output /data/invoices_flat \
         --checkpoint /data/checkpoints/invoice_flatten_json
 
-The session comes from ``SparkSession.builder.getOrCreate()``, so master, memory and the
-checkpoint folder are whatever ``spark-submit`` or the environment configures.
+The session is built with ``session.CLUSTER_SETTINGS``; master, memory and the checkpoint
+folder are whatever ``spark-submit`` or the environment configures.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import SparkSession
 
 from topicweave.operators import synthetic
 from topicweave.schemas import ADDRESS_RANGE
+from topicweave.session import build_session
 from topicweave.sinks import producer_options, publish_kafka, write_topic_table
 from topicweave.sources import read_kafka, read_topic_table
 from topicweave.streaming import jobs
@@ -60,7 +61,7 @@ def _trigger(text: str) -> dict:
 
 def run(argv: list[str], spark: SparkSession | None = None) -> int:
     args = build_parser().parse_args(argv)
-    spark = spark or SparkSession.builder.getOrCreate()
+    spark = spark or build_session("topicweave-" + args.command)
     if args.command == "netflow-synthetic":
         ranges = spark.read.schema(ADDRESS_RANGE).parquet(args.ranges)
         producer = dict(batch_size=args.batch_size, linger_ms=args.linger_ms, acks=args.acks,

@@ -12,6 +12,30 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+# Settings for large clusters: runtime re-planning with skew splitting, partitions sized for
+# executor memory, and a state store that keeps streaming state off the JVM heap. They are
+# applied when a session is built by this package's command line, never to a caller's session.
+CLUSTER_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def build_session(app_name: str = "topicweave", extra: dict[str, str] | None = None) -> SparkSession:
+    """A session with :data:`CLUSTER_SETTINGS`; master and resources come from spark-submit."""
+    builder = SparkSession.builder.appName(app_name)
+    for k, v in {**CLUSTER_SETTINGS, **(extra or {})}.items():
+        builder = builder.config(k, v)
+    return builder.getOrCreate()
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
