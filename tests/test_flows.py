@@ -214,3 +214,11 @@ def test_sessions_stitch_across_blocks_like_one_pass(spark):
         expected = expected or got
         assert got == expected
     assert [r[4] for r in expected] == [3, 1, 2, 2, 3, 1]
+
+
+def test_exporter_loss(spark):
+    seqs = {"10.0.0.1": [1, 2, 3, 7, 8, 8], "10.0.0.2": [5, 6]}
+    rows = [flow(s, peer=p) for p, ss in seqs.items() for s in ss]
+    got = {r.peer_ip_src: (r.received, r.missing, r.gaps, r.loss_share) for r in
+           ops.exporter_loss(ops.decoded_flows(flow_messages(spark, rows))).collect()}
+    assert got == {"10.0.0.1": (5, 3, 1, 3 / 8), "10.0.0.2": (2, 0, 0, 0.0)}

@@ -382,6 +382,25 @@ def sequence_gaps(flows: DataFrame, block_size: int = 1 << 20) -> DataFrame:
     )
 
 
+def exporter_loss(flows: DataFrame, block_size: int = 1 << 20) -> DataFrame:
+    """Per exporter: distinct sequence numbers received, numbers missing inside the received
+    range (from the sequence gaps) and the loss share missing / (received + missing)."""
+    received = flows.groupBy("peer_ip_src").agg(
+        F.countDistinct("export_proto_seqno").alias("received"),
+        F.min("export_proto_seqno").alias("first_seqno"),
+        F.max("export_proto_seqno").alias("last_seqno"),
+    )
+    missing = sequence_gaps(flows, block_size).groupBy("peer_ip_src").agg(
+        F.sum("missing").alias("missing"), F.count(F.lit(1)).alias("gaps")
+    )
+    return (
+        received.join(missing, "peer_ip_src", "left")
+        .fillna(0, ["missing", "gaps"])
+        .withColumn("loss_share", F.col("missing") / (F.col("received") + F.col("missing")))
+        .select("peer_ip_src", "received", "missing", "gaps", "first_seqno", "last_seqno", "loss_share")
+    )
+
+
 def duplicate_records(flows: DataFrame) -> DataFrame:
     """(exporter, sequence number) pairs carried by two or more positions.
 

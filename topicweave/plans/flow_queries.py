@@ -143,6 +143,11 @@ def flow_sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.sequence_gaps(_flows(spark, data_dir))
 
 
+def flow_exporter_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records received and lost per exporter, from gaps in its sequence numbers."""
+    return ops.exporter_loss(_flows(spark, data_dir))
+
+
 def flow_duplicate_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.duplicate_records(_flows(spark, data_dir))
 
