@@ -6,6 +6,7 @@ flows (position plus the 17 record fields) and returns a report.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -247,14 +248,12 @@ def bytes_quantiles(flows: DataFrame, accuracy: int = 10000) -> DataFrame:
 def heavy_hitter_pairs(flows: DataFrame, share: float = 0.001) -> DataFrame:
     """(ip_src, ip_dst) pairs carrying at least ``share`` of all bytes, with exact sums.
 
-    The total is one scalar aggregate; pair sums use a partial (map-side) aggregation.
+    Pair sums use a partial (map-side) aggregation and are kept (memory, spilling to disk)
+    so the total is summed from them, without reading and decoding the flows twice.
     """
-    total = flows.agg(F.sum("bytes")).first()[0] or 0
-    return (
-        flows.groupBy("ip_src", "ip_dst")
-        .agg(F.sum("bytes").alias("bytes"))
-        .filter(F.col("bytes") >= F.lit(share * total))
-    )
+    pairs = flows.groupBy("ip_src", "ip_dst").agg(F.sum("bytes").alias("bytes")).persist(StorageLevel.MEMORY_AND_DISK)
+    total = pairs.agg(F.sum("bytes")).first()[0] or 0
+    return pairs.filter(F.col("bytes") >= F.lit(share * total))
 
 
 def top_talkers(flows: DataFrame, k: int = 10) -> DataFrame:
@@ -447,7 +446,7 @@ def anomaly_scores(flows: DataFrame, threshold: float = 3.0) -> DataFrame:
     flows; the score is the root mean square of the feature z-scores, and hosts above
     ``threshold`` are flagged.
     """
-    feats = host_features(flows)
+    feats = host_features(flows).persist(StorageLevel.MEMORY_AND_DISK)
     model = fit_host_model(feats)
     zs = []
     for c, (mean, std) in model.items():

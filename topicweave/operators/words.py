@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,7 +34,10 @@ def distinct_words(lines: DataFrame, rsd: float = 0.02, column: str = "value") -
 
 
 def heavy_hitter_words(lines: DataFrame, share: float = 0.001, column: str = "value") -> DataFrame:
-    """Tokens making up at least ``share`` of all tokens, with their exact counts."""
-    counts = word_counts(lines, column)
+    """Tokens making up at least ``share`` of all tokens, with their exact counts.
+
+    The counts are kept (memory, spilling to disk) so the total comes from them rather than
+    from a second pass over the lines."""
+    counts = word_counts(lines, column).persist(StorageLevel.MEMORY_AND_DISK)
     total = counts.agg(F.sum("count")).first()[0] or 0
     return counts.filter(F.col("count") >= F.lit(share * total))
