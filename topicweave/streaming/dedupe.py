@@ -15,8 +15,10 @@ removed, so the state holds only payloads seen within the horizon plus the water
 from __future__ import annotations
 
 import json
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -35,6 +37,10 @@ _OUT = StructType(
 
 _STATE = StructType([StructField("last_us", LongType()), StructField("pending", StringType())])
 
+# The state function runs in Python workers; ship this module with the task so executors need
+# nothing installed beyond pandas and pyarrow.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _decider(horizon_us: int):
     def decide(group_key, batches, state):
