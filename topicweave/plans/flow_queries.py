@@ -51,6 +51,7 @@ def flow_decode_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flow_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flow messages that are null, empty or not one complete datum, with the reason."""
     return ops.split_flows(_messages(spark, data_dir))[1]
 
 
@@ -70,46 +71,57 @@ def flow_avro_reencode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flow_late_arrivals(spark: SparkSession, data_dir: str, threshold_seconds: float = 300) -> DataFrame:
+    """Flows that reached the collector more than the threshold after they ended."""
     return ops.late_arrivals(_flows(spark, data_dir), threshold_seconds)
 
 
 def flow_distinct_sources_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flows per exporter and an estimate (HyperLogLog++) of its distinct source addresses."""
     return ops.distinct_sources(_flows(spark, data_dir))
 
 
 def flow_bytes_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flow count, p50/p90/p99 and largest flow size in bytes per protocol."""
     return ops.bytes_quantiles(_flows(spark, data_dir))
 
 
 def flow_heavy_hitters_approx(spark: SparkSession, data_dir: str, share: float = 0.001) -> DataFrame:
+    """Source-destination pairs carrying at least ``share`` of all bytes."""
     return ops.heavy_hitter_pairs(_flows(spark, data_dir), share)
 
 
 def host_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connected components of the who-talks-to-whom graph, labelled by their smallest address."""
     return components(_flows(spark, data_dir))
 
 
 def flow_scan_detection(spark: SparkSession, data_dir: str, threshold: int = 20) -> DataFrame:
+    """Sources contacting at least ``threshold`` distinct destination/port pairs in an hour."""
     return ops.scan_candidates(_flows(spark, data_dir), threshold)
 
 
 def flow_invalid_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every failed domain check of every decoded flow, one row per (flow, reason)."""
     return ops.invalid_flow_reasons(_flows(spark, data_dir))
 
 
 def flow_anomaly_scores(spark: SparkSession, data_dir: str, threshold: float = 3.0) -> DataFrame:
+    """Per source host: traffic features and a score from a model learned from the same flows."""
     return ops.anomaly_scores(_flows(spark, data_dir), threshold)
 
 
 def flow_top_talkers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The k source addresses sending the most bytes."""
     return ops.top_talkers(_flows(spark, data_dir), k)
 
 
 def flow_port_protocol_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flows, packets, bytes and distinct sources per protocol and destination port."""
     return ops.port_protocol_summary(_flows(spark, data_dir))
 
 
 def flow_zone_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flows and bytes between zones, each address placed in its most specific range."""
     return ops.zone_matrix(_flows(spark, data_dir), ranges(spark, data_dir))
 
 
@@ -132,14 +144,17 @@ def flow_minute_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flow_sliding_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flows and bytes per destination in five-minute windows sliding every minute."""
     return ops.sliding_rates(_flows(spark, data_dir))
 
 
 def flow_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = 30) -> DataFrame:
+    """Sessions of flows between two hosts, split at idle gaps of ``gap_seconds``."""
     return ops.sessions(_flows(spark, data_dir), gap_seconds)
 
 
 def flow_sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gaps in each exporter's sequence numbers, with the count of missing records."""
     return ops.sequence_gaps(_flows(spark, data_dir))
 
 
@@ -149,6 +164,7 @@ def flow_exporter_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flow_duplicate_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exporter sequence numbers carried by more than one message, and whether the copies agree."""
     return ops.duplicate_records(_flows(spark, data_dir))
 
 

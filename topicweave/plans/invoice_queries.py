@@ -84,46 +84,57 @@ def _latest_snapshot(spark: SparkSession, table: str) -> str:
 
 
 def invoice_resend_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payloads sent at two or more positions, with copy count and first and last time."""
     return ops.resend_report(_messages(spark, data_dir))
 
 
 def invoice_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Item count, line value, total and tax checks of each invoice with line items."""
     return ops.consistency_checks(ops.parsed_invoices(_messages(spark, data_dir)))
 
 
 def invoice_json_republish(spark: SparkSession, data_dir: str, target_topic: str = "invoices_clean") -> DataFrame:
+    """Parsed invoices as clean JSON messages keyed by invoice number, for another topic."""
     return ops.republish_json(ops.parsed_invoices(_messages(spark, data_dir)), target_topic)
 
 
 def invoice_delivery_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Home deliveries per state and city over the latest invoice versions."""
     return ops.delivery_cities(_latest(spark, data_dir))
 
 
 def store_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invoices, line items, units and revenue per store and UTC day of creation."""
     return ops.store_daily_sales(_latest(spark, data_dir))
 
 
 def late_invoices(spark: SparkSession, data_dir: str, threshold_seconds: float = 3600) -> DataFrame:
+    """Invoice messages that reached the topic more than the threshold after creation."""
     return ops.late_invoices(ops.parsed_invoices(_messages(spark, data_dir)), threshold_seconds)
 
 
 def top_items_by_revenue(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The k items with the highest revenue over the latest invoice versions."""
     return ops.top_items_by_revenue(_latest(spark, data_dir), k)
 
 
 def payment_mix_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invoices, amount and share of the store's invoices per payment method."""
     return ops.payment_mix_by_store(_latest(spark, data_dir))
 
 
 def loyalty_card_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per loyalty card: invoices, spend, distinct stores, first and last purchase time."""
     return ops.loyalty_card_activity(_latest(spark, data_dir))
 
 
 def item_pair_counts(spark: SparkSession, data_dir: str, min_invoices: int = 2) -> DataFrame:
+    """Number of invoices holding each pair of items, for pairs in at least ``min_invoices``."""
     return ops.item_pair_counts(_latest(spark, data_dir), min_invoices)
 
 
 def invoice_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invoices and amount for every grouping set of delivery type, payment method and customer type."""
     return ops.invoice_cube(_latest(spark, data_dir))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from topicweave.operators import topics as ops
 from topicweave.plans.common import RunFolders, all_topics, commits, topic, typed
 from topicweave.schemas import POSITION, TOPIC_TABLES
-from topicweave.sources.topics import dedupe_positions, offset_range
+from topicweave.sources.topics import dedupe_positions, offset_range, read_kafka
 from topicweave.streaming import jobs
 from topicweave.streaming.runner import AVAILABLE_NOW, run_until_done
 
@@ -28,6 +28,16 @@ def topic_text_console(spark: SparkSession, data_dir: str, topic_name: str = "or
     return spark.read.schema(TEXT_SCHEMA).parquet(run.output())
 
 
+def topic_text_from_kafka(spark: SparkSession, bootstrap_servers: str, topic_name: str = "order",
+                          checkpoint: str | None = None, continuous: bool = False):
+    """Start the text-topic job against Kafka: from the earliest offset, carrying on when
+    requested offsets have expired, to the console. Returns the running query."""
+    src = read_kafka(spark, bootstrap_servers=bootstrap_servers, topic=topic_name, fail_on_data_loss=False)
+    run = RunFolders(spark, "topic_text_console")
+    trigger = jobs.CONTINUOUS_ONE_SECOND if continuous else None
+    return jobs.topic_text(src, None, checkpoint or run.checkpoint(), trigger=trigger)
+
+
 def topic_text_continuous(spark: SparkSession, data_dir: str, topic_name: str = "order") -> DataFrame:
     """The text topic job for low latency.
 
@@ -77,31 +87,38 @@ def _union(spark: SparkSession, data_dir: str, names: list[str]) -> DataFrame:
 
 
 def topic_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """End offset, committed position and lag per reader and partition."""
     return ops.backlog(all_topics(spark, data_dir).select("topic", "partition", "offset"), commits(spark, data_dir))
 
 
 def retention_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readers whose committed position points at expired messages, and how many they lost."""
     return ops.retention_gaps(all_topics(spark, data_dir).select("topic", "partition", "offset"),
                               commits(spark, data_dir))
 
 
 def reader_rewinds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commits that moved a reader's position backwards."""
     return ops.reader_rewinds(commits(spark, data_dir))
 
 
 def publish_landing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages, offset range and time range per topic partition."""
     return ops.landing_summary(all_topics(spark, data_dir))
 
 
 def topic_throughput_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages, payload bytes and null payloads per topic partition and minute."""
     return ops.throughput_minutes(all_topics(spark, data_dir))
 
 
 def message_size_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payload count, p50/p95/p99 and largest size per topic."""
     return ops.size_quantiles(all_topics(spark, data_dir))
 
 
 def topic_time_disorder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far message times step back within each partition, to size watermarks."""
     return ops.time_disorder(all_topics(spark, data_dir))
 
 

@@ -22,20 +22,25 @@ def word_count_running(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def word_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per space-separated token of every line."""
     return ops.tokens(lines(spark, data_dir))
 
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrences of every distinct token over all lines."""
     return ops.word_counts(lines(spark, data_dir))
 
 
 def word_count_top_k(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The k most frequent tokens, ties to the smaller token."""
     return ops.top_words(lines(spark, data_dir), k)
 
 
 def distinct_words_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact token total and an estimate of distinct tokens."""
     return ops.distinct_words(lines(spark, data_dir))
 
 
 def word_heavy_hitters_approx(spark: SparkSession, data_dir: str, share: float = 0.001) -> DataFrame:
+    """Tokens making up at least ``share`` of all tokens."""
     return ops.heavy_hitter_words(lines(spark, data_dir), share)
