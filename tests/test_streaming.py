@@ -130,3 +130,22 @@ def test_streaming_resend_drop_equals_batch_definition(spark, scratch):
     whole = part([r for b in batches for r in b])
     expected = {(r.offset, r.value) for r in payload_dedupe(whole, 3600).collect() if r.offset != 8}
     assert streamed == expected
+
+
+def test_flatten_with_quarantine_stream(spark, scratch):
+    src = os.path.join(scratch, "topic")
+    os.makedirs(src)
+    payloads = [enc(invoice("1")), b"{broken", enc(invoice("2", TotalAmount="x")), None, enc(invoice("3", lines=[]))]
+    msgs = envelope_rows(spark, payloads, start_offset=0)
+    flat_out, bad_out, ck = (os.path.join(scratch, n) for n in ("flat", "bad", "ck"))
+    write_part(msgs, src, "a")
+    run_until_done(jobs.invoice_flatten_with_quarantine(read_topic_table(spark, src, stream=True), flat_out, bad_out,
+                                                        ck, trigger=AVAILABLE_NOW))
+    write_part(msgs.filter("offset = 0"), src, "b")  # a repeated position in a later batch
+    run_until_done(jobs.invoice_flatten_with_quarantine(read_topic_table(spark, src, stream=True), flat_out, bad_out,
+                                                        ck, trigger=AVAILABLE_NOW))
+    schema = inv_ops.flatten_invoices(inv_ops.parsed_invoices(msgs)).schema
+    flat = spark.read.schema(schema).json(flat_out).select(*schema.fieldNames())
+    assert multiset(flat.collect()) == multiset(inv_ops.flatten_invoices(inv_ops.parsed_invoices(msgs)).collect())
+    bad = {r.offset: r.reason for r in spark.read.parquet(bad_out).collect()}
+    assert bad == {1: "malformed", 2: "bad_field", 3: "null_payload", 4: "no_lines"}

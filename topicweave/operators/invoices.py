@@ -81,11 +81,21 @@ def bad_invoice_messages(messages: DataFrame) -> DataFrame:
     )
 
 
+# Reasons for which a message is quarantined yet still parses: its flattened rows are kept, with
+# the unusable fields null, so the flattened output is the same with or without a quarantine.
+PARSEABLE_REASONS = ("bad_field", "key_case")
+
+
 def split_invoice_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(flattened rows, quarantined messages) from one classification of each message."""
+    """(flattened rows, quarantined messages) from one classification of each message.
+
+    Messages rejected as null, malformed, not an object or without lines give no flattened
+    row; those quarantined for a bad field or a wrong-case key are flattened as well.
+    """
     m = with_reject_reason(dedupe_positions(messages.select(*POSITION, "timestamp", "value")))
     rejected = m.filter(F.col("reason").isNotNull()).select(*POSITION, "reason", "value")
-    accepted = with_invoice(m.filter(F.col("reason").isNull())).select(*POSITION, "timestamp", "invoice")
+    parseable = F.col("reason").isNull() | F.col("reason").isin(*PARSEABLE_REASONS)
+    accepted = with_invoice(m.filter(parseable)).select(*POSITION, "timestamp", "invoice")
     return flatten_invoices(accepted), rejected
 
 

@@ -287,3 +287,27 @@ def resend_filter(messages: DataFrame, output: str, checkpoint: str, horizon_sec
     to a topic table. Dedup state lives only for the horizon plus the watermark delay."""
     kept = drop_resends(messages, horizon_seconds, delay)
     return start_stream(kept, name=name, checkpoint=checkpoint, fmt="parquet", path=output, trigger=trigger)
+
+
+def invoice_flatten_with_quarantine(messages: DataFrame, flat_output: str, quarantine_output: str, checkpoint: str,
+                                    trigger: Trigger | None = ONE_MINUTE,
+                                    name: str = "invoice_flatten_quarantine") -> StreamingQuery:
+    """Classify each micro-batch of invoice messages once: rejected messages go to a Parquet
+    quarantine with their reason, parsed ones continue to JSON-lines files of line items.
+
+    Both outputs of a batch are written to folders named by batch id and overwritten on
+    replay, so a restart loses and repeats nothing. Positions are de-duplicated across
+    batches by checkpointed state before the batch is split.
+    """
+    m = dedupe_positions(messages.select(*POSITION, "timestamp", "value"))
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            flat, rejected = inv_ops.split_invoice_messages(batch)
+            flat.write.mode("overwrite").json(f"{flat_output.rstrip('/')}/batch={batch_id:012d}")
+            rejected.write.mode("overwrite").parquet(f"{quarantine_output.rstrip('/')}/batch={batch_id:012d}")
+        finally:
+            batch.unpersist()
+
+    return start_stream(m, name=name, checkpoint=checkpoint, trigger=trigger, foreach_batch=write_batch)
