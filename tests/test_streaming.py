@@ -149,3 +149,23 @@ def test_flatten_with_quarantine_stream(spark, scratch):
     assert multiset(flat.collect()) == multiset(inv_ops.flatten_invoices(inv_ops.parsed_invoices(msgs)).collect())
     bad = {r.offset: r.reason for r in spark.read.parquet(bad_out).collect()}
     assert bad == {1: "malformed", 2: "bad_field", 3: "null_payload", 4: "no_lines"}
+
+
+def test_replayed_batch_after_lost_commit_adds_no_rows(spark, scratch):
+    src = os.path.join(scratch, "topic")
+    os.makedirs(src)
+    msgs = envelope_rows(spark, [enc(invoice(str(i))) for i in range(4)], start_offset=0)
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    write_part(msgs, src, "a")
+    run_until_done(jobs.invoice_json_files(read_topic_table(spark, src, stream=True), out, ck, trigger=AVAILABLE_NOW))
+    schema = inv_ops.flatten_invoices(inv_ops.parsed_invoices(msgs)).schema
+    before = multiset(spark.read.schema(schema).json(out).collect())
+    commits = os.path.join(ck, "commits")
+    last = max((f for f in os.listdir(commits) if f.isdigit()), key=int)
+    # the batch ran and wrote its files, but its commit (and the local checksum beside it) was lost
+    for name in (last, f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+    run_until_done(jobs.invoice_json_files(read_topic_table(spark, src, stream=True), out, ck, trigger=AVAILABLE_NOW))
+    assert multiset(spark.read.schema(schema).json(out).collect()) == before
+    assert sum(before.values()) == 8
