@@ -56,3 +56,10 @@ def test_quarantine_stream_writes_each_message_once(spark, scratch):
     assert sorted(r.export_proto_seqno for r in flows.collect()) == [1, 2]
     assert sorted(r.reason for r in bad.collect()) == ["bad_datum", "null_payload"]
     assert read_topic_table(spark, src).count() == 4
+
+
+def test_command_line_publishes_random_text(spark, scratch):
+    target = os.path.join(scratch, "plain")
+    assert cli.run(["random-text", "--count", "25", "--topic", "order", "--target", target], spark) == 0
+    values = [bytes(r.value).decode() for r in spark.read.parquet(target).collect()]
+    assert len(values) == 25 and all(len(v) == 10 and v.isupper() and v.isalpha() for v in values)

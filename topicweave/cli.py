@@ -2,6 +2,7 @@
 
     python -m topicweave.cli netflow-synthetic --ranges address_ranges.parquet --count 1000000 --cycle 3 \
         --target /data/topics/netflow
+    python -m topicweave.cli random-text --count 1000 --topic order --target /data/topics/plain
     python -m topicweave.cli invoice-flatten --source /data/topics/invoices --output /data/invoices_flat \
         --checkpoint /data/checkpoints/invoice_flatten_json
 
@@ -15,7 +16,9 @@ import argparse
 import sys
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
+from topicweave.functions.text import as_message_bytes
 from topicweave.operators import synthetic
 from topicweave.schemas import ADDRESS_RANGE
 from topicweave.session import build_session
@@ -45,6 +48,14 @@ def build_parser() -> argparse.ArgumentParser:
     gen.add_argument("--compression", default="snappy")
     gen.add_argument("--client-id", default=None)
 
+    text = sub.add_parser("random-text", help="publish messages of random capital letters")
+    text.add_argument("--count", type=int, default=10)
+    text.add_argument("--length", type=int, default=10)
+    text.add_argument("--seed", type=int, default=0)
+    text.add_argument("--topic", default="order")
+    text.add_argument("--target", help="topic-table folder to publish to")
+    text.add_argument("--bootstrap-servers", help="Kafka brokers to publish to")
+
     flat = sub.add_parser("invoice-flatten", help="stream invoices to JSON-lines files, one row per line item")
     flat.add_argument("--source", help="topic-table folder of invoice messages")
     flat.add_argument("--bootstrap-servers", help="Kafka brokers (instead of --source)")
@@ -83,6 +94,17 @@ def run(argv: list[str], spark: SparkSession | None = None) -> int:
         if not (args.target or args.bootstrap_servers):
             rows.show(truncate=False)
         return 0
+    if args.command == "random-text":
+        rows = synthetic.random_letters(spark, args.count, args.seed, args.length).select(
+            as_message_bytes(F.col("value")).alias("value")
+        )
+        if args.target:
+            write_topic_table(rows, args.target, args.topic)
+        if args.bootstrap_servers:
+            publish_kafka(rows, args.bootstrap_servers, args.topic)
+        if not (args.target or args.bootstrap_servers):
+            rows.show(truncate=False)
+        return 0
     if args.command == "invoice-flatten":
         if args.bootstrap_servers:
             src = read_kafka(spark, bootstrap_servers=args.bootstrap_servers, topic=args.topic)

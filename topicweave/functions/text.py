@@ -28,3 +28,8 @@ def render_message(topic: Column, partition: Column, offset: Column, key: Column
         F.lit(" value="),
         F.coalesce(value.cast("string"), F.lit("null")),
     )
+
+
+def as_message_bytes(text: Column) -> Column:
+    """Text as UTF-8 message bytes, ready for a Kafka sink or a topic table."""
+    return F.encode(text, "UTF-8")
