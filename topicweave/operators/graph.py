@@ -50,16 +50,20 @@ def _converged(edges: DataFrame) -> bool:
     return bad.limit(1).count() == 0
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100,
+                         checkpoint_input: bool = True) -> DataFrame:
     """``node, component`` where component is the smallest node of its component.
 
     ``nodes`` has one column ``node``; ``edges`` has columns ``a`` and ``b`` (undirected).
     Nodes without edges form their own component. Each round's edge set is written as a
-    reliable checkpoint before the next round reads it.
+    reliable checkpoint before the next round reads it. Pass ``checkpoint_input=False`` when
+    ``edges`` is already a checkpoint or a written table.
     """
     checkpoint_root(edges.sparkSession)
     e = edges.filter(F.col("a") != F.col("b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    e = e.distinct().checkpoint()
+    e = e.distinct()
+    if checkpoint_input:
+        e = e.checkpoint()
     for _ in range(max_rounds):
         e = _small_star(_large_star(e)).checkpoint()
         if _converged(e):
@@ -82,6 +86,6 @@ def host_components(flows: DataFrame) -> DataFrame:
     checkpoint_root(flows.sparkSession)
     pairs = flows.select(F.col("ip_src").alias("a"), F.col("ip_dst").alias("b")).distinct().checkpoint()
     nodes = pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node")))
-    comp = connected_components(nodes, pairs)
+    comp = connected_components(nodes, pairs, checkpoint_input=False)
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return comp.join(sizes, "component").select(F.col("node").alias("host"), "component", "size")
