@@ -20,12 +20,6 @@ FLAT_COLUMNS = [
     "City", "State", "PinCode", "ItemCode", "ItemDescription", "ItemPrice", "ItemQty", "TotalValue",
 ]
 
-LATEST_COLUMNS = [
-    "InvoiceNumber", "topic", "partition", "offset", "CreatedTime", "StoreID", "CustomerType",
-    "CustomerCardNo", "TotalAmount", "PaymentMethod", "DeliveryType", "line_count", "versions",
-]
-
-
 def _inv(name: str) -> Column:
     return F.col("invoice").getField(name)
 

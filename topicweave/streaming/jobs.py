@@ -203,9 +203,6 @@ def flow_zone_enrich(messages: DataFrame, ranges: DataFrame, output: str, checkp
     return start_stream(enriched, name=name, checkpoint=checkpoint, fmt="parquet", path=output, trigger=trigger)
 
 
-LATEST_SCHEMA_FIELDS = ["InvoiceNumber", *POSITION, "timestamp", "invoice", "versions"]
-
-
 def invoice_latest_stream(messages: DataFrame, table: str, checkpoint: str, trigger: Trigger | None = None,
                           name: str = "invoice_latest_upsert") -> StreamingQuery:
     """Merge each batch's invoice versions into the latest-version table keyed by invoice number.
