@@ -169,3 +169,28 @@ def test_replayed_batch_after_lost_commit_adds_no_rows(spark, scratch):
     run_until_done(jobs.invoice_json_files(read_topic_table(spark, src, stream=True), out, ck, trigger=AVAILABLE_NOW))
     assert multiset(spark.read.schema(schema).json(out).collect()) == before
     assert sum(before.values()) == 8
+
+
+def test_person_parquet_stream_keeps_one_struct_column(spark, scratch):
+    from topicweave.schemas import PERSON
+
+    src = os.path.join(scratch, "topic")
+    os.makedirs(src)
+    payloads = [bytes.fromhex("000E0008416E6120"), bytes.fromhex("0202"), None]
+    write_part(envelope_rows(spark, payloads, start_offset=0), src, "a")
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    run_until_done(jobs.avro_struct_parquet(read_topic_table(spark, src, stream=True), PERSON, out, ck,
+                                            trigger=AVAILABLE_NOW))
+    table = spark.read.parquet(out)
+    assert table.columns == ["value"]
+    got = {(r.value.id, r.value.firstname) for r in table.collect() if r.value is not None}
+    assert got == {(7, "Ana "), (None, None)}
+    assert table.filter("value is null").count() == 1
+    write_part(envelope_rows(spark, [bytes.fromhex("04")], start_offset=5), src, "b")  # made up: union index 2
+    failing = jobs.avro_struct_parquet(read_topic_table(spark, src, stream=True), PERSON, out, ck, trigger=AVAILABLE_NOW)
+    try:
+        run_until_done(failing)
+        raised = False
+    except Exception:
+        raised = True
+    assert raised
