@@ -194,3 +194,45 @@ def test_person_parquet_stream_keeps_one_struct_column(spark, scratch):
     except Exception:
         raised = True
     assert raised
+
+
+def test_latest_tables_merge_idempotently(spark, scratch):
+    from topicweave.operators import persons as person_ops
+
+    src = os.path.join(scratch, "topic")
+    os.makedirs(src)
+    first = envelope_rows(spark, [enc(invoice("1", PaymentMethod="CASH")), enc(invoice("2"))], start_offset=0)
+    later = envelope_rows(spark, [enc(invoice("1", PaymentMethod="CARD"))], start_offset=2)
+    table, ck = os.path.join(scratch, "latest"), os.path.join(scratch, "ck")
+
+    def snapshot():
+        t = MergeTable(spark, table, spark.createDataFrame([], "x int").schema)
+        v = t.committed_versions()[-1]
+        rows = inv_ops.latest_invoice_table(spark.read.parquet(f"{table}/v={v:012d}")).collect()
+        return {r.InvoiceNumber: (r.PaymentMethod, r.versions, r.offset) for r in rows}
+
+    def run():
+        run_until_done(jobs.invoice_latest_stream(read_topic_table(spark, src, stream=True), table, ck,
+                                                  trigger=AVAILABLE_NOW))
+
+    write_part(first, src, "a")
+    run()
+    once = snapshot()
+    run()  # same input again
+    assert snapshot() == once == {"1": ("CASH", 1, 0), "2": ("CARD", 1, 1)}
+    write_part(later, src, "b")
+    run()
+    assert snapshot() == {"1": ("CARD", 2, 2), "2": ("CARD", 1, 1)}
+
+    persons = os.path.join(scratch, "persons")
+    os.makedirs(persons)
+    write_part(envelope_rows(spark, [bytes.fromhex("000E0008416E6120"), bytes.fromhex("000E02")], start_offset=0),
+               persons, "a")
+    write_part(envelope_rows(spark, [bytes.fromhex("000E00044220")], start_offset=2), persons, "b")
+    ptable, pck = os.path.join(scratch, "ptable"), os.path.join(scratch, "pck")
+    for _ in range(2):
+        run_until_done(jobs.person_latest_stream(read_topic_table(spark, persons, stream=True), ptable, pck,
+                                                 trigger=AVAILABLE_NOW))
+    t = MergeTable(spark, ptable, spark.createDataFrame([], "x int").schema)
+    got = person_ops.latest_by_id_table(spark.read.parquet(f"{ptable}/v={t.committed_versions()[-1]:012d}")).collect()
+    assert [(r.id, r.firstname, r.updates, r.names) for r in got] == [(7, "B ", 3, 2)]

@@ -29,3 +29,35 @@ def latest_by_id(persons: DataFrame) -> DataFrame:
             F.countDistinct("firstname").alias("names"),
         )
     )
+
+
+def person_versions(persons: DataFrame) -> DataFrame:
+    """Mergeable per-id state from decoded persons: the latest message's name and position,
+    the message count and the set of distinct non-null names."""
+    order = F.struct("timestamp", "partition", "offset")
+    return (
+        persons.filter(F.col("id").isNotNull())
+        .groupBy("id")
+        .agg(
+            F.max_by(F.struct(F.col("firstname"), order.alias("order")), order).alias("latest"),
+            F.count(F.lit(1)).alias("updates"),
+            F.collect_set("firstname").alias("name_set"),
+        )
+    )
+
+
+def merge_person_versions(state: DataFrame) -> DataFrame:
+    """Merge rows of :func:`person_versions` per id (associative; inputs must not share a
+    message position). A person's name set is bounded by the names it was ever sent with."""
+    return state.groupBy("id").agg(
+        F.max_by("latest", F.col("latest.order")).alias("latest"),
+        F.sum("updates").alias("updates"),
+        F.array_distinct(F.flatten(F.collect_list("name_set"))).alias("name_set"),
+    )
+
+
+def latest_by_id_table(state: DataFrame) -> DataFrame:
+    """The report columns from merged per-id state."""
+    return state.select(
+        "id", F.col("latest.firstname").alias("firstname"), "updates", F.size("name_set").cast("bigint").alias("names")
+    )

@@ -100,9 +100,13 @@ def flow_scan_detection(spark: SparkSession, data_dir: str, threshold: int = 20)
     return ops.scan_candidates(_flows(spark, data_dir), threshold)
 
 
-def flow_invalid_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every failed domain check of every decoded flow, one row per (flow, reason)."""
-    return ops.invalid_flow_reasons(_flows(spark, data_dir))
+def flow_invalid_records(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Every failed domain check of every decoded flow, one row per (flow, reason); with
+    ``target`` the rows are also appended to that quarantine table."""
+    out = ops.invalid_flow_reasons(_flows(spark, data_dir))
+    if target:
+        out.write.mode("append").parquet(target)
+    return out
 
 
 def flow_anomaly_scores(spark: SparkSession, data_dir: str, threshold: float = 3.0) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, Str
 from topicweave.operators import invoices as ops
 from topicweave.operators import topics as topic_ops
 from topicweave.plans.common import RunFolders, topic
+from topicweave.sinks import write_topic_table
 from topicweave.streaming import jobs
 from topicweave.streaming.merge_table import MergeTable
 from topicweave.streaming.runner import AVAILABLE_NOW, run_until_done
@@ -93,9 +94,14 @@ def invoice_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.consistency_checks(ops.parsed_invoices(_messages(spark, data_dir)))
 
 
-def invoice_json_republish(spark: SparkSession, data_dir: str, target_topic: str = "invoices_clean") -> DataFrame:
-    """Parsed invoices as clean JSON messages keyed by invoice number, for another topic."""
-    return ops.republish_json(ops.parsed_invoices(_messages(spark, data_dir)), target_topic)
+def invoice_json_republish(spark: SparkSession, data_dir: str, target_topic: str = "invoices_clean",
+                           target: str | None = None) -> DataFrame:
+    """Parsed invoices as clean JSON messages keyed by invoice number, for another topic;
+    with ``target`` they are also written to that topic table in one job."""
+    out = ops.republish_json(ops.parsed_invoices(_messages(spark, data_dir)), target_topic)
+    if target:
+        write_topic_table(out.select("key", "value"), target, target_topic)
+    return out
 
 
 def invoice_delivery_cities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,6 +25,7 @@ from pyspark.sql.types import (
 from topicweave.functions.avro import AvroRecord, avro_decode, decoded_struct
 from topicweave.operators import flows as flow_ops
 from topicweave.operators import invoices as inv_ops
+from topicweave.operators import persons as person_ops
 from topicweave.operators import topics as topic_ops
 from topicweave.operators import words as word_ops
 from topicweave.schemas import ENVELOPE, NETFLOW_FIELDS, POSITION
@@ -308,3 +309,19 @@ def invoice_flatten_with_quarantine(messages: DataFrame, flat_output: str, quara
             batch.unpersist()
 
     return start_stream(m, name=name, checkpoint=checkpoint, trigger=trigger, foreach_batch=write_batch)
+
+
+def person_latest_stream(messages: DataFrame, table: str, checkpoint: str, trigger: Trigger | None = None,
+                         name: str = "person_latest_by_id") -> StreamingQuery:
+    """Merge each batch of decoded persons into a table keyed by id (latest name, message
+    count, distinct names). Positions are de-duplicated by checkpointed state and a replayed
+    batch finds its version committed, so re-running the same input changes nothing."""
+    persons = person_ops.person_rows(messages)
+    sample = person_ops.person_versions(persons.sparkSession.createDataFrame([], persons.schema))
+    sink = MergeTable(messages.sparkSession, table, sample.schema)
+
+    def merge(current: DataFrame, batch: DataFrame) -> DataFrame:
+        update = person_ops.person_versions(batch)
+        return person_ops.merge_person_versions(current.unionByName(update))
+
+    return start_stream(persons, name=name, checkpoint=checkpoint, trigger=trigger, foreach_batch=sink.merger(merge))
