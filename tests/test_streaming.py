@@ -235,4 +235,5 @@ def test_latest_tables_merge_idempotently(spark, scratch):
                                                  trigger=AVAILABLE_NOW))
     t = MergeTable(spark, ptable, spark.createDataFrame([], "x int").schema)
     got = person_ops.latest_by_id_table(spark.read.parquet(f"{ptable}/v={t.committed_versions()[-1]:012d}")).collect()
-    assert [(r.id, r.firstname, r.updates, r.names) for r in got] == [(7, "B ", 3, 2)]
+    # the third message has the earliest time, so the second (null name) is the latest
+    assert [(r.id, r.firstname, r.updates, r.names) for r in got] == [(7, None, 3, 2)]
