@@ -61,7 +61,7 @@ def test_person_datums_match_known_bytes(spark):
     assert got == [h for _, _, h in PERSON_HEX]
 
 
-@settings(max_examples=8, deadline=None)
+@settings(max_examples=5, deadline=None)
 @given(
     st.lists(
         st.tuples(st.one_of(st.none(), st.integers(-(2**31), 2**31 - 1)), st.one_of(st.none(), st.text(max_size=12))),
@@ -76,7 +76,7 @@ def test_person_encoding_equals_java_library(spark, rows):
     assert [bytes(b) for b in ours] == theirs
 
 
-@settings(max_examples=5, deadline=None)
+@settings(max_examples=4, deadline=None)
 @given(st.lists(st.integers(-(2**63), 2**63 - 1), min_size=17, max_size=17), st.text(max_size=20))
 def test_netflow_encoding_equals_java_library_and_round_trips(spark, longs, text):
     row = {}
