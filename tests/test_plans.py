@@ -39,3 +39,12 @@ def test_zone_lookup_needs_no_shuffle_join(spark, small_dir):
 def test_scan_prunes_columns(spark, small_dir):
     plan = plan_of(word_queries.word_count(spark, small_dir))
     assert "ReadSchema: struct<value:string>" in plan
+
+
+def test_flatten_parses_each_payload_once(spark, small_dir):
+    from topicweave.operators import invoices as ops
+    from topicweave.plans.common import topic
+
+    flat = ops.flatten_invoices(ops.parsed_invoices(topic(spark, small_dir, "invoice_messages")))
+    plan = plan_of(flat)
+    assert plan.count("from_json") == 1 and "Generate" in plan
