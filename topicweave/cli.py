@@ -119,5 +119,9 @@ def run(argv: list[str], spark: SparkSession | None = None) -> int:
     return 2
 
 
-if __name__ == "__main__":
+def main() -> None:
     sys.exit(run(sys.argv[1:]))
+
+
+if __name__ == "__main__":
+    main()
