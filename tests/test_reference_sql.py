@@ -7,13 +7,16 @@ from collections import Counter
 import duckdb
 import pytest
 
-from topicweave.plans import topic_queries, word_queries
+from topicweave.plans import synthetic_queries, topic_queries, word_queries
 from topicweave.plans.reference_sql import REFERENCE_SQL
 from topicweave.session import table_path
 
-TABLES = ["invoice_messages", "flow_messages", "person_messages", "plain_messages", "text_lines", "reader_commits"]
+TABLES = ["invoice_messages", "flow_messages", "person_messages", "plain_messages", "text_lines", "reader_commits",
+          "address_ranges"]
 
 QUERIES = {
+    "word_heavy_hitters_approx": word_queries.word_heavy_hitters_approx,
+    "cidr_hosts": synthetic_queries.cidr_hosts,
     "word_tokens": word_queries.word_tokens,
     "word_count": word_queries.word_count,
     "word_count_top_k": word_queries.word_count_top_k,

@@ -93,7 +93,36 @@ TOPIC_TIME_DISORDER = f"""
     group by topic, "partition"
 """
 
+WORD_HEAVY_HITTERS_APPROX = f"""
+    select word, count from ({WORD_COUNT})
+    where count >= 0.001 * (select count(*) from ({WORD_TOKENS}))
+"""
+
+CIDR_HOSTS = """
+    with r as (select distinct range_id, cidr, zone from address_ranges),
+    p as (
+        select range_id, cidr, zone, cast(split_part(cidr, '/', 2) as integer) as len,
+               cast(split_part(split_part(cidr, '/', 1), '.', 1) as bigint) * 16777216
+             + cast(split_part(split_part(cidr, '/', 1), '.', 2) as bigint) * 65536
+             + cast(split_part(split_part(cidr, '/', 1), '.', 3) as bigint) * 256
+             + cast(split_part(split_part(cidr, '/', 1), '.', 4) as bigint) as ip
+        from r
+    ),
+    b as (select range_id, cidr, zone, len, cast(pow(2, 32 - len) as bigint) as size,
+                 (ip // cast(pow(2, 32 - len) as bigint)) * cast(pow(2, 32 - len) as bigint) as net from p),
+    h as (select range_id, cidr, zone,
+                 case when len <= 30 then net + 1 else net end as lo,
+                 case when len <= 30 then net + size - 2 else net + size - 1 end as hi from b),
+    x as (select range_id, cidr, zone, unnest(generate_series(lo, hi)) as host_int from h)
+    select range_id, cidr, zone,
+           concat_ws('.', host_int // 16777216, (host_int // 65536) % 256, (host_int // 256) % 256, host_int % 256) as host,
+           host_int
+    from x
+"""
+
 REFERENCE_SQL: dict[str, str] = {
+    "word_heavy_hitters_approx": WORD_HEAVY_HITTERS_APPROX,
+    "cidr_hosts": CIDR_HOSTS,
     "word_tokens": WORD_TOKENS,
     "word_count": WORD_COUNT,
     "word_count_top_k": WORD_COUNT_TOP_K,
