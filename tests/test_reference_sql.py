@@ -7,7 +7,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from topicweave.plans import synthetic_queries, topic_queries, word_queries
+from topicweave.plans import flow_queries, synthetic_queries, topic_queries, word_queries
 from topicweave.plans.reference_sql import REFERENCE_SQL
 from topicweave.session import table_path
 
@@ -15,6 +15,8 @@ TABLES = ["invoice_messages", "flow_messages", "person_messages", "plain_message
           "address_ranges"]
 
 QUERIES = {
+    "stream_resume_exactly_once": flow_queries.flow_stream_resume,
+    "topic_archive_parquet": topic_queries.topic_archive_parquet,
     "word_heavy_hitters_approx": word_queries.word_heavy_hitters_approx,
     "cidr_hosts": synthetic_queries.cidr_hosts,
     "word_tokens": word_queries.word_tokens,
@@ -31,6 +33,8 @@ QUERIES = {
 
 
 def _norm(v):
+    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+        return v
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)

@@ -120,7 +120,19 @@ CIDR_HOSTS = """
     from x
 """
 
+STREAM_RESUME_EXACTLY_ONCE = """
+    select topic, "partition", "offset", value, "timestamp" from flow_messages
+"""
+
+TOPIC_ARCHIVE_PARQUET = f"""
+    select distinct key, value, topic, "partition", "offset", "timestamp", timestampType,
+           date '1970-01-01' + cast(floor(epoch_us("timestamp") / 86400000000) as integer) as date
+    from {_TOPICS} t
+"""
+
 REFERENCE_SQL: dict[str, str] = {
+    "stream_resume_exactly_once": STREAM_RESUME_EXACTLY_ONCE,
+    "topic_archive_parquet": TOPIC_ARCHIVE_PARQUET,
     "word_heavy_hitters_approx": WORD_HEAVY_HITTERS_APPROX,
     "cidr_hosts": CIDR_HOSTS,
     "word_tokens": WORD_TOKENS,
