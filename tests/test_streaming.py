@@ -237,3 +237,16 @@ def test_latest_tables_merge_idempotently(spark, scratch):
     got = person_ops.latest_by_id_table(spark.read.parquet(f"{ptable}/v={t.committed_versions()[-1]:012d}")).collect()
     # the third message has the earliest time, so the second (null name) is the latest
     assert [(r.id, r.firstname, r.updates, r.names) for r in got] == [(7, None, 3, 2)]
+
+
+def test_bounded_position_dedupe_drops_close_copies(spark, scratch):
+    from topicweave.sources.topics import dedupe_positions
+
+    src = os.path.join(scratch, "topic")
+    os.makedirs(src)
+    msgs = envelope_rows(spark, [b"a", b"b"], start_offset=0)
+    write_part(msgs.unionByName(msgs), src, "a")
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    stream = dedupe_positions(read_topic_table(spark, src, stream=True), within="1 hour")
+    run_until_done(jobs.copy_stream(stream, out, ck, trigger=AVAILABLE_NOW))
+    assert sorted(r.offset for r in spark.read.parquet(out).collect()) == [0, 1]

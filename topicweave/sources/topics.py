@@ -56,16 +56,22 @@ def read_topic_tables(spark: SparkSession, paths: list[str], stream: bool = Fals
     return out
 
 
-def dedupe_positions(df: DataFrame) -> DataFrame:
+def dedupe_positions(df: DataFrame, within: str | None = None) -> DataFrame:
     """Keep one row per (topic, partition, offset).
 
     An archive may hold a message twice; rows equal in position are exact copies, so on a
     batch the de-duplication is a plain ``distinct`` over the projected columns: a hash
     aggregate that combines map-side, whatever the column types. Project to the needed
-    columns first so the shuffle carries only them. On a stream the state is keyed by
-    position alone (one small entry per message; use the RocksDB state store at scale).
+    columns first so the shuffle carries only them.
+
+    On a stream the default keeps one state entry per position, which is exact however far
+    apart the copies arrive (use the RocksDB state store at scale). ``within`` (for example
+    ``"1 day"``) bounds the state instead: copies are dropped when they arrive within that
+    event-time delay of each other, and state older than the watermark is removed.
     """
     if df.isStreaming:
+        if within:
+            return df.withWatermark("timestamp", within).dropDuplicatesWithinWatermark(POSITION)
         return df.dropDuplicates(POSITION)
     return df.distinct()
 
