@@ -346,16 +346,15 @@ def loyalty_card_activity(latest: DataFrame) -> DataFrame:
 def item_pair_counts(latest: DataFrame, min_invoices: int = 2) -> DataFrame:
     """Invoices holding each unordered pair of distinct item codes, for pairs in >= min_invoices.
 
-    Apriori pruning: a pair can only reach the threshold if both items do, so codes below it
-    are removed before pairs are formed. Pairs are then generated inside each invoice's
-    sorted code set (bounded by its line count) and counted with a partial aggregation.
+    Each latest invoice already holds its line list, so its sorted set of distinct codes is
+    built with array functions in place (no regrouping), the pairs inside that set are
+    generated there (their number is bounded by the invoice's own line count), and the pair
+    counts are summed with one partial (map-side) aggregation.
     """
-    codes = F.array_distinct(F.filter(F.transform(_lines(), lambda x: x.getField("ItemCode")),
-                                      lambda c: c.isNotNull()))
-    inv_items = latest.select("InvoiceNumber", F.explode(codes).alias("code"))
-    frequent = inv_items.groupBy("code").count().filter(F.col("count") >= min_invoices).select("code")
-    kept = inv_items.join(frequent, "code", "left_semi")
-    baskets = kept.groupBy("InvoiceNumber").agg(F.array_sort(F.collect_list("code")).alias("codes"))
+    codes = F.array_sort(
+        F.array_distinct(F.filter(F.transform(_lines(), lambda x: x.getField("ItemCode")), lambda c: c.isNotNull()))
+    )
+    baskets = latest.select(codes.alias("codes")).filter(F.size("codes") >= 2)
     arr = F.col("codes")
     pairs = F.flatten(
         F.transform(arr, lambda x, i: F.transform(F.slice(arr, i + 2, F.size(arr)),
