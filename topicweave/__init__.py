@@ -9,6 +9,8 @@ The package is organised by role:
 * ``streaming`` - checkpointed streaming jobs and merge tables.
 * ``sinks``     - console, file, topic-table and Kafka writers.
 * ``plans``     - one function per named query, taking ``(spark, data_dir)``.
+* ``cli``       - command line for the generators and the invoice flattening stream.
+* ``session``   - checkpoint folder resolution and cluster settings.
 
 Every transform is a plain DataFrame function, so the same code runs on batch and
 streaming input; planning and execution are left to Spark.
