@@ -26,7 +26,7 @@ from topicweave.llm.tables import read_table
 SPACE = "▁"
 UNIT = re.compile(f"{SPACE}+[^{SPACE}]*")  # no piece reaches over the start of the next word
 BASE = np.uint64(0x9E3779B97F4A7C15)
-TEXTS_AT_ONCE = 1000
+BYTES_AT_ONCE = 4 << 20
 
 
 class Vocabulary:
@@ -83,7 +83,7 @@ class Lattice:
         is_end = np.zeros(n, bool)
         is_end[self.start + sizes] = True
         self.is_end = is_end
-        weight = np.full((n, width), -np.inf)
+        weight = np.full((n, width), -np.inf, np.float32)
         self.piece = np.full((n, width), -1, np.int32)
         at, code = np.flatnonzero(~is_end), np.zeros(n - len(units), np.uint64)
         padded = np.append(self.letters, np.zeros(width, np.uint32)).astype(np.uint64) + np.uint64(1)
@@ -109,6 +109,8 @@ class Lattice:
         weight[is_end] = 0
         self.chance = weight
         self.below = np.cumsum(weight, 1)
+        # from the last possible piece on, no random number is higher
+        self.below[self.below >= self.below[:, -1:]] = 2
 
     def draw(self, places: np.ndarray, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
         """Random paths from ``places`` to the ends of their words: places and piece lengths - 1."""
@@ -117,8 +119,7 @@ class Lattice:
         open_ = ~self.is_end[places]
         word, places = word[open_], places[open_]
         while len(places):
-            below = self.below[places]
-            pick = (below <= (rng.random(len(places)) * below[:, -1])[:, None]).sum(1)
+            pick = np.count_nonzero(self.below[places] <= rng.random(len(places), np.float32)[:, None], 1)
             words.append(word)
             spots.append(places)
             picks.append(pick)
@@ -150,7 +151,7 @@ def sample_paths(lattice: Lattice, units: np.ndarray, k: int, rng: np.random.Gen
             at = int(places[-1] + picks[-1] + 1) if fixed else int(starts[0])
             done = int(np.count_nonzero(lattice.is_end[places + picks + 1])) if fixed else 0
             at = int(starts[done]) if fixed and lattice.is_end[at] else at
-            chance = lattice.chance[at].copy()
+            chance = lattice.chance[at].astype(np.float64)
             barred = float(chance[list(ruled_out)].sum())
             chance[list(ruled_out)] = 0
             pick = min(int((np.cumsum(chance) <= rng.random() * chance.sum()).sum()), int(np.flatnonzero(chance)[-1]))
@@ -160,13 +161,13 @@ def sample_paths(lattice: Lattice, units: np.ndarray, k: int, rng: np.random.Gen
         else:
             places, picks = lattice.draw(starts, rng)
         chances = lattice.chance[places, picks]
-        logs = np.log(chances)
+        logs = np.log(chances.astype(np.float64))
         before = np.cumsum(logs) - logs
         found.append((places, picks, float(logs.sum())))
-        left = 1 - chances[fixed:]
+        left = 1 - chances[fixed:].astype(np.float64)
         if len(left):
             left[0] -= barred
-        split = np.flatnonzero(left > 1e-12)
+        split = np.flatnonzero(left > 1e-6)
         mass = before[fixed:][split] + np.log(left[split])
         # Gumbel noise of each set's maximum, given that it stays below the maximum of the whole
         noise = mass - np.logaddexp(np.minimum(mass + top, 700), np.log(rng.exponential(size=len(mass)) + 1e-300))
@@ -198,8 +199,10 @@ def sample_segmentations(docs: DataFrame, model_path: str, k: int = 2, doc_id: s
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = Vocabulary(model.value)
         for batch in batches:
-            for start in range(0, len(batch), TEXTS_AT_ONCE):
-                yield _segment(vocabulary, batch.slice(start, TEXTS_AT_ONCE), k)
+            sizes = np.cumsum([len(t or "") for t in batch.column(1).to_pylist()])
+            cuts = np.flatnonzero(np.diff(sizes // BYTES_AT_ONCE, prepend=0)).tolist()
+            for start, stop in zip([0, *cuts], [*cuts, len(batch)]):
+                yield _segment(vocabulary, batch.slice(start, stop - start), k)
 
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"),
                        F.xxhash64(F.col(doc_id)).alias("seed"))
