@@ -145,7 +145,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     In each bucket of a band all nodes are first compared with its smallest node. Only nodes that
     are then still apart from others in their bucket are compared with those, so a large group of
-    near copies costs one comparison each.
+    near copies costs a few comparisons each.
     """
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), *row_keys(doc_id, text), F.col(text).alias("text"))
     signed = saved(rows.mapInArrow(
@@ -167,11 +167,31 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     links = saved(_similar_pairs(stars, texts, threshold), "near-links")
     joined = saved(connected_components(needed.select("node"), links, checkpoint_input=False), "near-components")
 
-    # Buckets whose nodes are not all joined yet: compare across components, if the signatures allow
-    # a similarity at the threshold (five standard deviations of room).
-    placed = members.join(joined, "node")
+    # Where many pairs of a bucket are still apart, compare its nodes with another, random one of them:
+    # each time most of a group of near copies joins.
+    size, turn, last = members.count(), 0, float("inf")
+    while True:
+        placed = members.join(joined, "node")
+        tally = placed.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("bucket").agg(
+            ((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("pairs"))
+        pairs = tally.agg(F.sum("pairs")).first()[0] or 0
+        if pairs <= 2 * size or pairs > last / 2:
+            break
+        turn, last = turn + 1, pairs
+        chosen = placed.groupBy("bucket").agg(
+            F.min(F.struct(F.xxhash64("node", "bucket", F.lit(turn)), "node", "component")).alias("other"))
+        stars = placed.join(chosen, "bucket").filter("component <> other.component").select(
+            F.least("node", "other.node").alias("a"), F.greatest("node", "other.node").alias("b")).distinct()
+        more = saved(_similar_pairs(stars, texts, threshold), "near-round-links")
+        if more.isEmpty():
+            break
+        links = saved(links.unionByName(more), "near-links")
+        joined = saved(connected_components(needed.select("node"), links, checkpoint_input=False), "near-components")
+
+    # What is apart now is compared pair by pair, if the signatures allow a similarity at the
+    # threshold (three standard deviations of room).
     apart = placed.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x < y")
-    room = threshold - 5 * (threshold * (1 - threshold) / ENTRIES) ** 0.5
+    room = threshold - 3 * (threshold * (1 - threshold) / ENTRIES) ** 0.5
     entries = labelled.groupBy("words").agg(F.first("entries").alias("entries")).join(
         nodes.select("node", "words"), "words").select("node", "entries")
     open_ = saved(placed.join(apart.select("bucket"), "bucket").filter("node IS NOT NULL").join(entries, "node").select(
@@ -182,11 +202,20 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     crossing = a.join(b, (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.node") < F.col("b.node"))
                       & (F.col("a.component") != F.col("b.component")) & (F.col("a.node") != F.col("a.pivot"))
                       & (equal >= int(room * ENTRIES)))
-    crossing = crossing.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
-    more = saved(_similar_pairs(crossing, texts, threshold), "near-more-links")
-    if not more.isEmpty():
-        links = links.unionByName(more)
-        joined = connected_components(needed.select("node"), links, checkpoint_input=False)
+    crossing = saved(crossing.select(F.col("a.node").alias("a"), F.col("b.node").alias("b"), equal.alias("equal"))
+                     .distinct(), "near-crossing")
+    # Each node's most promising partner comes first; most pairs then need no comparison any more.
+    both = crossing.select(F.col("a").alias("node"), F.col("b").alias("other"), "equal").unionByName(
+        crossing.select(F.col("b").alias("node"), F.col("a").alias("other"), "equal"))
+    best = both.groupBy("node").agg(F.max(F.struct("equal", "other"))["other"].alias("other"))
+    for left in (best.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct(),
+                 crossing.select("a", "b")):
+        ends = left.join(joined.select(F.col("node").alias("a"), F.col("component").alias("x")), "a").join(
+            joined.select(F.col("node").alias("b"), F.col("component").alias("y")), "b")
+        more = saved(_similar_pairs(ends.filter("x <> y").select("a", "b"), texts, threshold), "near-more-links")
+        if not more.isEmpty():
+            links = saved(links.unionByName(more), "near-links")
+            joined = saved(connected_components(needed.select("node"), links, checkpoint_input=False), "near-components")
 
     classes = saved(nodes.join(joined, "node", "left").select(
         "words", F.coalesce("component", "node").alias("component_id")), "near-classes")
