@@ -87,14 +87,13 @@ def _python_zone(ranges, address):
     return best
 
 
-@pytest.mark.parametrize("limit", [1_000_000, 0])
-def test_range_lookup_matches_python(spark, odd_dir, limit):
+def test_range_lookup_matches_python(spark, odd_dir):
     rng = read_ranges(spark, odd_dir)
     listed = [tuple(r) for r in rng.dropDuplicates().collect()]
     addresses = ["10.20.8.7", "10.20.9.7", "172.18.3.10", "172.18.3.9", "172.18.3.4", "8.8.8.8", "10.20.0.0",
-                 "bad", None, "192.168.77.255", "203.0.113.128", "010.20.8.7"]
+                 "bad", None, "8.8.8.8\n", "192.168.77.255", "203.0.113.128", "010.20.8.7"]
     df = spark.createDataFrame([(a,) for a in addresses], "a string")
-    tagged = ops.RangeLookup(rng, broadcast_limit=limit).tag(df, "a", "x_")
+    tagged = ops.RangeLookup(rng).tag(df, "a", "x_")
     got = {r.a: (r.x_range_id, r.x_zone, r.x_site) for r in tagged.collect()}
     for a in addresses:
         best = _python_zone(listed, a) if a else None

@@ -17,7 +17,7 @@ from topicweave.schemas import INVOICE, LINE_ITEM
 
 _CORRUPT = "_corrupt_record"
 _PARSE_SCHEMA = StructType(list(INVOICE.fields) + [StructField(_CORRUPT, StringType())])
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
+_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false"}
 
 # Top-level fields as raw JSON text: objects and arrays keep their source text.
 _RAW_TOP = StructType([StructField(f.name, StringType()) for f in INVOICE.fields])
@@ -29,6 +29,17 @@ def payload_text(value: Column) -> Column:
     return value.cast("string")
 
 
+def is_one_json_value(text: Column) -> Column:
+    """True when the text holds one JSON value and nothing after it.
+
+    The parsers stop at the end of the first value. So the text is read as the first element of a
+    list: anything that follows it then spoils the list or pushes the last element away.
+    """
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit(',"last element"]')), ArrayType(StringType()),
+                         {"allowSingleQuotes": "false"})
+    return F.coalesce((F.size(listed) == 2) & (F.try_element_at(listed, F.lit(2)) == "last element"), F.lit(False))
+
+
 def _parsed_with_flag(value: Column) -> Column:
     return F.from_json(payload_text(value), _PARSE_SCHEMA, _PARSE_OPTIONS)
 
@@ -42,6 +53,7 @@ def is_json_object(value: Column, parsed_with_flag: Column | None = None) -> Col
     p = parsed_with_flag if parsed_with_flag is not None else _parsed_with_flag(value)
     return (
         F.when(value.isNull() | (F.octet_length(value) == 0) | p.isNull(), F.lit(False))
+        .when(~is_one_json_value(payload_text(value)), F.lit(False))
         .when(p.getField(_CORRUPT).isNull(), F.lit(True))
         .otherwise(F.json_object_keys(payload_text(value)).isNotNull())
     )
@@ -152,7 +164,7 @@ def with_reject_reason(df: DataFrame, value_col: str = "value", reason_col: str
     raw_lines = F.col("_raw").getField("InvoiceLineItems")
     flagged = p.getField(_CORRUPT).isNotNull()
     is_object = p.isNotNull() & (~flagged | F.json_object_keys(text).isNotNull())
-    valid_json = is_object | F.try_parse_json(text).isNotNull()
+    valid_json = is_one_json_value(text) & (is_object | F.try_parse_json(text).isNotNull())
     reason = (
         F.when(value.isNull() | (F.octet_length(value) == 0), F.lit("null_payload"))
         .when(~valid_json, F.lit("malformed"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # One decimal part 0-255 without leading zeros.
 _PART = r"(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
-IPV4_PATTERN = rf"^{_PART}\.{_PART}\.{_PART}\.{_PART}$"
+IPV4_PATTERN = rf"^{_PART}\.{_PART}\.{_PART}\.{_PART}\z"
 
 
 def is_ipv4(text: Column) -> Column:

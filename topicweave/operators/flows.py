@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicweave.functions.avro import avro_decode
-from topicweave.functions.network import block_size, cidr_parts, ipv4_to_long, is_ipv4, prefix_mask
+from topicweave.functions.network import block_size, cidr_parts, ipv4_to_long, is_ipv4
 from topicweave.functions.timeparse import parse_utc_time, seconds_between, truncate_utc
 from topicweave.operators.invoices import rank_top
 from topicweave.schemas import NETFLOW, NETFLOW_FIELDS, POSITION
@@ -100,11 +100,6 @@ def prepared_ranges(ranges: DataFrame) -> DataFrame:
     return r.withColumn("first_int", F.col("net")).withColumn("last_int", F.col("net") + block_size(F.col("len")) - 1)
 
 
-# Largest number of distinct (prefix, network) blocks that is broadcast to every task; a
-# larger range table is matched with a shuffle join on the address instead.
-BROADCAST_RANGE_LIMIT = 1_000_000
-
-
 def range_index(ranges: DataFrame) -> DataFrame:
     """One row per distinct block (prefix length, network): the smallest range_id listing it,
     with its zone and site."""
@@ -123,22 +118,16 @@ class RangeLookup:
     wins, and equal blocks take the smallest range_id. A text that is not IPv4, or that no
     block contains, gets zone ``unknown`` and null range and site.
 
-    The prefix lengths in use (at most 33) and the number of blocks are read once. When the
-    block table is within ``broadcast_limit`` rows, each prefix length is one broadcast
-    hash join on the masked address: rows are matched where they are, with no shuffle and
-    no per-address grouping, and the plan also works on a stream (stream-static joins).
-    Beyond the limit, distinct addresses are matched with shuffle joins and the result is
-    joined back by address.
+    The prefix lengths in use (at most 33) are read once. Each is one left join on the masked
+    address, so the same plan serves tables and streams. Spark picks the join from the size of
+    the block table.
     """
 
-    def __init__(self, ranges: DataFrame, broadcast_limit: int = BROADCAST_RANGE_LIMIT):
+    def __init__(self, ranges: DataFrame):
         self.index = range_index(ranges)
-        counts = {r["len"]: r["count"] for r in self.index.groupBy("len").count().collect()}
-        self.lengths = sorted(counts, reverse=True)
-        self.blocks = sum(counts.values())
-        self.broadcast = self.blocks <= broadcast_limit
+        self.lengths = sorted((r["len"] for r in self.index.select("len").distinct().collect()), reverse=True)
         # one packed key per block, (length << 32) | network, so every per-length join reads
-        # the same broadcast table and Spark builds it once
+        # the same table
         self.keyed = self.index.select(
             (F.col("len").cast("bigint") * F.lit(1 << 32) + F.col("net")).alias("block_key"),
             F.struct("range_id", "zone", "site").alias("block"),
@@ -146,15 +135,13 @@ class RangeLookup:
 
     def tag(self, df: DataFrame, address_col: str, prefix: str) -> DataFrame:
         """Add ``{prefix}range_id``, ``{prefix}zone`` and ``{prefix}site`` for one address column."""
-        if not self.broadcast:
-            return self._tag_by_shuffle(df, address_col, prefix)
         ip = F.col(f"_{prefix}ip")
         out = df.withColumn(f"_{prefix}ip", ipv4_to_long(F.col(address_col)))
         matches = []
         for n in self.lengths:
             alias = f"_{prefix}r{n}"
             probe = F.lit(n * (1 << 32)) + ip.bitwiseAND(F.lit(_mask(n)))
-            side = F.broadcast(self.keyed.alias(alias))
+            side = self.keyed.alias(alias)
             out = out.join(side, probe == F.col(f"{alias}.block_key"), "left")
             matches.append(F.col(f"{alias}.block"))
         best = F.coalesce(*matches) if matches else F.lit(None).cast("struct<range_id:int,zone:string,site:string>")
@@ -165,29 +152,6 @@ class RangeLookup:
             best.getField("site").alias(f"{prefix}site"),
         )
 
-    def _tag_by_shuffle(self, df: DataFrame, address_col: str, prefix: str) -> DataFrame:
-        addrs = df.select(F.col(address_col).alias("address")).distinct()
-        cands = (
-            addrs.withColumn("ip", ipv4_to_long(F.col("address")))
-            .filter(F.col("ip").isNotNull())
-            .select("address", "ip", F.explode(F.array(*[F.lit(n) for n in self.lengths])).alias("len"))
-            .withColumn("net", F.col("ip").bitwiseAND(prefix_mask(F.col("len"))))
-        )
-        best = (
-            cands.join(self.index, ["len", "net"])
-            .groupBy("address")
-            .agg(F.max_by(F.struct("range_id", "zone", "site"), F.col("len")).alias("m"))
-            .select(
-                F.col("address").alias(address_col),
-                F.col("m.range_id").alias(f"{prefix}range_id"),
-                F.col("m.zone").alias(f"{prefix}zone"),
-                F.col("m.site").alias(f"{prefix}site"),
-            )
-        )
-        return df.join(best, address_col, "left").withColumn(
-            f"{prefix}zone", F.coalesce(F.col(f"{prefix}zone"), F.lit("unknown"))
-        ).select(*df.columns, f"{prefix}range_id", f"{prefix}zone", f"{prefix}site")
-
 
 def _mask(n: int) -> int:
     return (0xFFFFFFFF << (32 - n)) & 0xFFFFFFFF

@@ -50,8 +50,7 @@ def _converged(edges: DataFrame) -> bool:
     return bad.limit(1).count() == 0
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100,
-                         checkpoint_input: bool = True) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, checkpoint_input: bool = True) -> DataFrame:
     """``node, component`` where component is the smallest node of its component.
 
     ``nodes`` has one column ``node``; ``edges`` has columns ``a`` and ``b`` (undirected).
@@ -64,12 +63,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     e = e.distinct()
     if checkpoint_input:
         e = e.checkpoint()
-    for _ in range(max_rounds):
+    while True:
         e = _small_star(_large_star(e)).checkpoint()
         if _converged(e):
             break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     # converged: every edge links a leaf (a) to the minimum of its component (b)
     labelled = e.select(F.col("a").alias("node"), F.col("b").alias("component"))
     return nodes.select("node").distinct().join(labelled, "node", "left").select(

@@ -227,7 +227,10 @@ def resend_report(messages: DataFrame) -> DataFrame:
 def late_invoices(parsed: DataFrame, threshold_seconds: float = 3600) -> DataFrame:
     """Messages whose timestamp is more than the threshold after ``CreatedTime`` (epoch ms)."""
     created = _inv("CreatedTime")
-    delay_ms = F.unix_millis(F.col("timestamp")) - created
+    # a creation time so far back that the difference overflows is late by the largest delay
+    delay_ms = F.when(created.isNotNull(), F.coalesce(
+        F.try_subtract(F.unix_millis(F.col("timestamp")), created),
+        F.when(created < 0, F.lit((1 << 63) - 1)).otherwise(F.lit(-(1 << 62)))))
     return (
         parsed.filter(created.isNotNull() & (delay_ms > F.lit(threshold_seconds * 1000.0)))
         .select(*POSITION, _inv("InvoiceNumber").alias("InvoiceNumber"), created.alias("CreatedTime"),
@@ -385,15 +388,17 @@ def store_revenue_partials(parsed: DataFrame) -> DataFrame:
     """Per message with line rows: StoreID, 15-minute window of ``CreatedTime`` and line revenue.
 
     A message's rows share its store and creation time, so counting messages per window
-    needs no distinct count: each message contributes one partial row.
+    needs no distinct count: each message contributes one partial row. Creation times beyond
+    what a timestamp can hold have no window.
     """
     created = _inv("CreatedTime")
     window_ms = 15 * 60 * 1000
     start_ms = F.floor(created / F.lit(window_ms)).cast("bigint") * F.lit(window_ms)
     has_rows = F.coalesce(F.size(_lines()), F.lit(0)) > 0
-    return parsed.filter(_inv("StoreID").isNotNull() & created.isNotNull() & has_rows).select(
+    in_range = created.between(-9 * 10**15, 9 * 10**15)
+    return parsed.filter(_inv("StoreID").isNotNull() & in_range & has_rows).select(
         _inv("StoreID").alias("StoreID"),
-        F.timestamp_millis(start_ms).alias("window_start"),
+        F.timestamp_millis(F.when(in_range, start_ms)).alias("window_start"),
         F.lit(1).cast("bigint").alias("messages"),
         _line_sum("TotalValue", False).alias("revenue"),
     )

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicweave.schemas import ENVELOPE
+from topicweave.session import path_exists
 
 
 def console_options(num_rows: int = 20, truncate: bool = True) -> dict[str, str]:
@@ -84,5 +85,13 @@ def as_topic_rows(df: DataFrame, topic: str, partitions: int = 4, base_offset: i
 
 
 def write_topic_table(df: DataFrame, path: str, topic: str, partitions: int = 4, mode: str = "append") -> None:
-    """Publish to a topic table (Parquet with the envelope columns), partitioned by topic."""
-    as_topic_rows(df, topic, partitions).write.mode(mode).partitionBy("topic").parquet(path)
+    """Publish to a topic table (Parquet with the envelope columns), partitioned by topic.
+
+    New offsets continue after the largest one in the table, so a position always names one message.
+    One job publishes to a table at a time.
+    """
+    spark, after = df.sparkSession, 0
+    if mode == "append" and path_exists(spark, path):
+        largest = spark.read.schema(ENVELOPE).parquet(path).agg(F.max("offset")).first()[0]
+        after = 0 if largest is None else largest + 1
+    as_topic_rows(df, topic, partitions, after).write.mode(mode).partitionBy("topic").parquet(path)
