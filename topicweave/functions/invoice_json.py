@@ -32,12 +32,12 @@ def payload_text(value: Column) -> Column:
 def is_one_json_value(text: Column) -> Column:
     """True when the text holds one JSON value and nothing after it.
 
-    The parsers stop at the end of the first value. So the text is read as the first element of a
-    list: anything that follows it then spoils the list or pushes the last element away.
+    The parsers stop at the end of the first value. So the text is counted as an element of a list,
+    once before and once behind another: whatever follows the value spoils one of the two counts.
     """
-    listed = F.from_json(F.concat(F.lit("["), text, F.lit(',"last element"]')), ArrayType(StringType()),
-                         {"allowSingleQuotes": "false"})
-    return F.coalesce((F.size(listed) == 2) & (F.try_element_at(listed, F.lit(2)) == "last element"), F.lit(False))
+    first = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]")))
+    last = F.json_array_length(F.concat(F.lit("[0,"), text, F.lit("]")))
+    return F.coalesce((first == 2) & (last == 2), F.lit(False))
 
 
 def _parsed_with_flag(value: Column) -> Column:
@@ -55,7 +55,7 @@ def is_json_object(value: Column, parsed_with_flag: Column | None = None) -> Col
         F.when(value.isNull() | (F.octet_length(value) == 0) | p.isNull(), F.lit(False))
         .when(~is_one_json_value(payload_text(value)), F.lit(False))
         .when(p.getField(_CORRUPT).isNull(), F.lit(True))
-        .otherwise(F.json_object_keys(payload_text(value)).isNotNull())
+        .otherwise(F.json_object_keys(payload_text(value)).isNotNull() & F.try_parse_json(payload_text(value)).isNotNull())
     )
 
 
@@ -163,8 +163,9 @@ def with_reject_reason(df: DataFrame, value_col: str = "value", reason_col: str
     lines = invoice.getField("InvoiceLineItems")
     raw_lines = F.col("_raw").getField("InvoiceLineItems")
     flagged = p.getField(_CORRUPT).isNotNull()
-    is_object = p.isNotNull() & (~flagged | F.json_object_keys(text).isNotNull())
-    valid_json = is_one_json_value(text) & (is_object | F.try_parse_json(text).isNotNull())
+    strict = F.try_parse_json(text).isNotNull()
+    is_object = p.isNotNull() & (~flagged | (F.json_object_keys(text).isNotNull() & strict))
+    valid_json = is_one_json_value(text) & (is_object | strict)
     reason = (
         F.when(value.isNull() | (F.octet_length(value) == 0), F.lit("null_payload"))
         .when(~valid_json, F.lit("malformed"))
