@@ -132,10 +132,11 @@ def fit_suffix_tree(texts: DataFrame, text: str = "text", min_share: float = 1e-
                    "suffix-levels")
     least = (counted.agg(F.sum("n")).first()[0] or 0) * min_share
     frequent = levels.groupBy("depth", "context").agg(F.sum("n").alias("all")).filter(F.col("all") >= least)
-    rows = levels.join(frequent, ["depth", "context"]).select("depth", "key", "n").toPandas()
+    chosen = saved(levels.join(frequent, ["depth", "context"]).select("depth", "key", "n"), "suffix-frequent")
     tree = SuffixTree()
-    for level, part in ((d, rows[rows["depth"] == d]) for d in range(DEPTH + 1)):
-        key = part["key"].to_numpy(np.int64)
+    for level in range(DEPTH + 1):  # one at a time, as Arrow columns: a few MB each on the driver
+        part = chosen.filter(F.col("depth") == level).select("key", "n").toArrow()
+        key = part["key"].to_numpy()
         tree.grow(key >> 8, key & 255, part["n"].to_numpy(), evidence)
     return tree
 
