@@ -87,3 +87,17 @@ def test_empty_tables(spark, docs):
     assert repeated_passages.remove_repeated_passages(none).count() == 0
     assert source_mixing.mix_sources(none).count() == 0
     assert suffix_tree_model.score_texts(none, F.lit(False)).count() == 0
+
+
+def test_grades_count_repeated_ratings_once(spark):
+    """Made-up texts: good ones say "fine", poor ones "bad"; one good text and its rating repeat often."""
+    texts = [(i, f"{'fine' if i % 2 else 'bad'} text {i}") for i in range(60)]
+    marks = [(i, i % 2, 0) for i in range(60)]
+    docs = spark.createDataFrame(texts + [texts[1]] * 50 + [(None, None)], "doc_id long, text string")
+    once = spark.createDataFrame(marks, "doc_id long, quality int, toxic int")
+    often = spark.createDataFrame(marks + [marks[1]] * 50 + [(None, 1, 0), (3, None, None)], once.schema)
+    model = quality_classifier.fit_on_labels(docs, often)
+    plain = quality_classifier.fit_on_labels(docs.distinct(), once)
+    assert model.weights == pytest.approx(plain.weights)
+    graded = quality_classifier.grade_texts(docs, model).filter("doc_id IS NOT NULL").collect()
+    assert all((r.p_top >= 0.5) == (r.doc_id % 2 == 1) for r in graded)

@@ -112,10 +112,12 @@ def fit_ordinal(features: list[np.ndarray], grades: np.ndarray, n_grades: int, s
     return OrdinalModel(weights, thresholds())
 
 
-def fit_grades(rated: DataFrame, n_grades: int, max_rows: int = 20_000) -> OrdinalModel:
-    """Fit on at most ``max_rows`` rows of ``doc_id, text, grade``, those whose id hashes lowest.
+def fit_grades(docs: DataFrame, ratings: DataFrame, n_grades: int, max_rows: int = 20_000) -> OrdinalModel:
+    """Fit on at most ``max_rows`` rated texts, those whose id hashes lowest.
 
-    Rows with a null grade are left out. Without rated rows every weight is 0.
+    ``docs`` has ``doc_id, text`` and ``ratings`` has ``doc_id, grade``. Null grades are left out and
+    equal rows count once. Without rated texts every weight is 0. Only ids and hashes are shuffled to
+    choose the texts; the texts themselves are then picked by the short list of those chosen.
     """
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,13 +127,13 @@ def fit_grades(rated: DataFrame, n_grades: int, max_rows: int = 20_000) -> Ordin
             yield pa.RecordBatch.from_arrays(
                 [pa.array([f.tobytes() for f in found], pa.binary()), batch.column(1)], ["buckets", "grade"])
 
-    order = [F.xxhash64("doc_id"), F.col("doc_id"), F.xxhash64("text")]
-    chosen = rated.filter("grade IS NOT NULL").select(F.struct(*order, F.col("grade")).alias("pick"))
-    bound = chosen.orderBy("pick").limit(max_rows).agg(F.max("pick").alias("last"))
+    keyed = docs.select("doc_id", F.xxhash64("text").alias("k_text"), "text")
+    rated = ratings.filter("grade IS NOT NULL").select("doc_id", F.col("grade").cast("int").alias("grade"))
+    chosen = keyed.select("doc_id", "k_text").distinct().join(rated.distinct(), "doc_id").orderBy(
+        F.xxhash64("doc_id"), "doc_id", "k_text", "grade").limit(max_rows)
     rows = (
-        rated.filter("grade IS NOT NULL").crossJoin(F.broadcast(bound))
-        .filter(F.struct(*order, F.col("grade")) <= F.col("last"))
-        .select("text", F.col("grade").cast("int").alias("grade"))
+        keyed.join(F.broadcast(chosen), ["doc_id", "k_text"]).groupBy("doc_id", "k_text", "grade")
+        .agg(F.first("text").alias("text")).orderBy("doc_id", "k_text", "grade").select("text", "grade")
         .mapInArrow(hashed, "buckets binary, grade int").toPandas()
     )
     return fit_ordinal([np.frombuffer(b, np.int32) for b in rows["buckets"]],
@@ -170,7 +172,7 @@ def grade_texts(docs: DataFrame, model: OrdinalModel, text: str = "text") -> Dat
 
 def fit_on_labels(docs: DataFrame, labels: DataFrame) -> OrdinalModel:
     """The model for toxic, poor and good documents, from ``documents`` and ``labels`` tables."""
-    return fit_grades(docs.select("doc_id", "text").join(grade_of(labels), "doc_id"), 3)
+    return fit_grades(docs, grade_of(labels), 3)
 
 
 def document_grades(spark: SparkSession, data_dir: str) -> DataFrame:
