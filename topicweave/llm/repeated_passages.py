@@ -254,7 +254,9 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     anchors = saved(docs.mapInArrow(
         _anchor_batches, "k_id long, k_text long, place long, gram long, around long, a long, b long"),
         "passage-anchors")
-    twice = anchors.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("gram")
+    # Written first, so that the join shuffles both sides and Spark can split a very frequent anchor.
+    twice = saved(anchors.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("gram"),
+                  "passage-repeated-anchors")
     shared = saved(anchors.join(twice, "gram"), "passage-shared-anchors")
     kinds = saved(shared.groupBy("gram", "around").agg(
         F.count(F.lit(1)).alias("n"), F.min(F.struct("k_id", "k_text", "place", "a", "b")).alias("first")),
