@@ -4,6 +4,7 @@ import datetime as dt
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from topicweave.operators import invoices as inv_ops
@@ -250,3 +251,19 @@ def test_bounded_position_dedupe_drops_close_copies(spark, scratch):
     stream = dedupe_positions(read_topic_table(spark, src, stream=True), within="1 hour")
     run_until_done(jobs.copy_stream(stream, out, ck, trigger=AVAILABLE_NOW))
     assert sorted(r.offset for r in spark.read.parquet(out).collect()) == [0, 1]
+
+
+def test_merge_table_refuses_another_checkpoint(spark, scratch):
+    src = os.path.join(scratch, "topic")
+    os.makedirs(src)
+    write_part(envelope_rows(spark, [enc(invoice("1"))], start_offset=0), src, "a")
+    table = os.path.join(scratch, "latest")
+
+    def run(checkpoint):
+        run_until_done(jobs.invoice_latest_stream(read_topic_table(spark, src, stream=True), table,
+                                                  os.path.join(scratch, checkpoint), trigger=AVAILABLE_NOW))
+
+    run("first")
+    run("first")
+    with pytest.raises(Exception, match="another checkpoint"):
+        run("second")

@@ -3,6 +3,8 @@
 Each committed version is a complete Parquet snapshot under ``{path}/v={version}``; the
 version number is the micro-batch id. A batch that is replayed after a failure finds its
 version already committed and is skipped, so re-running the same input changes nothing.
+Batch ids count from 0 for every checkpoint, so a table belongs to the stream that first wrote
+it; a stream with another checkpoint fails instead of having its batches taken for replays.
 Readers take the highest committed version. The table is small by construction (one row
 per key of an aggregate), so rewriting it per batch is cheap next to the stream itself.
 """
@@ -50,10 +52,22 @@ class MergeTable:
         write_marker(self.spark, f"{target}/{_COMMITTED}")
         return True
 
+    def _claim(self) -> None:
+        """Tie the table to the running stream, or fail if it belongs to another one."""
+        query = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        if query is None:  # called outside a stream
+            return
+        owners = [n for n in list_children(self.spark, self.path) if n.startswith("_stream-")]
+        if not owners:
+            write_marker(self.spark, f"{self.path}/_stream-{query}")
+        elif owners != [f"_stream-{query}"]:
+            raise RuntimeError(f"{self.path} was written with another checkpoint; use that one or a new table")
+
     def merger(self, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
         """A ``foreachBatch`` function: new snapshot = merge(current snapshot, batch)."""
 
         def apply(batch: DataFrame, batch_id: int) -> None:
+            self._claim()
             if path_exists(self.spark, f"{self._version_path(batch_id)}/{_COMMITTED}"):
                 return
             self.commit(merge(self.current(), batch), batch_id)
@@ -64,6 +78,7 @@ class MergeTable:
         """A ``foreachBatch`` function for complete-mode output: each batch is the whole table."""
 
         def apply(batch: DataFrame, batch_id: int) -> None:
+            self._claim()
             self.commit(batch, batch_id)
 
         return apply
