@@ -33,9 +33,9 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut passages found in several places; a document of which nothing is left goes."""
-    text = F.translate(F.make_valid_utf8(F.col("kept_bytes").cast("string")), "\ufffd", "")  # halves of characters
-    cut = remove_repeated_passages(docs).filter("n_removed > 0").select("doc_id", text.alias("rest"))
+    """Cut passages of over 50 words found in several places; a document of which nothing is left goes."""
+    cut = remove_repeated_passages(docs, length=51, in_words=True).filter("n_removed > 0").select(
+        "doc_id", F.col("kept_bytes").cast("string").alias("rest"))
     left = docs.join(cut.dropDuplicates(["doc_id"]), "doc_id", "left").filter("rest IS NULL OR trim(rest) <> ''")
     return left.withColumn("n_chars", F.when(F.col("rest").isNull(), F.col("n_chars")).otherwise(F.length("rest"))).withColumn(
         "text", F.coalesce("rest", "text")).select(docs.columns)

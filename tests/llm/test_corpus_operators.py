@@ -1,11 +1,13 @@
 """The corpus operators on small tables with nulls, empty and repeated rows, and foreign columns."""
 
 import hashlib
+import random
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from topicweave.llm import (
     near_duplicates, quality_classifier, quality_rules, repeated_passages, similar_vectors, source_mixing,
     suffix_tree_model, web_archive,
@@ -39,6 +41,33 @@ def test_repeated_passages_match_all_windows(docs):
         assert (row.n_bytes, row.n_removed) == (len(raw), len(gone))
 
 
+def test_repeated_passages_by_words(spark):
+    """Runs of 51 short words are far below 400 bytes; each is cut wherever it stands, runs of 50 stay."""
+    rng = random.Random(3)
+    run, short = ([rng.choice("abcdefgü") * rng.randrange(1, 4) for _ in range(n)] for n in (51, 50))
+    texts = [[f"{k}-{i}" for i in range(60)] for k in range(8)]
+    for k in range(4):
+        texts[k][10 * k:10 * k] = run[k % 2:] + ["x"] * 3 if k == 3 else run
+        texts[k + 4][10 * k:10 * k] = short
+    rows = [(k, ("\n" if k % 2 else " ").join(words)) for k, words in enumerate(texts)] + [(8, ""), (9, None)]
+    seen = Counter(tuple(w[i:i + 51]) for w in texts for i in range(len(w) - 50))
+    got = repeated_passages.remove_repeated_passages(
+        spark.createDataFrame(rows, "doc_id long, text string"), length=51, in_words=True).collect()
+    assert len(got) == 10 and {r.doc_id for r in got if r.n_removed} == {0, 1, 2}
+    for row in got:
+        words = texts[row.doc_id] if row.doc_id < 8 else []
+        gone = {i + k for i in range(len(words) - 50) if seen[tuple(words[i:i + 51])] > 1 for k in range(51)}
+        assert bytes(row.kept_bytes).decode().split() == [w for i, w in enumerate(words) if i not in gone]
+
+
+def test_pipeline_cuts_passages_below_400_bytes(spark):
+    run = " ".join("abcdefghij"[i % 10] + str(i) for i in range(51))
+    docs = spark.createDataFrame([(1, f"one {run} two", 0), (2, f"three {run} four", 0), (3, run[:-1], 0)],
+                                 "doc_id long, text string, n_chars int")
+    got = {r.doc_id: r.text for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()}
+    assert got == {1: "one two", 2: "three four", 3: run[:-1]}
+
+
 def test_mix_meets_targets(docs):
     rows = source_mixing.mix_sources(docs).collect()
     assert len(rows) == docs.count()

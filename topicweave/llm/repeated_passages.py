@@ -1,10 +1,11 @@
 """Remove passages that occur more than once in a corpus, found with suffix arrays.
 
-Every 400-byte string has one *anchor*: the 200-byte string in it with the smallest hash, the last
-one if several tie. Equal strings have equal anchors at equal places. So only strings around anchors
-that occur twice have to be compared, and each anchor stands for the strings that chose it. Equal
-surroundings are repeated as a whole; where they differ, a suffix array of the group's surroundings
-tells which of its 400-byte strings occur twice.
+A passage is a string of fixed length, counted in bytes or in words; a word is then one letter, its
+64-bit code. Every such string has one *anchor*: the string of half its length in it with the
+smallest hash, the last one if several tie. Equal strings have equal anchors at equal places. So only
+strings around anchors that occur twice have to be compared, and each anchor stands for the strings
+that chose it. Equal surroundings are repeated as a whole; where they differ, a suffix array of the
+group's surroundings tells which of its strings occur twice.
 """
 
 from __future__ import annotations
@@ -12,22 +13,36 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicweave.llm.tables import read_table, row_keys, saved
 
 PASSAGE = 400
-ANCHOR = 200
-SIDE = PASSAGE - ANCHOR
 LARGEST_GROUP = 1000
-MARK, GAP = b"\xfe", b"\xff"  # stand for the anchor and for the end of a text; not found in UTF-8
+MARK, GAP = b"\xfe", b"\xff"  # stand for the anchor and for the end of a text; not found in UTF-8 or word codes
 
 
-def suffix_array(text: bytes) -> list[int]:
+class Measure(NamedTuple):
+    """How long a passage is, in letters of ``width`` bytes: 1 for bytes, 8 for the codes of words."""
+
+    passage: int = PASSAGE
+    width: int = 1
+
+    @property
+    def anchor(self) -> int:
+        return self.passage // 2
+
+    @property
+    def side(self) -> int:
+        return self.passage - self.anchor
+
+
+def suffix_array(text: bytes | memoryview) -> list[int]:
     """Start positions of all suffixes of ``text`` in ascending order, by linear grouping.
 
     First, suffixes are grouped by their longest Lyndon prefix. Groups are visited from the largest
@@ -35,8 +50,8 @@ def suffix_array(text: bytes) -> list[int]:
     that suffix moves up behind its own group, the further the more members point to it. Then the
     final order is read off from the smallest suffix on, following the same pointers.
     """
-    n = len(text) + 1  # with an end mark, smaller than all bytes, at position n - 1
-    order = [n - 1, *np.argsort(np.frombuffer(text, np.uint8), kind="stable").tolist()]
+    n = len(text) + 1  # with an end mark, smaller than all letters, at position n - 1
+    order = [n - 1, *np.argsort(np.asarray(memoryview(text)), kind="stable").tolist()]
     place = [0] * n
     group = [0] * n  # where the suffix's group begins in order
     size = [0] * (n + 1)  # of the group that begins here
@@ -104,32 +119,40 @@ def _shared_lengths(texts: list[bytes]) -> list[int]:
     return out
 
 
-def repeated_strings(sides: list[tuple[bytes, bytes]]) -> list[list[int]]:
-    """Which 400-byte strings around one anchor are found around it at least twice.
+def repeated_strings(sides: list[tuple[bytes, bytes]], measure: Measure) -> list[list[int]]:
+    """Which passages around one anchor are found around it at least twice.
 
     ``sides`` are the texts before and after each occurrence of the anchor. The result gives, for each
-    occurrence, how many bytes before the anchor its repeated strings begin. What no other
+    occurrence, how many letters before the anchor its repeated passages begin. What no other
     occurrence shares is cut off first, and the anchor itself, equal in all, becomes one letter.
     """
-    before = _shared_lengths([left[::-1] for left, _ in sides])
-    after = _shared_lengths([right for _, right in sides])
+    width, side = measure.width, measure.side
+    before = [n // width for n in _shared_lengths([left[::-1] for left, _ in sides])]
+    after = [n // width for n in _shared_lengths([right for _, right in sides])]
     found: list[list[int]] = [[] for _ in sides]
     alike: dict[tuple[bytes, bytes], list[int]] = {}
     for i, (left, right) in enumerate(sides):
-        if before[i] + after[i] >= SIDE:
-            alike.setdefault((left[len(left) - before[i]:], right[:after[i]]), []).append(i)
-    texts = [left + MARK + right for left, right in alike]
-    joined = GAP.join(texts)
-    owner = [k for k, text in enumerate(texts) for _ in range(len(text) + 1)]
+        if before[i] + after[i] >= side:
+            alike.setdefault((left[len(left) - width * before[i]:], right[:width * after[i]]), []).append(i)
+    texts = [left + MARK * width + right for left, right in alike]
+    joined = (GAP * width).join(texts)
+    size = len(joined) // width
+    owner = [k for k, text in enumerate(texts) for _ in range(len(text) // width + 1)]
     begins = [0]
     for text in texts:
-        begins.append(begins[-1] + len(text) + 1)
-    groups, lefts = list(alike.values()), [len(left) for left, _ in alike]
+        begins.append(begins[-1] + len(text) // width + 1)
+    groups, lefts = list(alike.values()), [len(left) // width for left, _ in alike]
+    several = len(texts) > 1
+    order = suffix_array(memoryview(joined).cast("Q" if width == 8 else "B")) if several else range(size)
+
+    def string(at: int) -> bytes:
+        return joined[width * at:width * (at + side + 1)]
+
     run: list[int] = []
-    for at in [*(suffix_array(joined) if len(texts) > 1 else range(len(joined))), len(joined)]:
-        if at < len(joined) and at + SIDE + 1 >= begins[owner[at] + 1]:
+    for at in [*order, size]:
+        if at < size and at + side + 1 >= begins[owner[at] + 1]:
             continue  # less than a whole string is left of this text
-        if run and (at == len(joined) or joined[at:at + SIDE + 1] != joined[run[0]:run[0] + SIDE + 1]):
+        if run and (at == size or string(at) != string(run[0])):
             if sum(len(groups[owner[k]]) for k in run) > 1:
                 for k in run:
                     for i in groups[owner[k]]:
@@ -139,14 +162,14 @@ def repeated_strings(sides: list[tuple[bytes, bytes]]) -> list[list[int]]:
     return found
 
 
-def spans_of(starts: list[int]) -> list[tuple[int, int]]:
-    """The union of the 400-byte strings at ``starts``, as (begin, end) pairs."""
+def spans_of(starts: list[int], passage: int) -> list[tuple[int, int]]:
+    """The union of the passages at ``starts``, as (begin, end) pairs."""
     spans: list[tuple[int, int]] = []
     for start in sorted(starts):
         if spans and start <= spans[-1][1]:
-            spans[-1] = spans[-1][0], start + PASSAGE
+            spans[-1] = spans[-1][0], start + passage
         else:
-            spans.append((start, start + PASSAGE))
+            spans.append((start, start + passage))
     return spans
 
 
@@ -160,48 +183,80 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(out[:len(out) - rest], out[rest:]) if rest else out
 
 
-class AnchorFinder:
-    """Finds the anchors of texts with a rolling hash; its tables grow with the longest text."""
+class RollingHash:
+    """Hashes of the parts of a sequence; its tables grow with the longest sequence."""
 
     BASE = 0x9E3779B97F4A7C15
 
     def __init__(self) -> None:
         self.powers = self.inverse = np.ones(1, np.uint64)
 
+    def of(self, letters: np.ndarray, begins: slice | np.ndarray, ends: slice | np.ndarray) -> np.ndarray:
+        """Hashes of ``letters[begin:end]`` for every begin and end."""
+        if len(self.powers) <= len(letters):
+            self.powers = np.cumprod(np.full(2 * len(letters), self.BASE, np.uint64))
+            self.inverse = np.cumprod(np.full(2 * len(letters), pow(self.BASE, -1, 1 << 64), np.uint64))
+        sums = np.zeros(len(letters) + 1, np.uint64)
+        np.cumsum((letters.astype(np.uint64) + np.uint64(1)) * self.powers[:len(letters)], out=sums[1:])
+        hashes = (sums[ends] - sums[begins]) * self.inverse[begins]
+        hashes = (hashes ^ (hashes >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+        return hashes ^ hashes >> np.uint64(32)
+
+
+def word_places(raw: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of ``raw`` begin and end."""
+    letters = np.frombuffer(raw, np.uint8)
+    inside = np.zeros(len(raw) + 2, np.int8)
+    inside[1:-1] = (letters != 32) & ((letters < 9) | (letters > 13))
+    change = np.diff(inside)
+    return np.flatnonzero(change == 1), np.flatnonzero(change == -1)
+
+
+def _word_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each text by the codes of its words, below 2**63 so that no code looks like a mark."""
+    hashing = RollingHash()
+    for batch in batches:
+        codes = [(hashing.of(np.frombuffer(raw, np.uint8), *word_places(raw)) >> np.uint64(1)).tobytes() if raw else b""
+                 for raw in batch.column("raw").to_pylist()]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("k_id"), batch.column("k_text"), pa.array(codes, pa.binary())], ["k_id", "k_text", "raw"])
+
+
+class AnchorFinder:
+    """Finds the anchors of texts with a rolling hash."""
+
+    def __init__(self, measure: Measure) -> None:
+        self.measure = measure
+        self.hashing = RollingHash()
+
     def find(self, raw: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Places and hashes of the anchors, and the first and last 400-byte string of each."""
-        if len(raw) < PASSAGE:
+        """Places and hashes of the anchors, and the first and last passage of each."""
+        letters = np.frombuffer(raw, np.uint64 if self.measure.width == 8 else np.uint8)
+        if len(letters) < self.measure.passage:
             none = np.empty(0, np.int64)
             return none, none.astype(np.uint64), none, none
-        if len(self.powers) <= len(raw):
-            self.powers = np.cumprod(np.full(2 * len(raw), self.BASE, np.uint64))
-            self.inverse = np.cumprod(np.full(2 * len(raw), pow(self.BASE, -1, 1 << 64), np.uint64))
-        sums = np.zeros(len(raw) + 1, np.uint64)
-        values = np.frombuffer(raw, np.uint8).astype(np.uint64) + np.uint64(1)
-        np.cumsum(values * self.powers[:len(raw)], out=sums[1:])
-        hashes = (sums[ANCHOR:] - sums[:-ANCHOR]) * self.inverse[:len(raw) - ANCHOR + 1]
-        hashes = (hashes ^ (hashes >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-        hashes ^= hashes >> np.uint64(32)
+        places = len(letters) - self.measure.anchor + 1
+        hashes = self.hashing.of(letters, slice(0, places), slice(self.measure.anchor, None))
         # The low 32 bits count down, so that the last of equal (upper halves of) hashes wins.
         last = (1 << 32) - 1
         ranked = hashes >> np.uint64(32) << np.uint64(32) | np.arange(last, last - len(hashes), -1, dtype=np.uint64)
-        chosen = last - (_sliding_minimum(ranked, SIDE + 1) & np.uint64(last)).astype(np.int64)
+        chosen = last - (_sliding_minimum(ranked, self.measure.side + 1) & np.uint64(last)).astype(np.int64)
         first = np.flatnonzero(np.diff(chosen, prepend=-1))
         at = chosen[first]
         return at, hashes[at], first, np.append(first[1:], len(chosen)) - 1
 
 
-def _anchor_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    finder = AnchorFinder()
+def _anchor_batches(batches: Iterator[pa.RecordBatch], measure: Measure) -> Iterator[pa.RecordBatch]:
+    finder, width = AnchorFinder(measure), measure.width
     for batch in batches:
         for start in range(0, len(batch), 500):
             part = batch.slice(start, 500)
             found, around = [], []
             for raw in part.column(2).to_pylist():
                 at, grams, first, last = finder.find(raw)
-                found.append((at, grams.view(np.int64), first, last + PASSAGE))
-                around += [hashlib.blake2b(raw[a:b], digest_size=8, salt=b"%d" % (p - a)).digest()
-                           for p, a, b in zip(at.tolist(), first.tolist(), (last + PASSAGE).tolist())]
+                found.append((at, grams.view(np.int64), first, last + measure.passage))
+                around += [hashlib.blake2b(raw[width * a:width * b], digest_size=8, salt=b"%d" % (p - a)).digest()
+                           for p, a, b in zip(at.tolist(), first.tolist(), (last + measure.passage).tolist())]
             row = np.repeat(np.arange(len(part)), [len(f[0]) for f in found])
             place, gram, a, b = (np.concatenate(x) for x in zip(*found))
             yield pa.RecordBatch.from_arrays([
@@ -215,44 +270,46 @@ def _span_batch(spans: list[tuple[int, int, int, int]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["k_id", "k_text", "a", "b"])
 
 
-def _grouped_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _grouped_spans(batches: Iterator[pa.RecordBatch], measure: Measure) -> Iterator[pa.RecordBatch]:
     """Compare the surroundings of each anchor; rows come sorted by anchor."""
     names = ["gram", "k_id", "k_text", "place", "before", "after"]
     rows = (r for b in batches for r in zip(*[b.column(n).to_pylist() for n in names]))
     out = []
     for _, members in groupby(rows, lambda r: r[0]):
         group = list(members)
-        for r, begins in zip(group, repeated_strings([r[4:] for r in group])):
-            out += [(r[1], r[2], a, b) for a, b in spans_of([r[3] - n for n in begins])]
+        for r, begins in zip(group, repeated_strings([r[4:] for r in group], measure)):
+            out += [(r[1], r[2], a, b) for a, b in spans_of([r[3] - n for n in begins], measure.passage)]
         if len(out) > 10_000:
             yield _span_batch(out)
             out = []
     yield _span_batch(out)
 
 
-def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every 400-byte string around the anchors, as a hash with its place."""
+def _strings(batches: Iterator[pa.RecordBatch], measure: Measure) -> Iterator[pa.RecordBatch]:
+    """Every passage around the anchors, as a hash with its place."""
+    width, size = measure.width, measure.width * (measure.side + 1)
     for batch in batches:
         for gram, k_id, k_text, place, before, after in zip(*[
                 batch.column(n).to_pylist() for n in ("gram", "k_id", "k_text", "place", "before", "after")]):
-            text, salt = before + MARK + after, gram.to_bytes(8, "little", signed=True)
-            n = len(text) - SIDE
+            text, salt = before + MARK * width + after, gram.to_bytes(8, "little", signed=True)
+            n = len(text) // width - measure.side
             yield pa.RecordBatch.from_arrays([
                 pa.array(np.full(n, k_id, np.int64)), pa.array(np.full(n, k_text, np.int64)),
-                pa.array(np.arange(n) + place - len(before)),
-                pa.array([hashlib.blake2b(text[i:i + SIDE + 1], digest_size=16, salt=salt).digest() for i in range(n)]),
+                pa.array(np.arange(n) + place - len(before) // width),
+                pa.array([hashlib.blake2b(text[i:i + size], digest_size=16, salt=salt).digest() for i in range(0, width * n, width)]),
             ], ["k_id", "k_text", "a", "string"])
 
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
-    """``k_id, k_text, a, b``: byte ranges, which may overlap, of all repeated 400-byte strings.
+def repeated_spans(docs: DataFrame, measure: Measure) -> DataFrame:
+    """``k_id, k_text, a, b``: ranges of letters, which may overlap, of all repeated passages.
 
     ``docs`` has ``k_id, k_text, raw``. Groups of up to 1,000 different surroundings are compared by
     suffix array within one task. The strings of larger groups are counted one by one over the
     whole cluster, so that a passage found in very many documents overloads no task.
     """
     anchors = saved(docs.mapInArrow(
-        _anchor_batches, "k_id long, k_text long, place long, gram long, around long, a long, b long"),
+        lambda batches: _anchor_batches(batches, measure),
+        "k_id long, k_text long, place long, gram long, around long, a long, b long"),
         "passage-anchors")
     # Written first, so that the join shuffles both sides and Spark can split a very frequent anchor.
     twice = saved(anchors.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("gram"),
@@ -265,20 +322,26 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         "k_id", "k_text", "a", "b")
     mixed = kinds.groupBy("gram").agg(F.count(F.lit(1)).alias("kinds")).filter("kinds > 1")
     cases = saved(kinds.join(mixed, "gram").select("gram", "kinds", "first.*"), "passage-cases")
+
+    def letters(begin: Column | str, end: str) -> Column:
+        begin = F.col(begin) if isinstance(begin, str) else begin
+        return F.col("raw").substr((begin * measure.width + 1).cast("int"), ((F.col(end) - begin) * measure.width).cast("int"))
+
     sides = saved(docs.join(cases, ["k_id", "k_text"]).select(
         "gram", "kinds", "k_id", "k_text", "place",
-        F.col("raw").substr(F.col("a") + 1, F.col("place") - F.col("a")).alias("before"),
-        F.col("raw").substr(F.col("place") + ANCHOR + 1, F.col("b") - F.col("place") - ANCHOR).alias("after")),
+        letters("a", "place").alias("before"), letters(F.col("place") + measure.anchor, "b").alias("after")),
         "passage-sides")
     small = sides.filter(F.col("kinds") <= LARGEST_GROUP).repartition("gram").sortWithinPartitions("gram")
-    spans = whole.unionByName(small.mapInArrow(_grouped_spans, "k_id long, k_text long, a long, b long"))
+    spans = whole.unionByName(small.mapInArrow(
+        lambda batches: _grouped_spans(batches, measure), "k_id long, k_text long, a long, b long"))
     large = sides.filter(F.col("kinds") > LARGEST_GROUP)
     if large.isEmpty():
         return spans
-    strings = saved(large.mapInArrow(_strings, "k_id long, k_text long, a long, string binary"), "passage-strings")
+    strings = saved(large.mapInArrow(
+        lambda batches: _strings(batches, measure), "k_id long, k_text long, a long, string binary"), "passage-strings")
     again = strings.groupBy("string").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("string")
     return spans.unionByName(strings.join(again, "string").select(
-        "k_id", "k_text", "a", (F.col("a") + PASSAGE).alias("b")))
+        "k_id", "k_text", "a", (F.col("a") + measure.passage).alias("b")))
 
 
 def cut(raw: bytes, spans: list[tuple[int, int]]) -> tuple[int, int, bytes]:
@@ -294,10 +357,18 @@ def cut(raw: bytes, spans: list[tuple[int, int]]) -> tuple[int, int, bytes]:
     return len(raw) - len(kept), len(runs), kept
 
 
-def _cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _byte_spans(raw: bytes, spans: list[dict[str, int]] | None, measure: Measure) -> list[tuple[int, int]]:
+    """Spans of words reach to the next word, so that the space behind them goes too."""
+    if not spans or measure.width == 1:
+        return [(s["a"], s["b"]) for s in spans or []]
+    begins = [*word_places(raw)[0].tolist(), len(raw)]
+    return [(begins[s["a"]], begins[s["b"]]) for s in spans]
+
+
+def _cut_batches(batches: Iterator[pa.RecordBatch], measure: Measure) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         raws = batch.column("raw").to_pylist()
-        found = [cut(raw, [(s["a"], s["b"]) for s in spans or []])
+        found = [cut(raw, _byte_spans(raw, spans, measure))
                  for raw, spans in zip(raws, batch.column("spans").to_pylist())]
         yield pa.RecordBatch.from_arrays([
             batch.column("doc_id"), pa.array([len(r) for r in raws], pa.int64()),
@@ -305,20 +376,27 @@ def _cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pa.array([f[2] for f in found], pa.binary())], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_bytes"])
 
 
-def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = PASSAGE,
+                             in_words: bool = False) -> DataFrame:
     """One row per row of ``docs``: ``doc_id, n_bytes, n_removed, n_spans, kept_bytes``.
 
-    Every byte goes that is covered by a 400-byte string which also starts anywhere else, in the
-    same or another row; the first occurrence goes too. Strings are judged on the input. A null text
-    is empty. Rows that repeat an id and text are copies of each other. ``kept_bytes`` may begin
-    or end inside a character where a passage was cut out.
+    Every byte goes that is covered by a string of ``length`` bytes, or words with ``in_words``, which
+    also starts anywhere else, in the same or another row; the first occurrence goes too. Strings are
+    judged on the input. Words are equal whatever space is between them. A null text is empty. Rows
+    that repeat an id and text are copies of each other. ``kept_bytes`` may begin or end inside a
+    character where a passage was cut out by bytes.
     """
+    measure = Measure(length, 8 if in_words else 1)
     keyed = docs.select(F.col(doc_id).cast("long").alias("doc_id"), *row_keys(doc_id, text),
                         F.encode(F.coalesce(F.col(text), F.lit("")), "UTF-8").alias("raw"))
-    spans = saved(repeated_spans(keyed.select("k_id", "k_text", "raw")).groupBy("k_id", "k_text").agg(
+    letters = keyed.select("k_id", "k_text", "raw")
+    if in_words:
+        letters = letters.mapInArrow(_word_codes, letters.schema)
+    spans = saved(repeated_spans(letters, measure).groupBy("k_id", "k_text").agg(
         F.collect_set(F.struct("a", "b")).alias("spans")), "passage-spans")  # bounded by the text's length
     return keyed.join(spans, ["k_id", "k_text"], "left").select("doc_id", "raw", "spans").mapInArrow(
-        _cut_batches, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_bytes binary")
+        lambda batches: _cut_batches(batches, measure),
+        "doc_id long, n_bytes long, n_removed long, n_spans long, kept_bytes binary")
 
 
 def passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
