@@ -46,8 +46,8 @@ def netflow_avro_console(spark: SparkSession, data_dir: str, mode: str = "PERMIS
 
 
 def flow_decode_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decoded flows; undecodable messages go to the quarantine (see ``flow_quarantine``)."""
-    return _flows(spark, data_dir)
+    """Decoded flows, read from the table they were written to; undecodable messages go to a quarantine table."""
+    return flow_decode_quarantine_stream(spark, data_dir)[0]
 
 
 def flow_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, Str
 from topicweave.operators import invoices as ops
 from topicweave.operators import topics as topic_ops
 from topicweave.plans.common import RunFolders, topic
+from topicweave.schemas import POSITION
 from topicweave.sinks import write_topic_table
 from topicweave.streaming import jobs
 from topicweave.streaming.merge_table import MergeTable
@@ -60,8 +61,13 @@ def invoice_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def invoice_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine: messages that cannot be parsed or flattened, with the first reason."""
-    return ops.bad_invoice_messages(_messages(spark, data_dir))
+    """Quarantine table of messages that cannot be parsed or flattened, with the first reason; the line items
+    of all others are written as JSON-lines files beside it."""
+    run = RunFolders(spark, "invoice_bad_messages")
+    q = jobs.invoice_flatten_with_quarantine(_messages(spark, data_dir, stream=True), run.output("lines"),
+                                             run.output("quarantine"), run.checkpoint(), trigger=AVAILABLE_NOW)
+    run_until_done(q)
+    return spark.read.parquet(run.output("quarantine")).select(*POSITION, "reason", "value")
 
 
 def invoice_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
