@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,3 +37,15 @@ def row_keys(doc_id: str, text: str) -> list[Column]:
         F.coalesce(F.col(doc_id).cast("long"), F.lit(-1)).alias("k_id"),
         F.xxhash64(F.col(doc_id).isNull(), F.col(text)).alias("k_text"),
     ]
+
+
+def text_groups(texts: Sequence[str | None], limit: int = 1 << 22) -> Iterator[tuple[int, int]]:
+    """Start and stop of neighbouring texts with up to ``limit`` characters together, or of one longer text."""
+    start = size = 0
+    for i, text in enumerate(texts):
+        size += len(text or "")
+        if size > limit and i > start:
+            yield start, i
+            start, size = i, len(text or "")
+    if start < len(texts):
+        yield start, len(texts)
