@@ -65,6 +65,18 @@ def flatten_invoices(parsed: DataFrame, keep_position: bool = False) -> DataFram
     return exploded.select(*extra, *FLAT_COLUMNS[:10], *[F.col("item").getField(n).alias(n) for n in LINE_FIELDS])
 
 
+def numbered_lines(parsed: DataFrame, *kept: str) -> DataFrame:
+    """The flattened rows with their message's ``kept`` columns and position, and ``line``, the place in its list from 1."""
+    exploded = parsed.select(
+        *kept, *POSITION,
+        *[_inv(n).alias(n) for n in FLAT_COLUMNS[:7]],
+        *[_inv("DeliveryAddress").getField(n).alias(n) for n in ("City", "State", "PinCode")],
+        F.posexplode(_lines()).alias("place", "item"),
+    )
+    return exploded.select(*kept, *POSITION, (F.col("place") + 1).alias("line"), *FLAT_COLUMNS[:10],
+                           *[F.col("item").getField(n).alias(n) for n in LINE_FIELDS])
+
+
 def bad_invoice_messages(messages: DataFrame) -> DataFrame:
     """Messages that cannot be parsed or flattened, with the first reason that applies."""
     m = dedupe_positions(messages.select(*POSITION, "value"))

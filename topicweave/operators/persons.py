@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicweave.functions.avro import avro_decode
+from topicweave.operators.scans import largest_before, running_sum
 from topicweave.schemas import PERSON, POSITION
 from topicweave.sources.topics import dedupe_positions
 
@@ -61,3 +62,27 @@ def latest_by_id_table(state: DataFrame) -> DataFrame:
     return state.select(
         "id", F.col("latest.firstname").alias("firstname"), "updates", F.size("name_set").cast("bigint").alias("names")
     )
+
+
+NAME_VERSION = "id int, version int, firstname string, valid_from timestamp, valid_to timestamp, messages long"
+
+
+def name_history(persons: DataFrame, block_seconds: int = 86_400) -> DataFrame:
+    """Each id's names in the order of its messages, runs of one name together, with the time each was valid.
+
+    Rows repeating a position count once and rows without id are left out. A run's number is the number of
+    changes up to it. Both the message before and that number come from scans over stretches of time, so
+    an id with very many messages spreads over many tasks.
+    """
+    order = ["timestamp", "partition", "offset"]
+    said = persons.filter("id IS NOT NULL").select("id", "firstname", *order).distinct()
+    block = F.floor(F.unix_micros("timestamp") / (block_seconds * 1_000_000))
+    place = F.struct(*order, "firstname")
+    changes = largest_before(said, ["id"], order, block, place, "previous").withColumn(
+        "changed", (F.col("previous").isNull() | ~F.col("firstname").eqNullSafe(F.col("previous.firstname"))).cast("long"))
+    numbered = running_sum(changes, ["id"], order, block, F.col("changed"), "version")
+    runs = numbered.groupBy("id", "version").agg(
+        F.first("firstname").alias("firstname"), F.min("timestamp").alias("valid_from"), F.count("*").alias("messages"))
+    following = runs.select("id", (F.col("version") - 1).alias("version"), F.col("valid_from").alias("valid_to"))
+    return runs.join(following, ["id", "version"], "left").select(
+        "id", F.col("version").cast("int").alias("version"), "firstname", "valid_from", "valid_to", "messages")

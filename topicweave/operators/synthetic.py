@@ -196,3 +196,23 @@ def random_letters(spark: SparkSession, n: int, seed: int = 0, length: int = 10)
     """n messages of ``length`` random capital letters (``id, value``)."""
     letters = [F.char(F.lit(65) + uniform(seed, F.col("id"), f"c{i}", 26)) for i in range(length)]
     return spark.range(n).select("id", F.concat(*letters).alias("value"))
+
+
+def next_text_messages(taken: DataFrame, topic: str, n: int | None = None, seed: int = 0, length: int = 10) -> DataFrame:
+    """New messages of random letters with the positions that follow those ``taken`` in the topic.
+
+    ``id, topic, partition, offset, value``. Message ``i`` goes to the topic's partition ``i`` modulo their
+    number, so each offset follows from the id alone and no partition gets a gap, without counting or
+    sorting the messages. Without ``n``, there are as many as the topic has positions. A topic without messages
+    gets partition 0 from offset 0. Only one row per partition reaches the driver.
+    """
+    spark = taken.sparkSession
+    positions = taken.filter(F.col("topic") == topic).select("partition", "offset")
+    if n is None:
+        n = positions.distinct().count()
+    ends = positions.groupBy("partition").agg(F.max("offset") + 1).orderBy("partition").collect() or [(0, 0)]
+    turns = spark.createDataFrame([(i, *end) for i, end in enumerate(ends)], "turn long, partition int, first long")
+    return random_letters(spark, n, seed, length).withColumn("turn", F.col("id") % len(ends)).join(turns, "turn").select(
+        "id", F.lit(topic).alias("topic"), "partition",
+        (F.col("first") + F.floor(F.col("id") / len(ends)).cast("long")).alias("offset"),
+        F.encode("value", "UTF-8").alias("value"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from topicweave.functions.text import render_message
 from topicweave.functions.timeparse import seconds_between, truncate_utc, utc_date_of_timestamp
+from topicweave.operators.scans import largest_before
 from topicweave.schemas import POSITION
 from topicweave.sources.topics import dedupe_positions
 
@@ -195,3 +196,49 @@ def payload_dedupe(messages: DataFrame, horizon_seconds: int = 3600, block_secon
         .filter(F.col("prev").isNull() | (seconds_between(F.col("timestamp"), F.col("prev")) > F.lit(float(horizon_seconds))))
     )
     return passthrough.unionByName(kept.select(*passthrough.columns)).select("key", "value", *POSITION, "timestamp")
+
+
+def delivery_delay(messages: DataFrame, commits: DataFrame, block_size: int = 1 << 20) -> DataFrame:
+    """Per reader and partition: its messages, those not read yet, and how long the others waited.
+
+    A reader has read a message from its first commit with a position beyond it, so the commits that raise its
+    position split the offsets into stretches, each with one reading time. The positions of all readers
+    cut a partition into segments, and one pass over the messages counts and sums each of them. Only these
+    sums, not the messages, then meet the readers. Neither a partition nor a log is scanned in one task.
+    """
+    partition, start = ["topic", "partition"], -(1 << 63)
+    reader = ["reader", *partition]
+    log = commits.groupBy(*reader, "committed_at").agg(F.max("next_offset").alias("next_offset"))
+    day = F.floor(F.unix_micros("committed_at") / 86_400_000_000)
+    raised = (
+        largest_before(log, reader, ["committed_at"], day, F.col("next_offset"), "reached")
+        .filter("reached IS NULL OR next_offset > reached")
+        .select(*reader, F.coalesce("reached", F.lit(start)).alias("low"), F.col("next_offset").alias("high"), "committed_at")
+    )
+
+    block = F.floor(F.col("offset") / block_size).cast("long")
+    rows = messages.select(*POSITION, "timestamp").repartition(*partition, block).distinct()
+    cuts = raised.select(*partition, F.col("high").alias("offset")).distinct().withColumn("cut", F.col("offset"))
+    placed = largest_before(
+        rows.withColumn("cut", F.lit(None).cast("long")).unionByName(cuts, allowMissingColumns=True)
+        .withColumn("is_message", F.col("cut").isNull()),  # a cut comes before the message at its offset
+        partition, ["offset", "is_message"], block, F.col("cut"), "segment")
+    micros = F.unix_micros("timestamp")
+    segments = placed.filter("is_message").groupBy(*partition, F.coalesce("segment", F.lit(start)).alias("low")).agg(
+        F.count("*").alias("messages"), F.sum(micros.cast("decimal(19,0)")).alias("sent"), F.min(micros).alias("first_sent"))
+
+    stretch = F.struct("low", "high", "committed_at")
+    asked = segments.join(raised.select(*reader).distinct(), partition)
+    met = largest_before(
+        asked.withColumn("of", F.lit(1)).unionByName(
+            raised.select(*reader, "low", stretch.alias("stretch"), F.lit(0).alias("of")), allowMissingColumns=True),
+        reader, ["low", "of"], F.floor(F.col("low") / block_size).cast("long"), F.col("stretch"), "read").filter("of = 1")
+    seen = F.col("low") < F.col("read.high")
+    read_at = F.unix_micros("read.committed_at")
+    waited = F.when(seen, F.col("messages").cast("decimal(18,0)") * read_at.cast("decimal(19,0)") - F.col("sent"))
+    read = F.sum(F.when(seen, F.col("messages")))
+    return met.groupBy(*reader).agg(
+        F.sum("messages").alias("messages"),
+        F.sum(F.when(seen, 0).otherwise(F.col("messages"))).alias("unread"),
+        (F.sum(waited).cast("double") / read / 1e6).alias("avg_delay_seconds"),
+        (F.max(F.when(seen, read_at - F.col("first_sent"))) / 1e6).alias("max_delay_seconds"))

@@ -35,10 +35,14 @@ def ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 class RunFolders:
-    """Checkpoint and output folders of one run of a named job, under the checkpoint root."""
+    """Checkpoint and output folders of a named job.
 
-    def __init__(self, spark: SparkSession, name: str):
-        self.root = run_folder(spark, name)
+    With ``folder`` a later call goes on where the last one stopped; without it, the job starts anew in a
+    folder of its own under the checkpoint root.
+    """
+
+    def __init__(self, spark: SparkSession, name: str, folder: str | None = None):
+        self.root = folder.rstrip("/") if folder else run_folder(spark, name)
 
     def checkpoint(self, part: str = "main") -> str:
         return f"{self.root}/checkpoint/{part}"

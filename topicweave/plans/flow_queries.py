@@ -27,14 +27,14 @@ def _flows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def netflow_avro_console(spark: SparkSession, data_dir: str, mode: str = "PERMISSIVE",
-                         console: bool = False) -> DataFrame:
+                         console: bool = False, folder: str | None = None) -> DataFrame:
     """Stream the flow topic from its earliest message and decode each datum into 17 fields.
 
     With ``console=True`` the rows go to the console sink and an empty frame is returned;
     otherwise they are collected in a Parquet folder and read back. ``mode="FAILFAST"``
     fails the job on the first bad datum.
     """
-    run = RunFolders(spark, "netflow_avro_console")
+    run = RunFolders(spark, "netflow_avro_console", folder)
     fmt = "console" if console else "parquet"
     q = jobs.avro_rows(_messages(spark, data_dir, stream=True), NETFLOW, run.checkpoint(),
                        output=None if console else run.output(), mode=mode, trigger=AVAILABLE_NOW,
@@ -57,7 +57,7 @@ def flow_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flow_decode_quarantine_stream(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Streaming form: each batch is decoded once and written to both outputs."""
-    run = RunFolders(spark, "flow_decode_quarantine")
+    run = RunFolders(spark, "flow_decode_quarantine", folder)
     q = jobs.flows_with_quarantine(_messages(spark, data_dir, stream=True), run.output("flows"),
                                    run.output("quarantine"), run.checkpoint(), trigger=AVAILABLE_NOW)
     run_until_done(q)
@@ -129,18 +129,18 @@ def flow_zone_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.zone_matrix(_flows(spark, data_dir), ranges(spark, data_dir))
 
 
-def flow_zone_enrich_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def flow_zone_enrich_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Stream decoded flows, tag both addresses with their range, zone and site per batch."""
-    run = RunFolders(spark, "flow_zone_enrich")
+    run = RunFolders(spark, "flow_zone_enrich", folder)
     q = jobs.flow_zone_enrich(_messages(spark, data_dir, stream=True), ranges(spark, data_dir), run.output(),
                               run.checkpoint(), trigger=AVAILABLE_NOW)
     run_until_done(q)
     return typed(spark.read.parquet(run.output()), jobs.ENRICHED_FLOW_SCHEMA)
 
 
-def flow_minute_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+def flow_minute_traffic(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Streaming per-exporter traffic in one-minute windows of flow start time."""
-    run = RunFolders(spark, "flow_minute_traffic")
+    run = RunFolders(spark, "flow_minute_traffic", folder)
     q = jobs.flow_minute_stream(_messages(spark, data_dir, stream=True), run.output(), run.checkpoint(),
                                 trigger=AVAILABLE_NOW)
     run_until_done(q)
@@ -172,13 +172,13 @@ def flow_duplicate_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.duplicate_records(_flows(spark, data_dir))
 
 
-def flow_stream_resume(spark: SparkSession, data_dir: str, runs: int = 2, files_per_trigger: int = 1) -> DataFrame:
+def flow_stream_resume(spark: SparkSession, data_dir: str, runs: int = 2, files_per_trigger: int = 1, folder: str | None = None) -> DataFrame:
     """Copy the flow topic table through a file stream in several runs over one checkpoint.
 
     Each run processes what is available and stops; the next run resumes from the same
     checkpoint, so the union of the runs' output holds every input row exactly once.
     """
-    run = RunFolders(spark, "stream_resume_exactly_once")
+    run = RunFolders(spark, "stream_resume_exactly_once", folder)
     for i in range(runs):
         src = _read_flow_files(spark, data_dir, files_per_trigger)
         q = jobs.copy_stream(src, run.output(), run.checkpoint(), trigger=AVAILABLE_NOW, name=f"stream_resume_{i}")

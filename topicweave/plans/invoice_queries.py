@@ -7,11 +7,15 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, Str
 
 from topicweave.operators import invoices as ops
 from topicweave.operators import topics as topic_ops
+from topicweave.operators.cards import ALERT
 from topicweave.plans.common import RunFolders, topic
 from topicweave.schemas import POSITION
 from topicweave.sinks import write_topic_table
 from topicweave.streaming import jobs
+from topicweave.streaming.batch_table import BatchTable
+from topicweave.streaming.card_alerts import card_misuse_stream
 from topicweave.streaming.merge_table import MergeTable
+from topicweave.streaming.quarantine import InvoiceTables, invoice_tables_stream
 from topicweave.streaming.runner import AVAILABLE_NOW, run_until_done
 
 TABLE = "invoice_messages"
@@ -45,10 +49,10 @@ def _latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.latest_invoices(_messages(spark, data_dir))
 
 
-def invoice_flatten_json(spark: SparkSession, data_dir: str, trigger: dict | None = None) -> DataFrame:
+def invoice_flatten_json(spark: SparkSession, data_dir: str, trigger: dict | None = None, folder: str | None = None) -> DataFrame:
     """Stream the invoice topic from its earliest message, flatten each invoice to one row per
     line item and append the rows as JSON-lines files; returns the files read back."""
-    run = RunFolders(spark, "invoice_flatten_json")
+    run = RunFolders(spark, "invoice_flatten_json", folder)
     q = jobs.invoice_json_files(_messages(spark, data_dir, stream=True), run.output(), run.checkpoint(),
                                 trigger=trigger or AVAILABLE_NOW)
     run_until_done(q)
@@ -60,10 +64,10 @@ def invoice_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.invoice_headers(ops.parsed_invoices(_messages(spark, data_dir)))
 
 
-def invoice_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def invoice_bad_messages(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Quarantine table of messages that cannot be parsed or flattened, with the first reason; the line items
     of all others are written as JSON-lines files beside it."""
-    run = RunFolders(spark, "invoice_bad_messages")
+    run = RunFolders(spark, "invoice_bad_messages", folder)
     q = jobs.invoice_flatten_with_quarantine(_messages(spark, data_dir, stream=True), run.output("lines"),
                                              run.output("quarantine"), run.checkpoint(), trigger=AVAILABLE_NOW)
     run_until_done(q)
@@ -75,9 +79,9 @@ def invoice_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.latest_invoice_table(_latest(spark, data_dir))
 
 
-def invoice_latest_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def invoice_latest_upsert_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The same table maintained by a streaming merge (one snapshot per micro-batch)."""
-    run = RunFolders(spark, "invoice_latest_upsert")
+    run = RunFolders(spark, "invoice_latest_upsert", folder)
     q = jobs.invoice_latest_stream(_messages(spark, data_dir, stream=True), run.output(), run.checkpoint(),
                                    trigger=AVAILABLE_NOW)
     run_until_done(q)
@@ -150,10 +154,10 @@ def invoice_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.invoice_cube(_latest(spark, data_dir))
 
 
-def store_revenue_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_revenue_windows(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Streaming revenue per store and 15-minute window of creation time; late invoices
     update their window. Returns the table after the stream has consumed the topic."""
-    run = RunFolders(spark, "store_revenue_windows")
+    run = RunFolders(spark, "store_revenue_windows", folder)
     q = jobs.store_revenue_stream(_messages(spark, data_dir, stream=True), run.output(), run.checkpoint(),
                                   trigger=AVAILABLE_NOW)
     run_until_done(q)
@@ -169,3 +173,28 @@ def invoice_flatten_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch form of the flattening, for comparison with the streaming job."""
     return ops.flatten_invoices(ops.parsed_invoices(_messages(spark, data_dir)))
 
+
+def card_misuse_alerts(spark: SparkSession, data_dir: str, gap_ms: int = 1_800_000, folder: str | None = None) -> DataFrame:
+    """Alerts on loyalty cards used in two stores within ``gap_ms``, appended to a table by a stream."""
+    run = RunFolders(spark, "card_misuse_alerts", folder)
+    run_until_done(card_misuse_stream(_messages(spark, data_dir, stream=True), run.output("alerts"), run.output("history"),
+                                      run.checkpoint(), gap_ms, AVAILABLE_NOW))
+    return BatchTable(spark, run.output("alerts"), ALERT).rows()
+
+
+def _into_tables(spark: SparkSession, data_dir: str, run: RunFolders) -> InvoiceTables:
+    tables = InvoiceTables(spark, run.output())
+    run_until_done(invoice_tables_stream(_messages(spark, data_dir, stream=True), tables, run.checkpoint(), AVAILABLE_NOW))
+    return tables
+
+
+def invoice_quarantine_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Stream each message into the table of line items or into the quarantine; returns both together."""
+    return _into_tables(spark, data_dir, RunFolders(spark, "invoice_quarantine_stream", folder)).messages()
+
+
+def invoice_quarantine_repair(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Repair what the stream put into quarantine; returns the line items won and the messages that stay."""
+    tables = _into_tables(spark, data_dir, RunFolders(spark, "invoice_quarantine_repair", folder))
+    tables.repair()
+    return tables.messages(rejected_only=True)

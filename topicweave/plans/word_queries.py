@@ -11,10 +11,10 @@ from topicweave.streaming.merge_table import MergeTable
 from topicweave.streaming.runner import AVAILABLE_NOW, run_until_done
 
 
-def word_count_running(spark: SparkSession, data_dir: str) -> DataFrame:
+def word_count_running(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Running word counts over a stream of lines, the complete table emitted after every
     batch; returns the last emitted table."""
-    run = RunFolders(spark, "word_count_running")
+    run = RunFolders(spark, "word_count_running", folder)
     q = jobs.running_word_count(lines(spark, data_dir, stream=True), run.checkpoint(), table=run.output(),
                                 trigger=AVAILABLE_NOW)
     run_until_done(q)

@@ -95,3 +95,12 @@ def write_topic_table(df: DataFrame, path: str, topic: str, partitions: int = 4,
         largest = spark.read.schema(ENVELOPE).parquet(path).agg(F.max("offset")).first()[0]
         after = 0 if largest is None else largest + 1
     as_topic_rows(df, topic, partitions, after).write.mode(mode).partitionBy("topic").parquet(path)
+
+
+def append_topic_rows(rows: DataFrame, path: str) -> None:
+    """Append rows that already have their positions to a topic table, in one job: all of them or none."""
+    ready = rows.withColumns({
+        "key": F.col("key") if "key" in rows.columns else F.lit(None),
+        "timestamp": F.col("timestamp") if "timestamp" in rows.columns else F.current_timestamp(),
+        "timestampType": F.lit(0)})
+    ready.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in ENVELOPE.fields]).write.mode("append").parquet(path)
