@@ -65,3 +65,43 @@ def test_segmentations_differ_and_decode_to_the_text():
     rows = sampled_segmentation._segment(words, batch, 3).to_pylist()
     assert all(words.decode(r["ids"]) == (texts[r["doc_id"]] or "") for r in rows)
     assert len({(r["doc_id"], tuple(r["ids"])) for r in rows}) == len(rows)
+
+
+def test_samples_are_drawn_without_replacement():
+    """Every segmentation of a short word turns up, unlikely ones too, each in its own proportion."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        words = sampled_segmentation.Vocabulary(file.read())
+    lattice = sampled_segmentation.Lattice(words, ["▁a", "▁the"])
+
+    def spellings(place):
+        if lattice.is_end[place]:
+            return {(): 1.0}
+        row = lattice.rank[place]
+        return {(e, *rest): lattice.chance[e] * p for e in range(lattice.first[row], lattice.first[row + 1])
+                for rest, p in spellings(lattice.end[e]).items()}
+
+    every = {(*x, *y): p * q for x, p in spellings(0).items() for y, q in spellings(lattice.start[1]).items()}
+    assert sum(every.values()) == pytest.approx(1)
+    text, seeds = np.array([0, 1]), np.arange(4000, dtype=np.uint64)
+    all_drawn = sampled_segmentation.sample_paths(lattice, [text] * 20, seeds[:20], len(every) + 5)
+    assert all({tuple(e.tolist()) for e, *_ in drawn} == every.keys() and len(drawn) == len(every) for drawn in all_drawn)
+    for drawn in all_drawn:
+        assert [p for _, p, _ in drawn] == pytest.approx([np.log(every[tuple(e.tolist())]) for e, *_ in drawn])
+    drawn = sampled_segmentation.sample_paths(lattice, [text] * 4000, seeds, 2)
+    likely = sorted(every, key=every.get)[-3:]
+    for one in likely:
+        first = sum(tuple(d[0][0].tolist()) == one for d in drawn) / 4000
+        second = sum(tuple(d[1][0].tolist()) == one for d in drawn) / 4000
+        after = sum(p * every[one] / (1 - p) for other, p in every.items() if other != one)
+        assert abs(first - every[one]) < 0.04 and abs(second - after) < 0.04
+
+
+def test_segmentations_do_not_depend_on_their_batch():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        words = sampled_segmentation.Vocabulary(file.read())
+    texts = ["a few words", "I", "", "more of the words"]
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(4), "text": texts, "seed": [5, -6, 7, 8]})
+    alone = [r for i in range(4) for r in sampled_segmentation._segment(words, batch.slice(i, 1), 2).to_pylist()]
+    together = sampled_segmentation._segment(words, batch, 2).to_pylist()
+    assert [(r["doc_id"], r["ids"]) for r in alone] == [(r["doc_id"], r["ids"]) for r in together]
+    assert [r["doc_id"] for r in together] == [0, 0, 1, 1, 2, 3, 3]

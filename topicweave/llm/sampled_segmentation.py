@@ -11,22 +11,24 @@ A byte-pair vocabulary has merge ranks, not probabilities; a piece of rank r wei
 
 from __future__ import annotations
 
-import heapq
 import os
 import re
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicweave.llm.tables import read_table
+from topicweave.llm.tables import kept_in_worker, read_table, text_groups
 
 SPACE = "▁"
 UNIT = re.compile(f"{SPACE}+[^{SPACE}]*")  # no piece reaches over the start of the next word
 BASE = np.uint64(0x9E3779B97F4A7C15)
-BYTES_AT_ONCE = 4 << 20
+LETTERS_AT_ONCE = 2 << 20
 
 
 class Vocabulary:
@@ -71,119 +73,184 @@ class Vocabulary:
         return b"".join(map(self.spelled.__getitem__, ids)).decode("utf-8", "replace")[1:]
 
 
+def _uniform(*keys: np.ndarray | int) -> np.ndarray:
+    """Random numbers between 0 and 1 that follow from the keys alone."""
+    x = np.zeros(1, np.uint64)
+    for key in keys:
+        x = x * BASE + np.asarray(key, np.uint64) + np.uint64(1)
+        x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+        x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+        x ^= x >> np.uint64(31)
+    return ((x >> np.uint64(11)).astype(np.float64) + 0.5) / (1 << 53)
+
+
 class Lattice:
-    """The lattices of many words side by side: for every letter, the pieces that may start there."""
+    """The lattices of many words side by side. An edge is a piece that may start at a letter.
+
+    The edges of one letter lie next to each other, the longest first, and letters lie in the order of their
+    distance to the end of their word, so that the weights of all spellings can be summed from the ends backwards.
+    """
 
     def __init__(self, vocabulary: Vocabulary, units: list[str]):
         joined = "\0".join(units) + "\0"  # the end of a word is a place of its own
         self.letters = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
-        sizes = np.array([len(u) for u in units])
+        n, sizes = len(self.letters), np.array([len(u) for u in units])
         self.start = np.cumsum(sizes + 1) - sizes - 1
-        n, width = len(self.letters), vocabulary.longest
-        is_end = np.zeros(n, bool)
-        is_end[self.start + sizes] = True
-        self.is_end = is_end
-        weight = np.full((n, width), -np.inf, np.float32)
-        self.piece = np.full((n, width), -1, np.int32)
-        at, code = np.flatnonzero(~is_end), np.zeros(n - len(units), np.uint64)
-        padded = np.append(self.letters, np.zeros(width, np.uint32)).astype(np.uint64) + np.uint64(1)
-        for length, (keys, ids, weights) in enumerate(vocabulary.levels):
-            code = code * BASE + padded[at + length]
+        self.is_end = np.zeros(n, bool)
+        self.is_end[self.start + sizes] = True
+        at, code = np.flatnonzero(~self.is_end), np.zeros(n - len(units), np.uint64)
+        padded = np.append(self.letters, np.zeros(vocabulary.longest, np.uint32)).astype(np.uint64) + np.uint64(1)
+        found, widths = [], np.zeros(n, np.int64)
+        for length, (keys, ids, weights) in enumerate(vocabulary.levels, 1):
+            code = code * BASE + padded[at + length - 1]
             k = np.minimum(np.searchsorted(keys, code), len(keys) - 1)
             hit = keys[k] == code
             at, code, k = at[hit], code[hit], k[hit]
-            weight[at, length], self.piece[at, length] = weights[k], ids[k]
-        missing = np.flatnonzero(np.isneginf(weight[:, 0]) & ~is_end)  # such letters are spelled in bytes
-        letters = self.letters[missing]
-        weight[missing, 0] = vocabulary.byte_weight * (
-            1 + (letters > 0x7F).astype(int) + (letters > 0x7FF) + (letters > 0xFFFF))
+            real = ids[k] >= 0
+            if length == 1:  # letters without a piece are spelled in bytes
+                missing = ~self.is_end
+                missing[at[real]] = False
+                missing = np.flatnonzero(missing)
+                letters = self.letters[missing]
+                spelled = vocabulary.byte_weight * (1 + (letters > 0x7F).astype(int) + (letters > 0x7FF) + (letters > 0xFFFF))
+                found.append((missing, length, np.full(len(missing), -1, np.int32), spelled))
+                widths[missing] += 1
+            found.append((at[real], length, ids[k[real]], weights[k[real]]))
+            widths[at[real]] += 1
+
         rest = np.repeat(self.start + sizes, sizes + 1) - np.arange(n)
         order = np.argsort(rest, kind="stable")
-        total = np.zeros(n + width)  # log weight of all spellings from here to the word's end
-        steps = np.arange(1, width + 1)
-        for rows in np.split(order, np.cumsum(np.bincount(rest))[:-1])[1:]:
-            sums = weight[rows] + total[rows[:, None] + steps]
-            top = sums.max(1)
-            total[rows] = top + np.log(np.exp(sums - top[:, None]).sum(1))
-            weight[rows] = np.exp(sums - total[rows, None])
-        weight[is_end] = 0
-        self.chance = weight
-        self.below = np.cumsum(weight, 1)
-        # from the last possible piece on, no random number is higher
-        self.below[self.below >= self.below[:, -1:]] = 2
-
-    def draw(self, places: np.ndarray, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
-        """Random paths from ``places`` to the ends of their words: places and piece lengths - 1."""
-        word, spots, picks = np.arange(len(places)), [], []
-        words = []
-        open_ = ~self.is_end[places]
-        word, places = word[open_], places[open_]
-        while len(places):
-            pick = np.count_nonzero(self.below[places] <= rng.random(len(places), np.float32)[:, None], 1)
-            words.append(word)
-            spots.append(places)
-            picks.append(pick)
-            places = places + pick + 1
-            open_ = ~self.is_end[places]
-            word, places = word[open_], places[open_]
-        if not words:
-            return np.empty(0, np.int64), np.empty(0, np.int64)
-        order = np.argsort(np.concatenate(words), kind="stable")
-        return np.concatenate(spots)[order], np.concatenate(picks)[order]
-
-
-def sample_paths(lattice: Lattice, units: np.ndarray, k: int, rng: np.random.Generator) -> list[tuple]:
-    """Up to ``k`` different paths through the words ``units``, drawn without replacement.
-
-    Each is ``(places, picks, log probability, log inclusion probability)``, given the noise of the
-    best path not drawn. Fewer come back if there are no more.
+        self.rank = np.empty(n, np.int64)
+        self.rank[order] = np.arange(n)
+        first = np.concatenate(([0], np.cumsum(widths[order])))
+        edges = int(first[-1])
+        self.piece, self.place, self.end = np.empty(edges, np.int32), np.empty(edges, np.int32), np.empty(edges, np.int32)
+        self.chance = np.empty(edges)
+        free = first[self.rank]
+        for at, length, ids, weights in reversed(found):
+            spot = free[at]
+            self.piece[spot], self.place[spot], self.end[spot], self.chance[spot] = ids, at, at + length, weights
+            free[at] += 1
+        self.left = np.empty(edges)  # the chance of the other edges together, exact also when it is tiny
+        total = np.zeros(n)  # log weight of all spellings from here to the word's end
+        groups = np.cumsum(np.bincount(rest))
+        for low, high in zip(groups[:-1].tolist(), groups[1:].tolist()):
+            span = slice(first[low], first[high])
+            rows, each = first[low:high] - first[low], np.diff(first[low:high + 1])
+            sums = self.chance[span] + total[self.end[span]]
+            top = np.maximum.reduceat(sums, rows)
+            weight = np.exp(sums - np.repeat(top, each))
+            norm = np.add.reduceat(weight, rows)
+            total[order[low:high]] = top + np.log(norm)
+            chance = weight / np.repeat(norm, each)
+            likely = chance > 0.5
+            others = np.add.reduceat(np.where(likely, 0, chance), rows)
+            self.chance[span], self.left[span] = chance, np.where(likely, np.repeat(others, each), 1 - chance)
+        self.first = first
+        sums = np.concatenate(([0], np.cumsum(self.chance)))
+        widths = np.diff(first)
+        self.below = sums[1:] - np.repeat(sums[first[:-1]], widths)
+        self.below[first[1:][widths > 0] - 1] = 2  # no random number is higher than the last edge of a letter
+
+    def draw(self, places: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Random paths from ``places`` to the ends of their words, one after the other, and their lengths."""
+        path, steps = np.arange(len(places)), []
+        while True:
+            on = ~self.is_end[places]
+            path, places = path[on], places[on]
+            if not len(path):
+                break
+            edge, chance = self.first[self.rank[places]], _uniform(keys[path], len(steps))
+            higher = np.flatnonzero(self.below[edge] <= chance)
+            while len(higher):
+                edge[higher] += 1
+                higher = higher[self.below[edge[higher]] <= chance[higher]]
+            steps.append((path, edge))
+            places = self.end[edge]
+        lengths = np.bincount(np.concatenate([p for p, _ in steps]), minlength=len(keys)) if steps else np.zeros(len(keys), int)
+        out, start = np.empty(lengths.sum(), np.int64), np.cumsum(lengths) - lengths
+        for step, (path, edge) in enumerate(steps):
+            out[start[path] + step] = edge
+        return out, lengths
+
+    def draw_other(self, edge: int, ruled_out: tuple[int, ...], chance: float) -> tuple[int, float]:
+        """Another edge from the same place, and the chance of those that are then still left."""
+        row = self.rank[self.place[edge]]
+        edges = np.setdiff1d(np.arange(self.first[row], self.first[row + 1]), ruled_out)
+        sums = np.cumsum(self.chance[edges])
+        pick = min(int(np.searchsorted(sums, chance * sums[-1], side="right")), len(edges) - 1)
+        return int(edges[pick]), float(np.delete(self.chance[edges], pick).sum())
+
+
+def sample_paths(lattice: Lattice, texts: list[np.ndarray], seeds: np.ndarray, k: int) -> list[list[tuple]]:
+    """For each text, a row of word numbers, up to ``k`` different paths, drawn without replacement.
+
+    Each is ``(edges, log probability, log inclusion probability)``, given the noise of the best path not
+    drawn. Fewer come back if there are no more. The texts are searched side by side: each turn draws the next
+    path of every text.
     """
-    starts = lattice.start[units]
-    nothing = np.empty(0, np.int64)
-    # A set of paths: (-its maximum, tie-break, common start, pieces ruled out after it)
-    sets: list[tuple] = [(-float(rng.gumbel()), 0, nothing, nothing, ())]
-    found, made = [], 0
-    while sets and len(found) < k:
-        top, _, places, picks, ruled_out = heapq.heappop(sets)
-        fixed = len(places)
-        barred = 0.0
-        if ruled_out:
-            at = int(places[-1] + picks[-1] + 1) if fixed else int(starts[0])
-            done = int(np.count_nonzero(lattice.is_end[places + picks + 1])) if fixed else 0
-            at = int(starts[done]) if fixed and lattice.is_end[at] else at
-            chance = lattice.chance[at].astype(np.float64)
-            barred = float(chance[list(ruled_out)].sum())
-            chance[list(ruled_out)] = 0
-            pick = min(int((np.cumsum(chance) <= rng.random() * chance.sum()).sum()), int(np.flatnonzero(chance)[-1]))
-            rest = lattice.draw(np.concatenate(([at + pick + 1], starts[done + 1:])), rng)
-            places = np.concatenate((places, [at], rest[0]))
-            picks = np.concatenate((picks, [pick], rest[1]))
-        else:
-            places, picks = lattice.draw(starts, rng)
-        chances = lattice.chance[places, picks]
-        logs = np.log(chances.astype(np.float64))
+    # A set of paths: its maximum, a path that it follows up to a step, what is ruled out there, log chance up to there.
+    sets = [[(float(top), None, 0, (), 0.0)] for top in -np.log(-np.log(_uniform(seeds)))]
+    found: list[list[tuple]] = [[] for _ in texts]
+    for turn in range(k):
+        open_ = [d for d, waiting in enumerate(sets) if waiting and len(found[d]) == turn]
+        if not open_:
+            break
+        chosen, places, sizes, heads = [], [], [], []
+        for d in open_:
+            best = max(range(len(sets[d])), key=lambda i: sets[d][i][0])
+            _, path, step, ruled_out, _ = chosen_set = sets[d].pop(best)
+            starts, head = lattice.start[texts[d]], None
+            if path is not None:
+                done = int(np.count_nonzero(lattice.is_end[lattice.end[path[:step]]]))
+                head = lattice.draw_other(int(path[step]), ruled_out, float(_uniform(seeds[d], turn, 1)[0]))
+                starts = np.concatenate(([lattice.end[head[0]]], starts[done + 1:]))
+            chosen.append(chosen_set)
+            heads.append(head)
+            places.append(starts)
+            sizes.append(len(starts))
+        sizes = np.array(sizes)
+        word = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        seed = seeds[open_]
+        edges, lengths = lattice.draw(np.concatenate(places), np.repeat(seed, sizes) * BASE + np.uint64(turn << 40) + word.astype(np.uint64))
+        drawn = np.add.reduceat(lengths, np.cumsum(sizes) - sizes)
+        cuts = np.cumsum(drawn)[:-1]
+        new = [e if h is None else np.concatenate(([h[0]], e)) for h, e in zip(heads, np.split(edges, cuts))]
+        counts = np.array([len(e) for e in new])
+        begin = np.cumsum(counts) - counts
+        flat = np.concatenate(new)
+        logs, left = np.log(lattice.chance[flat]), lattice.left[flat]
+        for i, head in enumerate(heads):
+            if head is not None:
+                left[begin[i]] = head[1]
         before = np.cumsum(logs) - logs
-        found.append((places, picks, float(logs.sum())))
-        left = 1 - chances[fixed:].astype(np.float64)
-        if len(left):
-            left[0] -= barred
-        split = np.flatnonzero(left > 1e-6)
-        mass = before[fixed:][split] + np.log(left[split])
-        # Gumbel noise of each set's maximum, given that it stays below the maximum of the whole
-        noise = mass - np.logaddexp(np.minimum(mass + top, 700), np.log(rng.exponential(size=len(mass)) + 1e-300))
-        best = np.argsort(-noise)[:k + 1 - len(found) + 1]
-        for i in best.tolist():
-            made += 1
-            step = fixed + int(split[i])
-            also = ruled_out if split[i] == 0 else ()
-            heapq.heappush(sets, (-float(noise[i]), made, places[:step], picks[:step], (*also, int(picks[step]))))
-    limit = -sets[0][0] if sets else -np.inf
-    out = []
-    for places, picks, log_p in found:
-        gap = log_p - limit
-        inclusion = 0.0 if gap > 30 else gap if gap < -30 else float(np.log(-np.expm1(-np.exp(gap))))
-        out.append((places, picks, log_p, inclusion))
-    return out
+        before += np.repeat(np.array([c[4] for c in chosen]) - before[begin], counts)
+        place = np.arange(len(flat)) - np.repeat(begin, counts)
+        # Gumbel noise of each remaining set's maximum, given that it stays below the maximum of the whole
+        with np.errstate(divide="ignore"):
+            mass = before + np.log(left)
+        top = np.repeat(np.array([c[0] for c in chosen]), counts)
+        noise = mass - np.logaddexp(np.minimum(mass - top, 700), np.log(-np.log(_uniform(np.repeat(seed, counts), turn, 2, place))))
+        for i, d in enumerate(open_):
+            _, path, step, _, so_far = chosen[i]
+            whole = new[i] if path is None else np.concatenate((path[:step], new[i]))
+            found[d].append((whole, so_far + float(logs[begin[i]:begin[i] + counts[i]].sum())))
+        owner = np.repeat(np.arange(len(open_)), counts)
+        for _ in range(k - turn):  # more sets than paths still wanted are never needed
+            best = np.flatnonzero((noise == np.repeat(np.maximum.reduceat(noise, begin), counts)) & ~np.isneginf(noise))
+            best = best[np.diff(owner[best], prepend=-1) > 0]
+            for at, i in zip(best.tolist(), owner[best].tolist()):
+                _, path, step, ruled_out, _ = chosen[i]
+                here = int(place[at])
+                also = (*ruled_out, int(flat[at])) if here == 0 and path is not None else (int(flat[at]),)
+                sets[open_[i]].append((float(noise[at]), found[open_[i]][-1][0], step + here, also, float(before[at])))
+            noise[best] = -np.inf
+    return [[(edges, log_p, _inclusion(log_p - max((s[0] for s in waiting), default=-np.inf))) for edges, log_p in paths]
+            for paths, waiting in zip(found, sets)]
+
+
+def _inclusion(gap: float) -> float:
+    return 0.0 if gap > 30 else gap if gap < -30 else float(np.log(-np.expm1(-np.exp(gap))))
 
 
 def sample_segmentations(docs: DataFrame, model_path: str, k: int = 2, doc_id: str = "doc_id",
@@ -197,11 +264,9 @@ def sample_segmentations(docs: DataFrame, model_path: str, k: int = 2, doc_id: s
         model = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = Vocabulary(model.value)
+        vocabulary = kept_in_worker(Vocabulary, model.value)
         for batch in batches:
-            sizes = np.cumsum([len(t or "") for t in batch.column(1).to_pylist()])
-            cuts = np.flatnonzero(np.diff(sizes // BYTES_AT_ONCE, prepend=0)).tolist()
-            for start, stop in zip([0, *cuts], [*cuts, len(batch)]):
+            for start, stop in text_groups(batch.column(1).to_pylist(), LETTERS_AT_ONCE):
                 yield _segment(vocabulary, batch.slice(start, stop - start), k)
 
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"),
@@ -210,24 +275,24 @@ def sample_segmentations(docs: DataFrame, model_path: str, k: int = 2, doc_id: s
 
 
 def _segment(vocabulary: Vocabulary, batch: pa.RecordBatch, k: int) -> pa.RecordBatch:
-    numbers: dict[str, int] = {}
-    texts = [np.array([numbers.setdefault(u, len(numbers)) for u in UNIT.findall(SPACE + t.replace(" ", SPACE))], int)
+    numbers: defaultdict[str, int] = defaultdict(count().__next__)
+    texts = [np.fromiter(map(numbers.__getitem__, UNIT.findall(SPACE + t.replace(" ", SPACE))), np.int64)
              if t else np.empty(0, int) for t in batch.column(1).to_pylist()]
-    lattice = Lattice(vocabulary, list(numbers)) if numbers else None
+    full = [i for i, units in enumerate(texts) if len(units)]
+    samples: dict[int, list[tuple]] = {}
+    if full:
+        lattice = Lattice(vocabulary, list(numbers))
+        seeds = batch.column(2).to_numpy().view(np.uint64)[full]
+        samples = dict(zip(full, sample_paths(lattice, [texts[i] for i in full], seeds, k)))
     rows, ids = [], []
-    for doc_id, seed, units in zip(batch.column(0).to_pylist(), batch.column(2).to_pylist(), texts):
-        if not len(units):
-            rows.append((doc_id, 0, 0.0, 0.0))
-            ids.append(np.empty(0, np.int32))
-            continue
-        rng = np.random.Generator(np.random.PCG64(seed % (1 << 64)))
-        for n, (places, picks, log_p, inclusion) in enumerate(sample_paths(lattice, units, k, rng)):
-            found = lattice.piece[places, picks]
+    for i, doc_id in enumerate(batch.column(0).to_pylist()):
+        for n, (edges, log_p, inclusion) in enumerate(samples.get(i, [(np.empty(0, int), 0.0, 0.0)])):
+            found = lattice.piece[edges] if len(edges) else np.empty(0, np.int32)
             spelled = np.flatnonzero(found < 0)
             if len(spelled):
                 parts = np.split(found, np.stack((spelled, spelled + 1), 1).reshape(-1))
-                for i, letter in enumerate(lattice.letters[places[spelled]].tolist()):
-                    parts[2 * i + 1] = vocabulary.byte_ids[list(chr(letter).encode())]
+                for j, letter in enumerate(lattice.letters[lattice.place[edges[spelled]]].tolist()):
+                    parts[2 * j + 1] = vocabulary.byte_ids[list(chr(letter).encode())]
                 found = np.concatenate(parts)
             rows.append((doc_id, n, log_p, inclusion))
             ids.append(found)
@@ -241,6 +306,19 @@ def _segment(vocabulary: Vocabulary, batch: pa.RecordBatch, k: int) -> pa.Record
         ["doc_id", "sample", "ids", "log_prob", "log_inclusion"])
 
 
+def decode_segmentations(rows: DataFrame, model_path: str, ids: str = "ids", into: str = "text") -> DataFrame:
+    """``rows`` with the text that the token ids in column ``ids`` spell; null ids give null."""
+    with open(model_path, "rb") as file:
+        model = rows.sparkSession.sparkContext.broadcast(file.read())
+
+    @F.pandas_udf("string")
+    def decode(column: pd.Series) -> pd.Series:
+        vocabulary = kept_in_worker(Vocabulary, model.value)
+        return column.map(lambda x: None if x is None else vocabulary.decode(x.tolist())).astype(object)
+
+    return rows.withColumn(into, decode(ids))
+
+
 def document_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two different sampled segmentations of every document."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")

@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import sys
+from collections.abc import Callable, Iterator, Sequence
+from hashlib import blake2b
+from types import ModuleType
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicweave.session import run_folder, table_path
 
+T = TypeVar("T")
+
 # A word is a run of characters other than space and the ASCII controls 9 to 13. In Python,
 # ``bytes.split()`` cuts UTF-8 text at exactly these characters.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -49,3 +55,15 @@ def text_groups(texts: Sequence[str | None], limit: int = 1 << 22) -> Iterator[t
             start, size = i, len(text or "")
     if start < len(texts):
         yield start, len(texts)
+
+
+def kept_in_worker(make: Callable[[bytes | str], T], source: bytes | str) -> T:
+    """``make(source)``, kept for the next tasks of the same Python worker, which Spark reuses.
+
+    A worker keeps one result per ``make``, so another source takes the place of the last one.
+    """
+    kept = sys.modules.setdefault("_kept_in_worker", ModuleType("_kept_in_worker")).__dict__
+    digest = blake2b(source.encode() if isinstance(source, str) else source).digest()
+    if kept.get(make.__qualname__, (None,))[0] != digest:
+        kept[make.__qualname__] = digest, make(source)
+    return kept[make.__qualname__][1]
