@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from topicweave.llm.tables import read_table, saved
+from topicweave.llm.tables import kept_in_worker, read_table, saved
 from topicweave.session import run_folder
 
 ROWS_PER_BATCH = 256
@@ -136,7 +136,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, length:
         vocabulary = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(vocabulary.value)
+        encoder = kept_in_worker(WordEncoder, vocabulary.value)
         end = np.array([end_id], encoder.dtype).tobytes()
         store, root = fs.FileSystem.from_uri(folder)
         store.create_dir(root, recursive=True)
@@ -172,7 +172,8 @@ def read_token_files(files: DataFrame) -> DataFrame:
 
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one row per file
     placed = files.select("path", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("first"))
-    return placed.repartition("path").mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
+    # As many tasks as files: Spark would put the few rows of the list into one.
+    return placed.repartition(max(1, files.count())).mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
 
 
 def _documents(file: pa.ipc.RecordBatchFileReader, first: int) -> Iterator[pa.RecordBatch]:
