@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from topicweave.llm.tables import saved, text_groups
+from topicweave.llm.tables import kept_in_worker, saved, text_groups
 
 # Marks of a turn, in order; their ids follow the vocabulary.
 TURN, TEXT, END = MARKS = ("<|im_start|>", "<|im_sep|>", "<|im_end|>")
@@ -92,7 +92,7 @@ def format_conversations(turns: DataFrame, tokenizer_path: str, learned_role: st
         vocabulary = turns.sparkSession.sparkContext.broadcast(file.read())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec, current, position, start = TurnCodec(vocabulary.value), object(), 0, 0
+        codec, current, position, start = kept_in_worker(TurnCodec, vocabulary.value), object(), 0, 0
         for batch in batches:
             keys, part, roles, texts = batch.columns
             roles, texts = ([x or "" for x in column.to_pylist()] for column in (roles, texts))
@@ -141,7 +141,7 @@ def read_conversations(formatted: DataFrame, tokenizer_path: str) -> DataFrame:
     columns = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec, open_now = TurnCodec(vocabulary.value), None
+        codec, open_now = kept_in_worker(TurnCodec, vocabulary.value), None
 
         def closed(found: list[list]) -> pa.RecordBatch:
             rows = [(c, n, turns.hexdigest(), chars, loss.hexdigest(), written) for c, n, turns, chars, loss, written in found]

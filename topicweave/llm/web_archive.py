@@ -9,6 +9,7 @@ extracted. Files are opened with ``pyarrow.fs`` and may be on any store it knows
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import json
 import re
@@ -64,20 +65,28 @@ def warc_record(page_id: int | None, url: str | None, payload: bytes, digest: st
 
 
 def parse_record(raw: bytes) -> dict:
-    """The fields of :data:`RECORD_COLUMNS`, and ``payload`` (None for a revisit), of one record."""
+    """The fields of :data:`RECORD_COLUMNS`, and ``payload`` (None for a revisit), of one record.
+
+    Records of other writers have no page number, and what their headers leave out is None.
+    """
     head, _, rest = raw.partition(b"\r\n\r\n")
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    http, _, payload = rest[:int(fields["Content-Length"])].partition(b"\r\n\r\n")
-    http_fields = dict(line.split(": ", 1) for line in http.decode().split("\r\n")[1:])
-    number = lambda urn: int(urn[10:-1]) if urn and urn != "<urn:page:>" else None
+    block, http_fields = rest[:int(fields["Content-Length"])], {}
+    payload = block
+    if fields.get("Content-Type", "").startswith("application/http"):
+        http, _, payload = block.partition(b"\r\n\r\n")
+        http_fields = dict(line.split(": ", 1) for line in http.decode("latin-1").split("\r\n")[1:] if ": " in line)
+    number = lambda urn: int(found[1]) if (found := re.fullmatch(r"<urn:page:(-?\d+)>", urn or "")) else None
     revisit = fields["WARC-Type"] == "revisit"
-    known = base64.b32decode(fields["WARC-Payload-Digest"].removeprefix("sha1:")).hex()
+    digest = fields.get("WARC-Payload-Digest", "")
+    known = base64.b32decode(digest[5:]).hex() if digest.startswith("sha1:") else None
+    size = http_fields.get("Content-Length")
     return {
         "page_id": number(fields["WARC-Record-ID"]),
         "url": fields.get("WARC-Target-URI"),
         "record_type": fields["WARC-Type"],
         "refers_to": number(fields.get("WARC-Refers-To")),
-        "payload_bytes": int(http_fields["Content-Length"]) if revisit else len(payload),
+        "payload_bytes": (size and int(size)) if revisit else len(payload),
         "payload_digest": known if revisit else hashlib.sha1(payload).hexdigest(),
         "payload": None if revisit else payload,
     }
@@ -121,6 +130,26 @@ def zip_members(file: pa.NativeFile) -> dict[str, tuple[int, int]]:
     return members
 
 
+def indexed_records(file: pa.NativeFile) -> list[tuple[int, int]]:
+    """Position and length of every record that the archive's indexes list, in the order of the file.
+
+    An archive may hold several WARC members, and its indexes may be compressed and give numbers as text.
+    """
+    members = zip_members(file)
+    archives = [n for n in members if n.startswith("archive/")]
+    found = set()
+    for name, (at, length) in members.items():
+        if not re.fullmatch(r"indexes/.*\.cdxj?(\.gz)?", name):
+            continue
+        index = file.read_at(length, at)
+        for line in (gzip.decompress(index) if name.endswith(".gz") else index).splitlines():
+            if b"{" in line:
+                entry = json.loads(line[line.index(b"{"):])
+                member = f"archive/{entry['filename']}" if "filename" in entry else archives[0]
+                found.add((members[member][0] + int(entry["offset"]), int(entry["length"])))
+    return sorted(found)
+
+
 def mark_revisits(pages: DataFrame, min_bytes: int = 1000) -> DataFrame:
     """``page_id, url, payload, digest, refers_to`` from ``page_id, url, html``.
 
@@ -182,15 +211,12 @@ def read_archives(archives: DataFrame) -> DataFrame:
             for path in batch.column(0).to_pylist():
                 store, name = fs.FileSystem.from_uri(path)
                 with store.open_input_file(name) as file:
-                    members = zip_members(file)
-                    base = members[WARC_MEMBER][0]
-                    at, length = members[INDEX_MEMBER]
-                    entries = [json.loads(x.split(b" ", 1)[1]) for x in file.read_at(length, at).splitlines()]
+                    entries = indexed_records(file)
                 runs: list[list[int]] = []
-                for e in entries:
-                    if not runs or runs[-1][1] + e["length"] > SPLIT_BYTES:
-                        runs.append([base + e["offset"], 0])
-                    runs[-1][1] += e["length"]
+                for start, length in entries:
+                    if not runs or runs[-1][1] + length > SPLIT_BYTES or sum(runs[-1]) != start:
+                        runs.append([start, 0])
+                    runs[-1][1] += length
                 yield pa.RecordBatch.from_pydict(
                     {"path": pa.array([path] * len(runs), pa.string()),
                      "start": pa.array([r[0] for r in runs], pa.int64()),
@@ -217,8 +243,10 @@ def read_archives(archives: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([r[n] for r in found], t) for n, t in zip(names, types)], names)
 
-    runs = archives.select("path").mapInArrow(splits, "path string, start long, length long")
-    return runs.repartition(F.col("path"), F.col("start")).mapInArrow(records, RECORD_COLUMNS)
+    listed = archives.select("path").repartition(max(1, archives.count()))
+    runs = saved(listed.mapInArrow(splits, "path string, start long, length long"), "archive-runs")
+    # An explicit number, as many as runs: Spark would put the few rows of the list into one task.
+    return runs.repartition(max(1, runs.count())).mapInArrow(records, RECORD_COLUMNS)
 
 
 def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
