@@ -13,6 +13,7 @@ from topicweave.operators.graph import host_components
 from topicweave.plans.common import ranges as read_ranges
 from topicweave.plans.common import topic
 from topicweave.schemas import NETFLOW, NETFLOW_FIELDS
+from topicweave.streaming.jobs import minute_windows
 
 from .helpers import envelope_rows
 
@@ -168,9 +169,10 @@ def test_components_match_union_find(spark, odd_dir):
     assert got == want
 
 
-def test_minute_windows_use_utc_epoch_minutes(spark):
+def test_minute_windows_use_utc_epoch_minutes(spark, scratch):
     rows = [flow(1, start="2026-03-02 10:15:59.999999"), flow(2, start="2026-03-02 10:16:00")]
-    got = sorted((r.minute, r.flows) for r in ops.minute_traffic(ops.decoded_flows(flow_messages(spark, rows))).collect())
+    measured = minute_windows(spark, scratch).measure(flow_messages(spark, rows))
+    got = sorted((r.window_start, r.flows) for r in measured.collect())
     assert got == [(dt.datetime(2026, 3, 2, 10, 15), 1), (dt.datetime(2026, 3, 2, 10, 16), 1)]
 
 

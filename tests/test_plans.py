@@ -56,7 +56,7 @@ def test_offset_bounds_and_topic_filter_reach_the_scan(spark, small_dir):
     from topicweave.plans.common import topic
     from topicweave.sources.topics import offset_range
 
-    df = offset_range(topic(spark, small_dir, "plain_messages").filter(F.col("topic") == "order"), {0: 10}, {0: 20})
+    df = offset_range(topic(spark, small_dir, "plain_messages").filter(F.col("topic") == "order"), {("order", 0): 10}, {("order", 0): 20})
     text = spark.sparkContext._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
     pushed = [line for line in text.splitlines() if line.startswith("PushedFilters")][0]
     assert "EqualTo(topic,order)" in pushed and "GreaterThanOrEqual(offset,10)" in pushed and "LessThan(offset,20)" in pushed

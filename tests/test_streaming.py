@@ -3,8 +3,9 @@
 import datetime as dt
 import json
 import os
+import random
+import time
 
-import pytest
 from pyspark.sql import functions as F
 
 from topicweave.operators import invoices as inv_ops
@@ -12,7 +13,7 @@ from topicweave.operators.topics import payload_dedupe
 from topicweave.schemas import ENVELOPE, TEXT_LINE
 from topicweave.sources.topics import read_topic_table
 from topicweave.streaming import jobs
-from topicweave.streaming.merge_table import MergeTable, upsert_by_key
+from topicweave.streaming.dedupe import ResendFilter
 from topicweave.streaming.runner import AVAILABLE_NOW, run_until_done
 
 from .helpers import BASE_TIME, envelope_rows, multiset
@@ -52,42 +53,15 @@ def test_running_word_count_continues_after_restart(spark, scratch):
     write_part(spark.createDataFrame([("x y  x",)], TEXT_LINE), src, "a")
     stream = spark.readStream.schema(TEXT_LINE).parquet(src)
     run_until_done(jobs.running_word_count(stream, ck, table=table, trigger=AVAILABLE_NOW))
-    first = {r.word: r["count"] for r in MergeTable(spark, table, jobs.WORD_COUNT_SCHEMA).current().collect()}
+    first = {r.word: r["count"] for r in jobs.last_word_counts(spark, table).collect()}
     assert first == {"x": 2, "y": 1, "": 1}
     write_part(spark.createDataFrame([("x z",)], TEXT_LINE), src, "b")
     stream = spark.readStream.schema(TEXT_LINE).parquet(src)
     run_until_done(jobs.running_word_count(stream, ck, table=table, trigger=AVAILABLE_NOW))
-    second = {r.word: r["count"] for r in MergeTable(spark, table, jobs.WORD_COUNT_SCHEMA).current().collect()}
+    second = {r.word: r["count"] for r in jobs.last_word_counts(spark, table).collect()}
     assert second == {"x": 3, "y": 1, "z": 1, "": 1}
 
 
-def test_merge_table_skips_replayed_batches(spark, scratch):
-    schema = jobs.WORD_COUNT_SCHEMA
-    t = MergeTable(spark, os.path.join(scratch, "t"), schema)
-    apply = t.merger(upsert_by_key(["word"]))
-    apply(spark.createDataFrame([("a", 1), ("b", 2)], schema), 0)
-    apply(spark.createDataFrame([("a", 5)], schema), 1)
-    apply(spark.createDataFrame([("a", 99)], schema), 1)  # replay of batch 1
-    assert sorted(map(tuple, t.current().collect())) == [("a", 5), ("b", 2)]
-
-
-def test_store_windows_stream_equals_batch_with_late_rows(spark, scratch):
-    src = os.path.join(scratch, "topic")
-    os.makedirs(src)
-    early = envelope_rows(spark, [enc(invoice("1", CreatedTime=1772409897000)),
-                                  enc(invoice("2", CreatedTime=1772409897000 + 3 * 3600 * 1000))], start_offset=0)
-    late = envelope_rows(spark, [enc(invoice("3", CreatedTime=1772409897000 + 1000))], start_offset=2)
-    table, ck = os.path.join(scratch, "w"), os.path.join(scratch, "ck")
-    for name, part in (("a", early), ("b", late)):
-        write_part(part, src, name)
-        run_until_done(jobs.store_revenue_stream(read_topic_table(spark, src, stream=True), table, ck,
-                                                 trigger=AVAILABLE_NOW))
-    got = {(r.window_start, r.messages, r.revenue) for r in MergeTable(spark, table, jobs.STORE_WINDOW_SCHEMA).current().collect()}
-    batch = inv_ops.store_revenue_windows(inv_ops.store_revenue_partials(inv_ops.parsed_invoices(early.unionByName(late))))
-    assert got == {(r.window_start, r.messages, r.revenue) for r in batch.collect()}
-    assert max(m for _, m, _ in got) == 2
-
-
 def test_archive_drops_copies_across_runs(spark, scratch):
     src = os.path.join(scratch, "topic")
     os.makedirs(src)
@@ -109,49 +83,6 @@ def test_file_stream_of_topic_table_keeps_envelope_schema(spark, scratch):
     assert read_topic_table(spark, src, stream=True).schema == ENVELOPE
 
 
-def test_streaming_resend_drop_equals_batch_definition(spark, scratch):
-    def part(rows):
-        return spark.createDataFrame(
-            [(None, p, "t", 0, off, BASE_TIME + dt.timedelta(seconds=s), 0) for off, p, s in rows], ENVELOPE)
-
-    batches = [
-        [(0, b"a", 0), (1, b"b", 10), (2, b"a", 1800), (3, None, 20), (4, b"", 30)],
-        [(5, b"a", 7200), (6, b"b", 5), (2, b"a", 1800), (7, b"a", 9000)],
-        [(8, b"z", 90000)],  # far later: moves the watermark past everything above
-    ]
-    src = os.path.join(scratch, "topic")
-    os.makedirs(src)
-    out, ck = os.path.join(scratch, "kept"), os.path.join(scratch, "ck")
-    for i, rows in enumerate(batches):
-        write_part(part(rows), src, f"p{i}")
-        q = jobs.resend_filter(read_topic_table(spark, src, stream=True), out, ck, horizon_seconds=3600,
-                               delay="1 hour", trigger=AVAILABLE_NOW)
-        run_until_done(q)
-    streamed = {(r.offset, r.value) for r in spark.read.parquet(out).collect()}
-    whole = part([r for b in batches for r in b])
-    expected = {(r.offset, r.value) for r in payload_dedupe(whole, 3600).collect() if r.offset != 8}
-    assert streamed == expected
-
-
-def test_flatten_with_quarantine_stream(spark, scratch):
-    src = os.path.join(scratch, "topic")
-    os.makedirs(src)
-    payloads = [enc(invoice("1")), b"{broken", enc(invoice("2", TotalAmount="x")), None, enc(invoice("3", lines=[]))]
-    msgs = envelope_rows(spark, payloads, start_offset=0)
-    flat_out, bad_out, ck = (os.path.join(scratch, n) for n in ("flat", "bad", "ck"))
-    write_part(msgs, src, "a")
-    run_until_done(jobs.invoice_flatten_with_quarantine(read_topic_table(spark, src, stream=True), flat_out, bad_out,
-                                                        ck, trigger=AVAILABLE_NOW))
-    write_part(msgs.filter("offset = 0"), src, "b")  # a repeated position in a later batch
-    run_until_done(jobs.invoice_flatten_with_quarantine(read_topic_table(spark, src, stream=True), flat_out, bad_out,
-                                                        ck, trigger=AVAILABLE_NOW))
-    schema = inv_ops.flatten_invoices(inv_ops.parsed_invoices(msgs)).schema
-    flat = spark.read.schema(schema).json(flat_out).select(*schema.fieldNames())
-    assert multiset(flat.collect()) == multiset(inv_ops.flatten_invoices(inv_ops.parsed_invoices(msgs)).collect())
-    bad = {r.offset: r.reason for r in spark.read.parquet(bad_out).collect()}
-    assert bad == {1: "malformed", 2: "bad_field", 3: "null_payload", 4: "no_lines"}
-
-
 def test_replayed_batch_after_lost_commit_adds_no_rows(spark, scratch):
     src = os.path.join(scratch, "topic")
     os.makedirs(src)
@@ -206,15 +137,13 @@ def test_latest_tables_merge_idempotently(spark, scratch):
     later = envelope_rows(spark, [enc(invoice("1", PaymentMethod="CARD"))], start_offset=2)
     table, ck = os.path.join(scratch, "latest"), os.path.join(scratch, "ck")
 
+    latest = jobs.latest_invoices_table(spark, table)
+
     def snapshot():
-        t = MergeTable(spark, table, spark.createDataFrame([], "x int").schema)
-        v = t.committed_versions()[-1]
-        rows = inv_ops.latest_invoice_table(spark.read.parquet(f"{table}/v={v:012d}")).collect()
-        return {r.InvoiceNumber: (r.PaymentMethod, r.versions, r.offset) for r in rows}
+        return {r.InvoiceNumber: (r.PaymentMethod, r.versions, r.offset) for r in inv_ops.latest_invoice_table(latest.rows()).collect()}
 
     def run():
-        run_until_done(jobs.invoice_latest_stream(read_topic_table(spark, src, stream=True), table, ck,
-                                                  trigger=AVAILABLE_NOW))
+        run_until_done(jobs.latest_stream(read_topic_table(spark, src, stream=True), latest, ck, "latest", AVAILABLE_NOW))
 
     write_part(first, src, "a")
     run()
@@ -230,40 +159,77 @@ def test_latest_tables_merge_idempotently(spark, scratch):
     write_part(envelope_rows(spark, [bytes.fromhex("000E0008416E6120"), bytes.fromhex("000E02")], start_offset=0),
                persons, "a")
     write_part(envelope_rows(spark, [bytes.fromhex("000E00044220")], start_offset=2), persons, "b")
-    ptable, pck = os.path.join(scratch, "ptable"), os.path.join(scratch, "pck")
+    latest, checkpoint = jobs.latest_persons_table(spark, os.path.join(scratch, "ptable")), os.path.join(scratch, "pck")
     for _ in range(2):
-        run_until_done(jobs.person_latest_stream(read_topic_table(spark, persons, stream=True), ptable, pck,
-                                                 trigger=AVAILABLE_NOW))
-    t = MergeTable(spark, ptable, spark.createDataFrame([], "x int").schema)
-    got = person_ops.latest_by_id_table(spark.read.parquet(f"{ptable}/v={t.committed_versions()[-1]:012d}")).collect()
+        run_until_done(jobs.latest_stream(read_topic_table(spark, persons, stream=True), latest, checkpoint, "names", AVAILABLE_NOW))
+    got = person_ops.latest_by_id_table(latest.rows()).collect()
     # the third message has the earliest time, so the second (null name) is the latest
     assert [(r.id, r.firstname, r.updates, r.names) for r in got] == [(7, None, 3, 2)]
 
 
-def test_bounded_position_dedupe_drops_close_copies(spark, scratch):
-    from topicweave.sources.topics import dedupe_positions
-
-    src = os.path.join(scratch, "topic")
+def test_windows_wait_for_their_delay_and_late_rows_update_them(spark, scratch):
+    src, ck = os.path.join(scratch, "topic"), os.path.join(scratch, "ck")
     os.makedirs(src)
-    msgs = envelope_rows(spark, [b"a", b"b"], start_offset=0)
-    write_part(msgs.unionByName(msgs), src, "a")
-    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
-    stream = dedupe_positions(read_topic_table(spark, src, stream=True), within="1 hour")
-    run_until_done(jobs.copy_stream(stream, out, ck, trigger=AVAILABLE_NOW))
-    assert sorted(r.offset for r in spark.read.parquet(out).collect()) == [0, 1]
+    windows = jobs.store_windows(spark, os.path.join(scratch, "w"))
+    minute, start, offset = 60_000, 1_772_409_600_000, 0  # a quarter of an hour begins here
+
+    def arrive(*minutes):
+        nonlocal offset
+        rows = envelope_rows(spark, [enc(invoice("1", CreatedTime=start + m * minute)) for m in minutes], start_offset=offset)
+        offset += len(minutes) - 1  # the last message comes again with the next file
+        write_part(rows, src, f"p{offset}")
+        run_until_done(jobs.windowed_sums(read_topic_table(spark, src, stream=True), windows, ck, "windows", AVAILABLE_NOW))
+        shown = windows.windows().select(F.unix_millis("window_start").alias("at"), "messages")
+        return {(r["at"] - start) // minute: r.messages for r in shown.collect()}
+
+    assert arrive(1, 2, 74) == {}
+    assert arrive(74, 16, 75) == {0: 2}  # now an hour past the end of the first window
+    assert arrive(75, 3, -20) == {0: 3, -30: 1}
+    assert arrive(-20, 17, 89) == {0: 3, -30: 1}
+    windows.close()
+    assert arrive(89) == {0: 3, -30: 1, 15: 2, 60: 1, 75: 2}
+    assert arrive(89, 76) == {0: 3, -30: 1, 15: 2, 60: 1, 75: 3}  # shown once, so it no longer waits
+    arrive(76, 9 * 10 ** 15 // minute)  # a time that only Spark can hold
+
+
+def test_resends_are_found_in_any_order(spark, scratch):
+    rng = random.Random(5)
+    rows = [(None, rng.choice([b"a", b"b", b"", None]), "t", rng.randrange(2), o,
+             BASE_TIME + dt.timedelta(minutes=rng.randrange(0, 3000, 10)), 0) for o in range(300)]
+    messages = spark.createDataFrame(rows, ENVELOPE)
+    resends, src = ResendFilter(spark, os.path.join(scratch, "out")), os.path.join(scratch, "topic")
+    os.makedirs(src)
+    for i, part in enumerate(messages.union(messages.limit(40)).randomSplit([1.0] * 3, seed=1)):
+        write_part(part, src, f"p{i}")
+        run_until_done(jobs.resend_filter(read_topic_table(spark, src, stream=True), resends, os.path.join(scratch, "ck"), AVAILABLE_NOW))
+    expected, last = set(), {}
+    for _, value, _, partition, offset, at, _ in sorted(rows, key=lambda r: (r[5], r[3], r[4])):
+        if not value or value not in last or at - last[value] > dt.timedelta(hours=1):
+            expected.add(offset)
+        last[value] = at
+    got = resends.kept().collect()
+    assert len(got) == len(expected) < 300 and {r.offset for r in got} == expected
+
+
+def test_continuous_trigger_delivers_rate_rows(spark, scratch):
+    rows = spark.readStream.format("rate").option("rowsPerSecond", 20).option("numPartitions", 1).load()
+    rows = rows.selectExpr("'order' AS topic", "0 AS partition", "value AS offset", "CAST(CAST(value AS STRING) AS BINARY) AS value")
+    query = jobs.topic_text(rows, "order", os.path.join(scratch, "ck"), trigger=jobs.CONTINUOUS_ONE_SECOND,
+                            name="continuous_text", fmt="memory")
+    try:
+        until = time.monotonic() + 60
+        while time.monotonic() < until and spark.table("continuous_text").count() < 20:
+            time.sleep(0.5)
+        got = {int(r.value) for r in spark.table("continuous_text").collect()}
+    finally:
+        query.stop()
+    assert len(got) >= 20 and got == set(range(len(got)))
 
 
-def test_merge_table_refuses_another_checkpoint(spark, scratch):
+def test_console_job_runs(spark, scratch):
     src = os.path.join(scratch, "topic")
     os.makedirs(src)
-    write_part(envelope_rows(spark, [enc(invoice("1"))], start_offset=0), src, "a")
-    table = os.path.join(scratch, "latest")
-
-    def run(checkpoint):
-        run_until_done(jobs.invoice_latest_stream(read_topic_table(spark, src, stream=True), table,
-                                                  os.path.join(scratch, checkpoint), trigger=AVAILABLE_NOW))
-
-    run("first")
-    run("first")
-    with pytest.raises(Exception, match="another checkpoint"):
-        run("second")
+    write_part(envelope_rows(spark, [b"a", b"b"], topic="order"), src, "a")
+    query = jobs.topic_text(read_topic_table(spark, src, stream=True), "order", os.path.join(scratch, "ck"), trigger=AVAILABLE_NOW)
+    run_until_done(query)
+    assert sum(p["numInputRows"] for p in query.recentProgress) == 2

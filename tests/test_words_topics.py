@@ -63,7 +63,7 @@ def test_payload_text_keeps_invalid_utf8(spark):
 def test_offset_range_bounds(spark):
     msgs = envelope_rows(spark, [b"m"] * 10, start_offset=0).unionByName(
         envelope_rows(spark, [b"m"] * 5, partition=1, start_offset=0))
-    got = sorted((r.partition, r.offset) for r in offset_range(msgs, {0: 3}, {0: 6}).collect())
+    got = sorted((r.partition, r.offset) for r in offset_range(msgs, {("t", 0): 3, ("u", 0): 9}, {("t", 0): 6}).collect())
     assert got == [(0, 3), (0, 4), (0, 5)] + [(1, i) for i in range(5)]
 
 

@@ -45,9 +45,14 @@ def split_flows(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     return flows, quarantine
 
 
-def decoded_flows(messages: DataFrame) -> DataFrame:
-    """Only the messages that decode completely, with position and the 17 fields."""
-    return split_flows(messages)[0]
+def decoded_flows(messages: DataFrame, *fields: str, dedupe: bool = True) -> DataFrame:
+    """The messages that decode completely: position and the named fields (by default all 17).
+
+    Payloads are decoded where they are read. Only positions and fields are shuffled to drop repeated messages.
+    """
+    decoded = decode_flow_messages(messages, dedupe=False).filter(F.col(_STATUS) == "ok").select(
+        *POSITION, *(fields or NETFLOW_FIELDS))
+    return dedupe_positions(decoded) if dedupe else decoded
 
 
 def with_event_time(flows: DataFrame, column: str = "timestamp_start", alias: str = "event_time") -> DataFrame:
@@ -188,7 +193,7 @@ def late_arrivals(flows: DataFrame, threshold_seconds: float = 300) -> DataFrame
     )
 
 
-def distinct_sources(flows: DataFrame, rsd: float = 0.02) -> DataFrame:
+def distinct_sources(flows: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Flows per exporter with an HyperLogLog++ estimate of distinct source addresses.
 
     The sketch is a mergeable partial aggregate, so no distinct values are shuffled.
@@ -236,14 +241,6 @@ def port_protocol_summary(flows: DataFrame) -> DataFrame:
     )
 
 
-def minute_traffic(flows: DataFrame) -> DataFrame:
-    """Flows, packets and bytes per exporter and one-minute window of flow start time."""
-    t = with_event_time(flows)
-    return t.groupBy("peer_ip_src", truncate_utc(F.col("event_time"), 60).alias("minute")).agg(
-        F.count(F.lit(1)).alias("flows"), F.sum("packets").alias("packets"), F.sum("bytes").alias("bytes")
-    )
-
-
 def sliding_rates(flows: DataFrame, length: str = "5 minutes", slide: str = "1 minute") -> DataFrame:
     """Flows and bytes per destination in sliding event-time windows."""
     t = with_event_time(flows)

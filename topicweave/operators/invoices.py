@@ -87,24 +87,6 @@ def bad_invoice_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-# Reasons for which a message is quarantined yet still parses: its flattened rows are kept, with
-# the unusable fields null, so the flattened output is the same with or without a quarantine.
-PARSEABLE_REASONS = ("bad_field", "key_case")
-
-
-def split_invoice_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(flattened rows, quarantined messages) from one classification of each message.
-
-    Messages rejected as null, malformed, not an object or without lines give no flattened
-    row; those quarantined for a bad field or a wrong-case key are flattened as well.
-    """
-    m = with_reject_reason(dedupe_positions(messages.select(*POSITION, "timestamp", "value")))
-    rejected = m.filter(F.col("reason").isNotNull()).select(*POSITION, "reason", "value")
-    parseable = F.col("reason").isNull() | F.col("reason").isin(*PARSEABLE_REASONS)
-    accepted = with_invoice(m.filter(parseable)).select(*POSITION, "timestamp", "invoice")
-    return flatten_invoices(accepted), rejected
-
-
 # ---------------------------------------------------------------------------------------
 # Latest versions
 # ---------------------------------------------------------------------------------------
@@ -397,31 +379,30 @@ def invoice_cube(latest: DataFrame) -> DataFrame:
 
 
 def store_revenue_partials(parsed: DataFrame) -> DataFrame:
-    """Per message with line rows: StoreID, 15-minute window of ``CreatedTime`` and line revenue.
+    """Per message with line rows: StoreID, event time, 15-minute window of ``CreatedTime`` and line revenue.
 
     A message's rows share its store and creation time, so counting messages per window
-    needs no distinct count: each message contributes one partial row. Creation times beyond
-    what a timestamp can hold have no window.
+    needs no distinct count: each message contributes one partial row. Creation times whose window
+    a timestamp cannot hold are left out.
     """
-    created = _inv("CreatedTime")
-    window_ms = 15 * 60 * 1000
-    start_ms = F.floor(created / F.lit(window_ms)).cast("bigint") * F.lit(window_ms)
+    window_ms, limit = 15 * 60 * 1000, ((1 << 63) - 1) // 1000
+    created = F.when(_inv("CreatedTime").between(-limit + window_ms, limit - window_ms), _inv("CreatedTime"))
     has_rows = F.coalesce(F.size(_lines()), F.lit(0)) > 0
-    in_range = created.between(-9 * 10**15, 9 * 10**15)
-    return parsed.filter(_inv("StoreID").isNotNull() & in_range & has_rows).select(
+    return parsed.filter(_inv("StoreID").isNotNull() & created.isNotNull() & has_rows).select(
         _inv("StoreID").alias("StoreID"),
-        F.timestamp_millis(F.when(in_range, start_ms)).alias("window_start"),
+        F.timestamp_millis(created).alias("event_time"),
+        F.timestamp_millis(created - F.pmod(created, F.lit(window_ms))).alias("window_start"),
         F.lit(1).cast("bigint").alias("messages"),
-        _line_sum("TotalValue", False).alias("revenue"),
+        _line_sum("TotalValue", True).alias("revenue"),
     )
 
 
 def store_revenue_windows(partials: DataFrame) -> DataFrame:
     """Sum message partials per store and window."""
-    return (
-        partials.groupBy("StoreID", "window_start")
-        .agg(F.sum("messages").alias("messages"), F.sum("revenue").alias("revenue"))
-        .select("StoreID", "window_start",
-                (F.col("window_start") + F.expr("INTERVAL 15 MINUTES")).alias("window_end"),
-                "messages", "revenue")
-    )
+    return with_window_end(partials.groupBy("StoreID", "window_start").agg(
+        F.sum("messages").alias("messages"), F.sum("revenue").alias("revenue")))
+
+
+def with_window_end(windows: DataFrame) -> DataFrame:
+    return windows.select("StoreID", "window_start", (F.col("window_start") + F.expr("INTERVAL 15 MINUTES")).alias("window_end"),
+                          "messages", "revenue")

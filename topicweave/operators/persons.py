@@ -11,10 +11,10 @@ from topicweave.schemas import PERSON, POSITION
 from topicweave.sources.topics import dedupe_positions
 
 
-def person_rows(messages: DataFrame, mode: str = "PERMISSIVE") -> DataFrame:
+def person_rows(messages: DataFrame, mode: str = "PERMISSIVE", dedupe: bool = True) -> DataFrame:
     """Position, ``id`` and ``firstname`` per message; null for a null branch or payload."""
-    m = dedupe_positions(messages.select(*POSITION, "timestamp", "value"))
-    return avro_decode(m, PERSON, mode=mode).select(*POSITION, "timestamp", "id", "firstname")
+    m = messages.select(*POSITION, "timestamp", "value")
+    return avro_decode(dedupe_positions(m) if dedupe else m, PERSON, mode=mode).select(*POSITION, "timestamp", "id", "firstname")
 
 
 def latest_by_id(persons: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ def top_words(lines: DataFrame, k: int = 20, column: str = "value") -> DataFrame
     return rank_top(word_counts(lines, column), [F.desc("count"), F.asc("word")], k).select("rank", "word", "count")
 
 
-def distinct_words(lines: DataFrame, rsd: float = 0.02, column: str = "value") -> DataFrame:
+def distinct_words(lines: DataFrame, rsd: float = 0.01, column: str = "value") -> DataFrame:
     """Exact token total and a HyperLogLog++ estimate of distinct tokens, in one pass."""
     return tokens(lines, column).agg(
         F.approx_count_distinct("word", rsd).alias("distinct_words"), F.count(F.lit(1)).alias("tokens")

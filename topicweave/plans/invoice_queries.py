@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from topicweave.operators import invoices as ops
-from topicweave.operators import topics as topic_ops
 from topicweave.operators.cards import ALERT
 from topicweave.plans.common import RunFolders, topic
 from topicweave.schemas import POSITION
@@ -14,7 +13,7 @@ from topicweave.sinks import write_topic_table
 from topicweave.streaming import jobs
 from topicweave.streaming.batch_table import BatchTable
 from topicweave.streaming.card_alerts import card_misuse_stream
-from topicweave.streaming.merge_table import MergeTable
+from topicweave.streaming.dedupe import ResendFilter
 from topicweave.streaming.quarantine import InvoiceTables, invoice_tables_stream
 from topicweave.streaming.runner import AVAILABLE_NOW, run_until_done
 
@@ -66,12 +65,9 @@ def invoice_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def invoice_bad_messages(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Quarantine table of messages that cannot be parsed or flattened, with the first reason; the line items
-    of all others are written as JSON-lines files beside it."""
-    run = RunFolders(spark, "invoice_bad_messages", folder)
-    q = jobs.invoice_flatten_with_quarantine(_messages(spark, data_dir, stream=True), run.output("lines"),
-                                             run.output("quarantine"), run.checkpoint(), trigger=AVAILABLE_NOW)
-    run_until_done(q)
-    return spark.read.parquet(run.output("quarantine")).select(*POSITION, "reason", "value")
+    of all others go to a table beside it."""
+    tables = _into_tables(spark, data_dir, RunFolders(spark, "invoice_bad_messages", folder))
+    return tables.rejected.rows().select(*POSITION, "reason", "value")
 
 
 def invoice_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,18 +76,12 @@ def invoice_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def invoice_latest_upsert_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """The same table maintained by a streaming merge (one snapshot per micro-batch)."""
+    """The same table maintained by a stream, whose batches add the versions of their own invoices."""
     run = RunFolders(spark, "invoice_latest_upsert", folder)
-    q = jobs.invoice_latest_stream(_messages(spark, data_dir, stream=True), run.output(), run.checkpoint(),
-                                   trigger=AVAILABLE_NOW)
-    run_until_done(q)
-    latest = spark.read.parquet(_latest_snapshot(spark, run.output()))
-    return ops.latest_invoice_table(latest)
-
-
-def _latest_snapshot(spark: SparkSession, table: str) -> str:
-    versions = MergeTable(spark, table, StructType([])).committed_versions()
-    return f"{table}/v={versions[-1]:012d}"
+    table = jobs.latest_invoices_table(spark, run.output())
+    run_until_done(jobs.latest_stream(_messages(spark, data_dir, stream=True), table, run.checkpoint(),
+                                      "invoice_latest_upsert", AVAILABLE_NOW))
+    return ops.latest_invoice_table(table.rows())
 
 
 def invoice_resend_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,18 +145,22 @@ def invoice_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_revenue_windows(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Streaming revenue per store and 15-minute window of creation time; late invoices
-    update their window. Returns the table after the stream has consumed the topic."""
+    """Streaming revenue per store and 15-minute window of creation time, each held back for an hour of event
+    time or until the input ends; late invoices update their window."""
     run = RunFolders(spark, "store_revenue_windows", folder)
-    q = jobs.store_revenue_stream(_messages(spark, data_dir, stream=True), run.output(), run.checkpoint(),
-                                  trigger=AVAILABLE_NOW)
-    run_until_done(q)
-    return MergeTable(spark, run.output(), jobs.STORE_WINDOW_SCHEMA).current()
-
-
-def invoice_stream_dedup(spark: SparkSession, data_dir: str, horizon_seconds: int = 3600) -> DataFrame:
-    """Messages kept after dropping payloads already seen within the horizon."""
-    return topic_ops.payload_dedupe(_messages(spark, data_dir), horizon_seconds)
+    windows = jobs.store_windows(spark, run.output())
+    run_until_done(jobs.windowed_sums(_messages(spark, data_dir, stream=True), windows, run.checkpoint(),
+                                      "store_revenue_windows", AVAILABLE_NOW))
+    windows.close()
+    return ops.with_window_end(windows.windows())
+
+
+def invoice_stream_dedup(spark: SparkSession, data_dir: str, horizon_seconds: int = 3600, folder: str | None = None) -> DataFrame:
+    """Messages kept by a stream that drops payloads already seen within the horizon."""
+    run = RunFolders(spark, "invoice_stream_dedup", folder)
+    resends = ResendFilter(spark, run.output(), horizon_seconds)
+    run_until_done(jobs.resend_filter(_messages(spark, data_dir, stream=True), resends, run.checkpoint(), AVAILABLE_NOW))
+    return resends.kept()
 
 
 def invoice_flatten_batch(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,9 +32,12 @@ def netflow_synthetic(
 ) -> DataFrame:
     """Synthetic flow records with their Avro encoding, repeated ``cycles`` times.
 
+    ``cycles=0`` repeats the set without end, as a stream.
     When ``target`` (a topic-table folder) or ``bootstrap_servers`` (Kafka) is given the
     values are also published as keyless messages to the ``netflow`` topic in one job.
     """
+    if cycles == 0:
+        return ops.netflow_stream(spark, ranges(spark, data_dir), n, seed, writer_id=writer_id)
     rows = ops.netflow_records(spark, ranges(spark, data_dir), n, cycles, seed, writer_id)
     if target:
         write_topic_table(rows.select("value"), target, "netflow")

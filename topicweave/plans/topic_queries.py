@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -54,7 +56,7 @@ def topic_text_continuous(spark: SparkSession, data_dir: str, topic_name: str =
     run = RunFolders(spark, "topic_text_continuous", folder)
     src = topic(spark, data_dir, "plain_messages", stream=True)
     q = jobs.topic_text(src, topic_name, run.checkpoint(), output=run.output(), trigger=AVAILABLE_NOW,
-                        fmt="parquet", name="topic_text_continuous")
+                        fmt="parquet", name="topic_text_continuous", once=False)
     run_until_done(q)
     return spark.read.schema(TEXT_SCHEMA).parquet(run.output())
 
@@ -73,8 +75,9 @@ def topic_dump_from_beginning(spark: SparkSession, data_dir: str, table: str = "
 
 
 def topic_offset_range(spark: SparkSession, data_dir: str, tables: list[str] | None = None,
-                       starts: dict[int, int] | None = None, ends: dict[int, int] | None = None) -> DataFrame:
-    """Bounded read between start (inclusive) and end (exclusive) offsets per partition.
+                       starts: dict[tuple[str, int], int] | None = None,
+                       ends: dict[tuple[str, int], int] | None = None) -> DataFrame:
+    """Bounded read between start (inclusive) and end (exclusive) offsets per (topic, partition).
 
     Defaults read every topic table from its earliest to one past its latest offset.
     """
@@ -142,9 +145,8 @@ def topic_archive_parquet(spark: SparkSession, data_dir: str, folder: str | None
     ]
     for q in started:
         run_until_done(q)
-    out = spark.read.parquet(run.output(TOPIC_TABLES[0]))
-    for name in TOPIC_TABLES[1:]:
-        out = out.unionByName(spark.read.parquet(run.output(name)))
+    parts = [spark.read.schema(jobs.ARCHIVE_SCHEMA).parquet(run.output(name)) for name in TOPIC_TABLES]
+    out = reduce(DataFrame.unionByName, parts)
     return typed(out, jobs.ARCHIVE_SCHEMA)
 
 

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from topicweave.operators import words as ops
 from topicweave.plans.common import RunFolders, lines
 from topicweave.streaming import jobs
-from topicweave.streaming.merge_table import MergeTable
 from topicweave.streaming.runner import AVAILABLE_NOW, run_until_done
 
 
@@ -18,7 +17,7 @@ def word_count_running(spark: SparkSession, data_dir: str, folder: str | None =
     q = jobs.running_word_count(lines(spark, data_dir, stream=True), run.checkpoint(), table=run.output(),
                                 trigger=AVAILABLE_NOW)
     run_until_done(q)
-    return MergeTable(spark, run.output(), jobs.WORD_COUNT_SCHEMA).current()
+    return jobs.last_word_counts(spark, run.output())
 
 
 def word_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,7 +56,7 @@ def read_topic_tables(spark: SparkSession, paths: list[str], stream: bool = Fals
     return out
 
 
-def dedupe_positions(df: DataFrame, within: str | None = None) -> DataFrame:
+def dedupe_positions(df: DataFrame) -> DataFrame:
     """Keep one row per (topic, partition, offset).
 
     An archive may hold a message twice; rows equal in position are exact copies, so on a
@@ -64,48 +64,30 @@ def dedupe_positions(df: DataFrame, within: str | None = None) -> DataFrame:
     aggregate that combines map-side, whatever the column types. Project to the needed
     columns first so the shuffle carries only them.
 
-    On a stream the default keeps one state entry per position, which is exact however far
-    apart the copies arrive (use the RocksDB state store at scale). ``within`` (for example
-    ``"1 day"``) bounds the state instead: copies are dropped when they arrive within that
-    event-time delay of each other, and state older than the watermark is removed.
+    On a stream this keeps one state entry per position, which is exact however far apart the copies
+    arrive (use the RocksDB state store at scale). Jobs that write tables with positions need no
+    state: see ``streaming.batch_table.unseen``.
     """
-    if df.isStreaming:
-        if within:
-            return df.withWatermark("timestamp", within).dropDuplicatesWithinWatermark(POSITION)
-        return df.dropDuplicates(POSITION)
-    return df.distinct()
+    return df.dropDuplicates(POSITION) if df.isStreaming else df.distinct()
 
 
 def offset_range(
     df: DataFrame,
-    starts: dict[int, int] | None = None,
-    ends: dict[int, int] | None = None,
+    starts: dict[tuple[str, int], int] | None = None,
+    ends: dict[tuple[str, int], int] | None = None,
 ) -> DataFrame:
-    """Rows with ``start <= offset < end`` per partition.
+    """Rows with ``start <= offset < end`` per topic partition.
 
-    ``starts`` (inclusive) and ``ends`` (exclusive) map partition numbers to offsets; a
+    ``starts`` (inclusive) and ``ends`` (exclusive) map (topic, partition) to offsets; a
     partition without an entry is unbounded on that side, which is the same as the earliest
-    and one past the latest offset present. The condition is a disjunction of simple
-    comparisons, so Parquet scans can use it to skip row groups.
+    and one past the latest offset present. Each bound leaves other partitions alone, and Parquet
+    scans can use the comparisons to skip row groups.
     """
-    starts = starts or {}
-    ends = ends or {}
-    parts = sorted(set(starts) | set(ends))
-    if not parts:
-        return df
-    conds = []
-    for p in parts:
-        c = F.col("partition") == F.lit(p)
-        if p in starts:
-            c = c & (F.col("offset") >= F.lit(starts[p]))
-        if p in ends:
-            c = c & (F.col("offset") < F.lit(ends[p]))
-        conds.append(c)
-    conds.append(~F.col("partition").isin(parts))
-    cond = conds[0]
-    for c in conds[1:]:
-        cond = cond | c
-    return df.filter(cond)
+    bounds = [(key, F.col("offset") >= at) for key, at in (starts or {}).items()]
+    bounds += [(key, F.col("offset") < at) for key, at in (ends or {}).items()]
+    for (topic, partition), inside in bounds:
+        df = df.filter((F.col("topic") != topic) | (F.col("partition") != partition) | inside)
+    return df
 
 
 def kafka_options(

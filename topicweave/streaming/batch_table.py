@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from topicweave.session import path_exists
+from topicweave.schemas import POSITION
+from topicweave.session import list_children, path_exists
 
 BATCH = "batch"
 
@@ -42,13 +43,20 @@ class BatchTable:
         ``within`` lists values of the first partition column; other folders are not even listed.
         """
         schema = StructType([*self.schema.fields, StructField(BATCH, LongType())])
-        paths = [self.path] if within is None else [f"{self.path}/{self.by[0]}={v}" for v in within]
-        paths = [p for p in paths if path_exists(self.spark, p)]
+        if within is None:
+            paths = [self.path] if path_exists(self.spark, self.path) else []
+        else:
+            names = {f"{self.by[0]}={v}" for v in within}
+            paths = [f"{self.path}/{n}" for n in list_children(self.spark, self.path) if n in names]
         if not paths:
             return self.spark.createDataFrame([], schema)
         rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths).select(*schema.names)
         return rows if before is None else rows.filter(F.col(BATCH) < before)
 
+    def folders(self) -> list[str]:
+        """The values of the first partition column, as text."""
+        return [n.partition("=")[2] for n in list_children(self.spark, self.path) if n.startswith(f"{self.by[0]}=")]
+
     def rows(self) -> DataFrame:
         return self.read().drop(BATCH)
 
@@ -60,3 +68,17 @@ class BatchTable:
         for k in keys:
             same &= F.col(k).eqNullSafe(F.col(f"_{k}"))
         return rows.join(last, same, "left_semi").drop(BATCH)
+
+
+def unseen(batch: DataFrame, batch_id: int, *tables: BatchTable, within: Sequence | None = None) -> DataFrame:
+    """One row of ``batch`` per message position that no earlier batch in ``tables`` holds.
+
+    An archive may repeat a message, now or much later. The stream needs no state for that: the tables
+    themselves know their positions, and only files whose offsets overlap those of the batch are read.
+    """
+    low, high = batch.agg(F.min("offset"), F.max("offset")).first()
+    once = batch.dropDuplicates(POSITION)
+    for table in tables:
+        known = table.read(before=batch_id, within=within).filter(F.col("offset").between(low, high))
+        once = once.join(known.select(*POSITION), POSITION, "left_anti")
+    return once

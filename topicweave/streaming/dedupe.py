@@ -1,102 +1,47 @@
-"""Streaming removal of producer resends with state kept only for a time horizon.
+"""Streaming removal of producer resends, exact for any order and any batches.
 
-A message is dropped when the previous message with the byte-identical payload, in
-(timestamp, partition, offset) order, is at most ``horizon_seconds`` older. Null and empty
-payloads always pass; repeated positions count once.
-
-The stream is grouped by payload (``applyInPandasWithState``). Each group keeps the time of
-the last message it has decided and the messages the watermark has not passed yet. When the
-watermark passes a message, no earlier message can still arrive, so buffered messages are
-decided in order then: the result does not depend on how the input is cut into batches.
-After the watermark passes the last decided time plus the horizon, the group's state is
-removed, so the state holds only payloads seen within the horizon plus the watermark delay.
+A message is dropped when an earlier one with the same payload lies at most a horizon before it, in the order of
+(timestamp, partition, offset). A late message can only add to what is dropped, never take back. So the
+messages and the dropped positions are two growing tables, and a batch decides about its own messages and
+the stored ones within a horizon of them. Older payloads are never looked at, and the stream holds no state.
 """
 
 from __future__ import annotations
 
-import json
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import BinaryType, IntegerType, LongType, StringType, StructField, StructType
-
-_OUT = StructType(
-    [
-        StructField("key", BinaryType()),
-        StructField("value", BinaryType()),
-        StructField("topic", StringType()),
-        StructField("partition", IntegerType()),
-        StructField("offset", LongType()),
-        StructField("ts_us", LongType()),
-    ]
-)
-
-_STATE = StructType([StructField("last_us", LongType()), StructField("pending", StringType())])
-
-# The state function runs in Python workers; ship this module with the task so executors need
-# nothing installed beyond pandas and pyarrow.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def _decider(horizon_us: int):
-    def decide(group_key, batches, state):
-        last_us, pending = None, {}
-        if state.exists:
-            last_us, pending_json = state.get
-            pending = {(p[1], p[2], p[3]): p for p in json.loads(pending_json)}
-        blank = bool(group_key[0])
-        payload = None if blank else bytes(group_key[1])
-        for pdf in batches:
-            for row in pdf.itertuples(index=False):
-                pos = (row.topic, int(row.partition), int(row.offset))
-                key = None if row.key is None else bytes(row.key).hex()
-                empty = bool(row.empty)
-                pending.setdefault(pos, [int(row.ts_us), row.topic, int(row.partition), int(row.offset), key, empty])
-        watermark_us = state.getCurrentWatermarkMs() * 1000
-        ready = sorted((p for p in pending.values() if p[0] <= watermark_us), key=lambda p: (p[0], p[2], p[3]))
-        out = []
-        for ts, topic, part, off, key, empty in ready:
-            if blank or last_us is None or ts - last_us > horizon_us:
-                value = payload if not blank else (b"" if empty else None)
-                out.append((None if key is None else bytes.fromhex(key), value, topic, part, off, ts))
-            last_us = ts if last_us is None else max(last_us, ts)
-            del pending[(topic, part, off)]
-        if pending:
-            state.update((last_us, json.dumps(list(pending.values()))))
-            state.setTimeoutTimestamp(max(min(p[0] for p in pending.values()) // 1000, state.getCurrentWatermarkMs() + 1))
-        elif last_us is not None and not blank and last_us + horizon_us > watermark_us:
-            state.update((last_us, "[]"))
-            state.setTimeoutTimestamp(max((last_us + horizon_us) // 1000 + 1, state.getCurrentWatermarkMs() + 1))
-        else:
-            state.remove()
-        if out:
-            yield pd.DataFrame(out, columns=[f.name for f in _OUT.fields])
-
-    return decide
-
 
-def drop_resends(messages: DataFrame, horizon_seconds: int = 3600, delay: str = "1 hour") -> DataFrame:
-    """Streaming (or batch) payload de-duplication; ``delay`` is the watermark delay, the
-    longest time a message may arrive behind the latest message time seen."""
-    blank = F.col("value").isNull() | (F.octet_length("value") == 0)
-    group = F.when(blank, F.encode(F.concat_ws(":", "topic", "partition", "offset"), "UTF-8")).otherwise(F.col("value"))
-    m = (
-        messages.select(
-            "key", "topic", "partition", "offset", "timestamp",
-            blank.alias("blank"),
-            group.alias("group"),
-            (F.col("value").isNotNull() & (F.octet_length("value") == 0)).alias("empty"),
-            F.unix_micros("timestamp").alias("ts_us"),
-        )
-        .withWatermark("timestamp", delay)
-    )
-    kept = m.groupBy("blank", "group").applyInPandasWithState(
-        _decider(horizon_seconds * 1_000_000), _OUT, _STATE, "append", GroupStateTimeout.EventTimeTimeout
-    )
-    return kept.select(
-        "key", "value", "topic", "partition", "offset", F.timestamp_micros("ts_us").alias("timestamp")
-    )
+from topicweave.operators.scans import largest_before
+from topicweave.schemas import POSITION
+from topicweave.streaming.batch_table import BATCH, BatchTable, unseen
+
+DAY_US = 86_400_000_000
+MESSAGE = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+ORDER = ["timestamp", "partition", "offset"]
+
+
+class ResendFilter:
+    """The kept messages under one folder; :meth:`take` is for ``foreachBatch``."""
+
+    def __init__(self, spark: SparkSession, path: str, horizon_seconds: int = 3600):
+        self.horizon_us = horizon_seconds * 1_000_000
+        self.arrived = BatchTable(spark, f"{path}/messages", f"{MESSAGE}, day long", by=["day"])
+        self.dropped = BatchTable(spark, f"{path}/dropped", "topic string, partition int, offset long")
+
+    def take(self, batch: DataFrame, batch_id: int) -> None:
+        at = F.unix_micros("timestamp")
+        self.arrived.write(unseen(batch, batch_id, self.arrived).withColumn("day", F.floor(at / DAY_US).cast("long")), batch_id)
+        mine = F.col(BATCH) == batch_id
+        reach = F.sequence(*[F.floor((at + k * self.horizon_us) / DAY_US).cast("long") for k in (-1, 1)])
+        days = [r[0] for r in self.arrived.read().filter(mine).select(F.explode(reach)).distinct().collect()]
+        near = self.arrived.read(within=days).filter(
+            (F.col(BATCH) <= batch_id) & (F.octet_length("value") > 0)).withColumn("payload", F.sha2("value", 256))
+        touched = near.filter(mine).select("payload").distinct()
+        copies = near.select("payload", *POSITION, "timestamp").join(touched, "payload", "left_semi")
+        scanned = largest_before(copies, ["payload"], ORDER, F.floor(F.unix_micros("timestamp") / DAY_US), F.col("timestamp"), "previous")
+        self.dropped.write(scanned.filter(
+            F.unix_micros("timestamp") - F.unix_micros("previous") <= self.horizon_us), batch_id)
+
+    def kept(self) -> DataFrame:
+        gone = self.dropped.rows().distinct()
+        return self.arrived.rows().drop("day").join(gone, POSITION, "left_anti").select("key", "value", *POSITION, "timestamp")

@@ -7,7 +7,9 @@ callers stop it explicitly (see :mod:`topicweave.streaming.runner`).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import (
@@ -23,16 +25,18 @@ from pyspark.sql.types import (
 )
 
 from topicweave.functions.avro import AvroRecord, avro_decode, decoded_struct
+from topicweave.functions.timeparse import truncate_utc
 from topicweave.operators import flows as flow_ops
 from topicweave.operators import invoices as inv_ops
 from topicweave.operators import persons as person_ops
 from topicweave.operators import topics as topic_ops
 from topicweave.operators import words as word_ops
-from topicweave.schemas import ENVELOPE, NETFLOW_FIELDS, POSITION
+from topicweave.schemas import ENVELOPE, NETFLOW, POSITION
 from topicweave.sources.topics import dedupe_positions
-from topicweave.streaming.dedupe import drop_resends
-from topicweave.streaming.merge_table import MergeTable, upsert_by_key
+from topicweave.streaming.batch_table import BatchTable, unseen
+from topicweave.streaming.dedupe import ResendFilter
 from topicweave.streaming.runner import Trigger, start_stream
+from topicweave.streaming.windows import HeldWindows
 
 ONE_MINUTE: Trigger = {"processingTime": "1 minute"}
 TWENTY_SECONDS: Trigger = {"processingTime": "20 seconds"}
@@ -49,39 +53,39 @@ def invoice_json_files(messages: DataFrame, output: str, checkpoint: str, trigge
     return start_stream(flat, name=name, checkpoint=checkpoint, fmt="json", path=output, trigger=trigger)
 
 
-def invoice_quarantine_files(messages: DataFrame, output: str, checkpoint: str, trigger: Trigger | None = ONE_MINUTE,
-                             name: str = "invoice_quarantine") -> StreamingQuery:
-    """Append rejected invoice messages, with their reason, to a Parquet quarantine table."""
-    bad = inv_ops.bad_invoice_messages(messages)
-    return start_stream(bad, name=name, checkpoint=checkpoint, fmt="parquet", path=output, trigger=trigger)
-
-
 def running_word_count(lines: DataFrame, checkpoint: str, table: str | None = None, trigger: Trigger | None = None,
                        name: str = "word_count_running", console_rows: int = 20) -> StreamingQuery:
     """Running counts of space-separated words, re-emitted in full after every batch.
 
     The counts live in the checkpointed state, so a restart continues them. The complete
     table goes to the console, or to a table folder when ``table`` is given (file sinks do
-    not accept complete mode, so each batch commits a new snapshot).
+    not accept complete mode, so each batch writes the whole table; :func:`last_word_counts` reads the last).
     """
     counts = word_ops.word_counts(lines)
     if table is None:
         return start_stream(counts, name=name, checkpoint=checkpoint, fmt="console", mode="complete", trigger=trigger,
                             options={"numRows": str(console_rows), "truncate": "false"})
-    sink = MergeTable(lines.sparkSession, table, WORD_COUNT_SCHEMA)
+    sink = BatchTable(lines.sparkSession, table, WORD_COUNT_SCHEMA)
     return start_stream(counts, name=name, checkpoint=checkpoint, mode="complete", trigger=trigger,
-                        foreach_batch=sink.replacer())
+                        foreach_batch=sink.write)
+
+
+def last_word_counts(spark: SparkSession, table: str) -> DataFrame:
+    rows = BatchTable(spark, table, WORD_COUNT_SCHEMA).read()
+    last = rows.agg(F.max("batch")).first()[0]
+    return rows.filter(F.col("batch") == last).drop("batch")
 
 
 def topic_text(messages: DataFrame, topic: str | None, checkpoint: str, output: str | None = None,
-               trigger: Trigger | None = None, name: str = "topic_text_console", fmt: str = "console") -> StreamingQuery:
+               trigger: Trigger | None = None, name: str = "topic_text_console", fmt: str = "console",
+               once: bool = True) -> StreamingQuery:
     """Payloads of one topic as text, appended to the console (default) or to files.
 
-    A continuous trigger needs a map-only query, so the position de-duplication (a stateful
-    step) is left out when one is requested.
+    ``once`` drops repeated positions, which only an archive has. It needs state, so a continuous trigger
+    runs without it.
     """
     m = messages if topic is None else messages.filter(F.col("topic") == F.lit(topic))
-    if not (trigger and "continuous" in trigger):
+    if once and not (trigger and "continuous" in trigger):
         m = dedupe_positions(m.select(*POSITION, "value"))
     out = topic_ops.payload_text(m)
     return start_stream(out, name=name, checkpoint=checkpoint, fmt=fmt, path=output, trigger=trigger)
@@ -111,33 +115,38 @@ STORE_WINDOW_SCHEMA = StructType(
     [
         StructField("StoreID", StringType()),
         StructField("window_start", TimestampType()),
-        StructField("window_end", TimestampType()),
         StructField("messages", LongType()),
         StructField("revenue", DoubleType()),
     ]
 )
 
 
-def store_revenue_stream(messages: DataFrame, table: str, checkpoint: str, trigger: Trigger | None = None,
-                         name: str = "store_revenue_windows") -> StreamingQuery:
-    """Revenue per store and 15-minute window of invoice creation time, upserted per batch.
+def store_windows(spark: SparkSession, path: str, delay_seconds: int = 3600) -> HeldWindows:
+    """Revenue per store and 15-minute window of invoice creation time, held back for an hour."""
+    return HeldWindows(spark, path, lambda m: inv_ops.store_revenue_partials(inv_ops.parsed_invoices(m, dedupe=False)),
+                       STORE_WINDOW_SCHEMA, "StoreID", 900, delay_seconds)
 
-    The aggregation runs in update mode: each batch emits the windows it changed with their
-    full totals, and the table replaces those rows. State is one row per (store, window),
-    which the fixed set of stores and time span bounds, so late invoices of any age still
-    update their window instead of being dropped by a watermark.
-    """
-    partials = inv_ops.store_revenue_partials(inv_ops.parsed_invoices(messages))
-    windows = inv_ops.store_revenue_windows(partials)
-    sink = MergeTable(messages.sparkSession, table, STORE_WINDOW_SCHEMA)
-    return start_stream(windows, name=name, checkpoint=checkpoint, mode="update", trigger=trigger,
-                        foreach_batch=sink.merger(upsert_by_key(["StoreID", "window_start"])))
+
+def minute_windows(spark: SparkSession, path: str, delay_seconds: int = 600) -> HeldWindows:
+    """Flows, packets and bytes per exporter and minute of flow start, held back for ten minutes."""
+    def measure(messages: DataFrame) -> DataFrame:
+        flows = flow_ops.with_event_time(flow_ops.decoded_flows(messages, dedupe=False))
+        return flows.select("peer_ip_src", "event_time", truncate_utc(F.col("event_time"), 60).alias("window_start"),
+                            F.lit(1).cast("long").alias("flows"), "packets", "bytes")
+
+    return HeldWindows(spark, path, measure, MINUTE_TRAFFIC_SCHEMA, "peer_ip_src", 60, delay_seconds)
+
+
+def windowed_sums(messages: DataFrame, windows: HeldWindows, checkpoint: str, name: str,
+                  trigger: Trigger | None = None) -> StreamingQuery:
+    """Keep the windows up to date from a topic; call ``windows.close()`` when a run over an archive has ended."""
+    return start_stream(messages, name=name, checkpoint=checkpoint, trigger=trigger, foreach_batch=windows.take)
 
 
 MINUTE_TRAFFIC_SCHEMA = StructType(
     [
         StructField("peer_ip_src", StringType()),
-        StructField("minute", TimestampType()),
+        StructField("window_start", TimestampType()),
         StructField("flows", LongType()),
         StructField("packets", LongType()),
         StructField("bytes", LongType()),
@@ -145,17 +154,6 @@ MINUTE_TRAFFIC_SCHEMA = StructType(
 )
 
 
-def flow_minute_stream(messages: DataFrame, table: str, checkpoint: str, trigger: Trigger | None = None,
-                       name: str = "flow_minute_traffic") -> StreamingQuery:
-    """Flows, packets and bytes per exporter and minute of flow start, upserted per batch
-    (update mode; later flows update their minute)."""
-    flows = flow_ops.decoded_flows(messages)
-    per_minute = flow_ops.minute_traffic(flows)
-    sink = MergeTable(messages.sparkSession, table, MINUTE_TRAFFIC_SCHEMA)
-    return start_stream(per_minute, name=name, checkpoint=checkpoint, mode="update", trigger=trigger,
-                        foreach_batch=sink.merger(upsert_by_key(["peer_ip_src", "minute"])))
-
-
 ARCHIVE_SCHEMA = StructType(list(ENVELOPE.fields) + [StructField("date", DateType())])
 
 
@@ -200,30 +198,55 @@ def flow_zone_enrich(messages: DataFrame, ranges: DataFrame, output: str, checkp
     """Decoded flows tagged with the range, zone and site of both addresses, appended to
     Parquet. Each micro-batch is joined with the static range table (broadcast when small);
     the file sink's commit log makes a restart lose and repeat no row."""
-    enriched = flow_ops.enrich_zones(flow_ops.decoded_flows(messages), ranges)
+    enriched = flow_ops.enrich_zones(flow_ops.decoded_flows(messages, "ip_src", "ip_dst", "bytes"), ranges)
     return start_stream(enriched, name=name, checkpoint=checkpoint, fmt="parquet", path=output, trigger=trigger)
 
 
-def invoice_latest_stream(messages: DataFrame, table: str, checkpoint: str, trigger: Trigger | None = None,
-                          name: str = "invoice_latest_upsert") -> StreamingQuery:
-    """Merge each batch's invoice versions into the latest-version table keyed by invoice number.
+class LatestTable:
+    """One merged row per key, from the partial rows that each batch of a stream adds.
 
-    Positions are de-duplicated by checkpointed state, so every message is merged once; a
-    replayed batch finds its version committed and changes nothing.
+    ``partial`` turns messages into at most one row per key, and ``merge`` joins such rows; both may run in any
+    order. A batch writes its own keys only, and reading merges what the batches hold.
     """
-    parsed = inv_ops.parsed_invoices(messages)
-    versions = parsed.select(
-        F.col("invoice").getField("InvoiceNumber").alias("InvoiceNumber"), *POSITION, "timestamp", "invoice",
-        F.lit(1).cast("bigint").alias("versions"),
-    ).filter(F.col("InvoiceNumber").isNotNull())
-    schema = versions.schema
-    sink = MergeTable(messages.sparkSession, table, schema)
 
-    def merge(current: DataFrame, batch: DataFrame) -> DataFrame:
-        return inv_ops.merge_invoice_versions(current.unionByName(batch)).select(*schema.fieldNames())
+    def __init__(self, spark: SparkSession, path: str, partial: Callable[[DataFrame], DataFrame],
+                 merge: Callable[[DataFrame], DataFrame]):
+        self.spark, self.path, self.partial, self.merge = spark, path, partial, merge
+        self.positions = BatchTable(spark, f"{path}/positions", "topic string, partition int, offset long")
+        self.parts = BatchTable(spark, f"{path}/parts", partial(spark.createDataFrame([], ENVELOPE)).schema)
+
+    def take(self, batch: DataFrame, batch_id: int) -> None:
+        fresh = unseen(batch, batch_id, self.positions).persist()
+        try:
+            self.parts.write(self.partial(fresh), batch_id)
+            self.positions.write(fresh, batch_id)
+        finally:
+            fresh.unpersist()
+
+    def rows(self) -> DataFrame:
+        return self.merge(self.parts.rows())
+
+
+def latest_invoices_table(spark: SparkSession, path: str) -> LatestTable:
+    """The latest version of each invoice number and the number of its versions."""
+    def versions(messages: DataFrame) -> DataFrame:
+        return inv_ops.merge_invoice_versions(inv_ops.parsed_invoices(messages, dedupe=False).select(
+            F.col("invoice").getField("InvoiceNumber").alias("InvoiceNumber"), *POSITION, "timestamp", "invoice",
+            F.lit(1).cast("bigint").alias("versions")).filter(F.col("InvoiceNumber").isNotNull()))
+
+    return LatestTable(spark, path, versions, inv_ops.merge_invoice_versions)
+
 
-    return start_stream(versions, name=name, checkpoint=checkpoint, trigger=trigger,
-                        foreach_batch=sink.merger(merge))
+def latest_persons_table(spark: SparkSession, path: str) -> LatestTable:
+    """The latest name of each person id, with its messages and names."""
+    return LatestTable(spark, path, lambda m: person_ops.person_versions(person_ops.person_rows(m, dedupe=False)),
+                       person_ops.merge_person_versions)
+
+
+def latest_stream(messages: DataFrame, table: LatestTable, checkpoint: str, name: str,
+                  trigger: Trigger | None = None) -> StreamingQuery:
+    """Merge a topic into a table of latest rows."""
+    return start_stream(messages, name=name, checkpoint=checkpoint, trigger=trigger, foreach_batch=table.take)
 
 
 RENDERED_SCHEMA = StructType(
@@ -244,30 +267,6 @@ def topic_dump(messages: DataFrame, output: str | None, checkpoint: str, trigger
     return start_stream(rendered, name=name, checkpoint=checkpoint, fmt=fmt, path=output, trigger=trigger)
 
 
-def flows_with_quarantine(messages: DataFrame, flows_out: str, quarantine_out: str, checkpoint: str,
-                          trigger: Trigger | None = None, name: str = "flow_decode_quarantine") -> StreamingQuery:
-    """Decode each batch once and write decoded flows and quarantined messages side by side.
-
-    Both outputs of a batch go to folders named by batch id and are overwritten on replay,
-    so no message is lost or lands in both.
-    """
-    m = dedupe_positions(messages.select(*POSITION, "value"))
-    d = flow_ops.decode_flow_messages(m, dedupe=False)
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            batch.filter(F.col("_decode_status") == "ok").select(*POSITION, *NETFLOW_FIELDS).write.mode(
-                "overwrite").parquet(f"{flows_out.rstrip('/')}/batch={batch_id:012d}")
-            batch.filter(F.col("_decode_status") != "ok").select(
-                *POSITION, "value", F.col("_decode_status").alias("reason")).write.mode("overwrite").parquet(
-                f"{quarantine_out.rstrip('/')}/batch={batch_id:012d}")
-        finally:
-            batch.unpersist()
-
-    return start_stream(d, name=name, checkpoint=checkpoint, trigger=trigger, foreach_batch=write_batch)
-
-
 QUARANTINE_SCHEMA = StructType(
     [
         StructField("topic", StringType()),
@@ -279,49 +278,28 @@ QUARANTINE_SCHEMA = StructType(
 )
 
 
-def resend_filter(messages: DataFrame, output: str, checkpoint: str, horizon_seconds: int = 3600,
-                  delay: str = "1 hour", trigger: Trigger | None = None, name: str = "invoice_stream_dedup") -> StreamingQuery:
-    """Drop producer resends (same payload within the horizon) and append the kept messages
-    to a topic table. Dedup state lives only for the horizon plus the watermark delay."""
-    kept = drop_resends(messages, horizon_seconds, delay)
-    return start_stream(kept, name=name, checkpoint=checkpoint, fmt="parquet", path=output, trigger=trigger)
-
+def flow_tables(spark: SparkSession, flows: str, quarantine: str) -> tuple[BatchTable, BatchTable]:
+    return BatchTable(spark, flows, StructType([*[ENVELOPE[c] for c in POSITION], *NETFLOW.spark_schema.fields])), BatchTable(spark, quarantine, QUARANTINE_SCHEMA)
 
-def invoice_flatten_with_quarantine(messages: DataFrame, flat_output: str, quarantine_output: str, checkpoint: str,
-                                    trigger: Trigger | None = ONE_MINUTE,
-                                    name: str = "invoice_flatten_quarantine") -> StreamingQuery:
-    """Classify each micro-batch of invoice messages once: rejected messages go to a Parquet
-    quarantine with their reason, parsed ones continue to JSON-lines files of line items.
 
-    Both outputs of a batch are written to folders named by batch id and overwritten on
-    replay, so a restart loses and repeats nothing. Positions are de-duplicated across
-    batches by checkpointed state before the batch is split.
-    """
-    m = dedupe_positions(messages.select(*POSITION, "timestamp", "value"))
+def flows_with_quarantine(messages: DataFrame, flows_out: str, quarantine_out: str, checkpoint: str,
+                          trigger: Trigger | None = None, name: str = "flow_decode_quarantine") -> StreamingQuery:
+    """Decode each batch once; every message lands in the flow table or, with a reason, in the quarantine."""
+    flows, quarantine = flow_tables(messages.sparkSession, flows_out, quarantine_out)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        fresh = unseen(batch.select(*POSITION, "value"), batch_id, flows, quarantine)
+        decoded = flow_ops.decode_flow_messages(fresh, dedupe=False).withColumn("reason", F.col("_decode_status")).persist()
         try:
-            flat, rejected = inv_ops.split_invoice_messages(batch)
-            flat.write.mode("overwrite").json(f"{flat_output.rstrip('/')}/batch={batch_id:012d}")
-            rejected.write.mode("overwrite").parquet(f"{quarantine_output.rstrip('/')}/batch={batch_id:012d}")
+            flows.write(decoded.filter("reason = 'ok'"), batch_id)
+            quarantine.write(decoded.filter("reason <> 'ok'"), batch_id)
         finally:
-            batch.unpersist()
-
-    return start_stream(m, name=name, checkpoint=checkpoint, trigger=trigger, foreach_batch=write_batch)
-
+            decoded.unpersist()
 
-def person_latest_stream(messages: DataFrame, table: str, checkpoint: str, trigger: Trigger | None = None,
-                         name: str = "person_latest_by_id") -> StreamingQuery:
-    """Merge each batch of decoded persons into a table keyed by id (latest name, message
-    count, distinct names). Positions are de-duplicated by checkpointed state and a replayed
-    batch finds its version committed, so re-running the same input changes nothing."""
-    persons = person_ops.person_rows(messages)
-    sample = person_ops.person_versions(persons.sparkSession.createDataFrame([], persons.schema))
-    sink = MergeTable(messages.sparkSession, table, sample.schema)
+    return start_stream(messages, name=name, checkpoint=checkpoint, trigger=trigger, foreach_batch=write_batch)
 
-    def merge(current: DataFrame, batch: DataFrame) -> DataFrame:
-        update = person_ops.person_versions(batch)
-        return person_ops.merge_person_versions(current.unionByName(update))
 
-    return start_stream(persons, name=name, checkpoint=checkpoint, trigger=trigger, foreach_batch=sink.merger(merge))
+def resend_filter(messages: DataFrame, resends: ResendFilter, checkpoint: str, trigger: Trigger | None = None,
+                  name: str = "invoice_stream_dedup") -> StreamingQuery:
+    """Drop producer resends (same payload within the horizon); ``resends.kept()`` reads the other messages."""
+    return start_stream(messages, name=name, checkpoint=checkpoint, trigger=trigger, foreach_batch=resends.take)

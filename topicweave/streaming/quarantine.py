@@ -14,7 +14,7 @@ from topicweave.functions.invoice_json import with_invoice, with_reject_reason
 from topicweave.functions.json_repair import repaired_json
 from topicweave.operators.invoices import numbered_lines
 from topicweave.schemas import INVOICE, POSITION
-from topicweave.streaming.batch_table import BATCH, BatchTable
+from topicweave.streaming.batch_table import BATCH, BatchTable, unseen
 from topicweave.streaming.runner import Trigger, start_stream
 
 LINE = ("topic string, partition int, offset long, line int, InvoiceNumber string, CreatedTime long, StoreID string, "
@@ -54,14 +54,8 @@ class InvoiceTables:
         return everything.select(*lines.columns[:4], "reason", "value", *lines.columns[4:])
 
     def take(self, batch: DataFrame, batch_id: int) -> None:
-        """Judge a batch once and write it; positions that earlier batches hold are left out.
-
-        Only files whose offsets overlap those of the batch are read for that.
-        """
-        low, high = batch.agg(F.min("offset"), F.max("offset")).first()
-        known = [t.read(before=batch_id, within=["stream"]).filter(F.col("offset").between(low, high)).select(*POSITION)
-                 for t in (self.lines, self.rejected)]
-        fresh = batch.select(*POSITION, "value").dropDuplicates(POSITION).join(known[0].unionByName(known[1]), POSITION, "left_anti")
+        """Judge a batch once and write it; positions that earlier batches hold are left out."""
+        fresh = unseen(batch.select(*POSITION, "value"), batch_id, self.lines, self.rejected, within=["stream"])
         judged = with_reject_reason(fresh).select(
             "*", F.col("value").alias("original"), F.lit(batch_id).cast("long").alias(BATCH)).persist()
         try:
