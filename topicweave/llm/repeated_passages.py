@@ -400,6 +400,10 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
 
 
 def passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the removal of repeated passages takes from every document."""
+    """What the removal of repeated passages takes from every document, and the text that is left.
+
+    A character that was cut in two is replaced in ``text``; the hash is that of the bytes.
+    """
     left = remove_repeated_passages(read_table(spark, data_dir, "documents"))
-    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"),
+                       F.make_valid_utf8(F.col("kept_bytes").cast("string")).alias("text"))
