@@ -28,7 +28,7 @@ from topicweave.llm.tables import kept_in_worker, read_table, text_groups
 SPACE = "▁"
 UNIT = re.compile(f"{SPACE}+[^{SPACE}]*")  # no piece reaches over the start of the next word
 BASE = np.uint64(0x9E3779B97F4A7C15)
-LETTERS_AT_ONCE = 2 << 20
+LETTERS_AT_ONCE = 1 << 20
 
 
 class Vocabulary:
@@ -120,7 +120,7 @@ class Lattice:
 
         rest = np.repeat(self.start + sizes, sizes + 1) - np.arange(n)
         order = np.argsort(rest, kind="stable")
-        self.rank = np.empty(n, np.int64)
+        self.rank = np.empty(n, np.int32)
         self.rank[order] = np.arange(n)
         first = np.concatenate(([0], np.cumsum(widths[order])))
         edges = int(first[-1])
@@ -131,6 +131,7 @@ class Lattice:
             spot = free[at]
             self.piece[spot], self.place[spot], self.end[spot], self.chance[spot] = ids, at, at + length, weights
             free[at] += 1
+        del found, free
         self.left = np.empty(edges)  # the chance of the other edges together, exact also when it is tiny
         total = np.zeros(n)  # log weight of all spellings from here to the word's end
         groups = np.cumsum(np.bincount(rest))
@@ -268,6 +269,7 @@ def sample_segmentations(docs: DataFrame, model_path: str, k: int = 2, doc_id: s
         for batch in batches:
             for start, stop in text_groups(batch.column(1).to_pylist(), LETTERS_AT_ONCE):
                 yield _segment(vocabulary, batch.slice(start, stop - start), k)
+        pa.default_memory_pool().release_unused()  # the worker lives on and may serve other stages
 
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"),
                        F.xxhash64(F.col(doc_id)).alias("seed"))
