@@ -99,7 +99,7 @@ class HostPool:
             F.col("cum_end").alias(f"{prefix}_ce"),
         )
         d = df.withColumn(u, index).withColumn(f"{prefix}_bucket", F.floor(F.col(u) / self.width).cast("bigint"))
-        j = d.join(F.broadcast(t), f"{prefix}_bucket").filter(
+        j = d.join(t, f"{prefix}_bucket").filter(
             (F.col(u) >= F.col(f"{prefix}_cs")) & (F.col(u) < F.col(f"{prefix}_ce"))
         )
         host = long_to_ipv4(F.col(f"{prefix}_lo") + F.col(u) - F.col(f"{prefix}_cs"))
