@@ -223,3 +223,31 @@ def test_exporter_loss(spark):
     got = {r.peer_ip_src: (r.received, r.missing, r.gaps, r.loss_share) for r in
            ops.exporter_loss(ops.decoded_flows(flow_messages(spark, rows))).collect()}
     assert got == {"10.0.0.1": (5, 3, 1, 3 / 8), "10.0.0.2": (2, 0, 0, 0.0)}
+
+
+def test_billing_spreads_bytes_over_slots_and_days(spark, odd_dir):
+    def time(text):
+        try:
+            return dt.datetime.fromisoformat(text) if len(text) >= 19 else None
+        except ValueError:
+            return None
+
+    slot, spent = dt.timedelta(minutes=5), {}
+    flows = ops.decoded_flows(topic(spark, odd_dir, "flow_messages"), dedupe=False)
+    for r in {tuple(r) for r in flows.select("peer_ip_src", "timestamp_start", "timestamp_end", "bytes", *[
+            c for c in NETFLOW_FIELDS if c not in ("peer_ip_src", "timestamp_start", "timestamp_end", "bytes")]).collect()}:
+        peer, start, end, size = r[0], time(r[1]), time(r[2]), r[3]
+        if start is None:
+            continue
+        end = end if end and end > start else start + dt.timedelta(microseconds=1)
+        at = dt.datetime.min + (start - dt.datetime.min) // slot * slot
+        while at < end:
+            part = size * ((min(end, at + slot) - max(start, at)) / (end - start))
+            day = spent.setdefault((peer, at.date()), {})
+            day[at] = day.get(at, 0) + part
+            at += slot
+    got = {(r.peer_ip_src, r.day): (r.bytes, r.peak_bps, r.p95_bps) for r in ops.p95_billing(flows).collect()}
+    assert got.keys() == spent.keys()
+    for key, slots in spent.items():
+        rates = sorted([*slots.values(), *[0] * (288 - len(slots))])
+        assert got[key] == pytest.approx((sum(rates), rates[-1] * 8 / 300, rates[273] * 8 / 300))

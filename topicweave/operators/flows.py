@@ -6,6 +6,8 @@ flows (position plus the 17 record fields) and returns a report.
 
 from __future__ import annotations
 
+import math
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -415,3 +417,28 @@ def anomaly_scores(flows: DataFrame, threshold: float = 3.0) -> DataFrame:
         zs.append(z * z)
     score = F.sqrt(sum(zs[1:], zs[0]) / F.lit(float(len(zs))))
     return feats.withColumn("score", score).withColumn("anomalous", F.col("score") > F.lit(threshold))
+
+
+def p95_billing(flows: DataFrame, slot_seconds: int = 300, percentile: float = 0.95) -> DataFrame:
+    """Per exporter and UTC day: bytes, and the largest and the billable rate of its time slots in bits per second.
+
+    A flow's bytes spread evenly over its time, or fall at its start if it has no length. Flows equal in all
+    fields are resends and count once. The billable rate leaves out the highest 5% of the day's slots; slots
+    without traffic count as 0. A day's list holds one number per slot at most.
+    """
+    slot_us, a_day = slot_seconds * 1_000_000, 86_400 // slot_seconds
+    left_out = a_day - math.ceil(percentile * a_day)
+    once = with_event_time(flows.select(*NETFLOW_FIELDS).distinct())
+    start, end = F.unix_micros("event_time"), F.unix_micros(parse_utc_time(F.col("timestamp_end")))
+    timed = once.select("peer_ip_src", "bytes", start.alias("start"), F.when(end > start, end).otherwise(start + 1).alias("end"))
+    low = F.col("slot") * slot_us
+    inside = F.least("end", low + slot_us) - F.greatest("start", low)
+    slots = (
+        timed.withColumn("slot", F.explode(F.sequence(F.floor(F.col("start") / slot_us), F.floor((F.col("end") - 1) / slot_us))))
+        .groupBy("peer_ip_src", "slot").agg(F.sum(F.col("bytes") * inside / (F.col("end") - F.col("start"))).alias("bytes"))
+    )
+    rates = F.sort_array(F.collect_list(F.col("bytes") * 8 / slot_seconds), asc=False)
+    day = F.date_from_unix_date(F.floor(F.col("slot") / a_day).cast("int"))
+    return slots.groupBy("peer_ip_src", day.alias("day")).agg(F.sum("bytes").alias("bytes"), rates.alias("rates")).select(
+        "peer_ip_src", "day", "bytes", F.get("rates", F.lit(0)).alias("peak_bps"),
+        F.coalesce(F.get("rates", F.lit(left_out)), F.lit(0.0)).alias("p95_bps"))

@@ -167,6 +167,11 @@ def flow_exporter_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.exporter_loss(_flows(spark, data_dir, "peer_ip_src", "export_proto_seqno"))
 
 
+def flow_p95_billing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each exporter's billable traffic per day: the 95th percentile of its five-minute rates."""
+    return ops.p95_billing(ops.decoded_flows(_messages(spark, data_dir), dedupe=False))
+
+
 def flow_duplicate_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exporter sequence numbers carried by more than one message, and whether the copies agree."""
     return ops.duplicate_records(_flows(spark, data_dir))
