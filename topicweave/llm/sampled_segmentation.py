@@ -28,7 +28,7 @@ from topicweave.llm.tables import kept_in_worker, read_table, text_groups
 SPACE = "▁"
 UNIT = re.compile(f"{SPACE}+[^{SPACE}]*")  # no piece reaches over the start of the next word
 BASE = np.uint64(0x9E3779B97F4A7C15)
-LETTERS_AT_ONCE = 1 << 20
+LETTERS_AT_ONCE = 3 << 19
 
 
 class Vocabulary:
