@@ -31,6 +31,29 @@ def test_near_duplicates(docs):
                    **{i: (i, True) for i in (3, 4, 5, 6, 7)}}
 
 
+def test_near_duplicates_match_all_pairs(spark):
+    """Copies of one text with few to many changed words: some links, and many pairs just below the threshold."""
+    rng = random.Random(5)
+    base = [f"w{rng.randrange(400)}" for _ in range(120)]
+    texts = []
+    for k in range(150):
+        words = base * (2 if k % 30 == 0 else 1)
+        for _ in range(k % 9):
+            words[rng.randrange(len(words))] = f"w{rng.randrange(400)}"
+        texts.append(" ".join(words[:len(words) - k % 4]))
+    known = near_duplicates.WordHashes()
+    bags = [near_duplicates.shingle_bag(t.encode().split(), known) for t in texts]
+    label = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if near_duplicates.similarity(bags[a], bags[b]) >= 0.8 and label[a] != label[b]:
+                low, high = sorted((label[a], label[b]))
+                label = [low if x == high else x for x in label]
+    assert 3 < len(set(label)) < 140
+    got = near_duplicates.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id: r.component_id for r in got.collect()} == dict(enumerate(label))
+
+
 def test_repeated_passages_match_all_windows(docs):
     raws = {r.doc_id: (r.text or "").encode() for r in docs.collect()}
     seen = Counter(b[i:i + 400] for b in raws.values() for i in range(len(b) - 399))

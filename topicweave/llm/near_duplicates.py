@@ -14,7 +14,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from topicweave.llm.tables import read_table, row_keys, saved
@@ -111,10 +111,7 @@ def _signature_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
                 pa.array([blake2b(b" ".join(w), digest_size=16).digest() if w else None for w in split], pa.binary()),
                 pa.FixedSizeListArray.from_arrays(pa.array(keys.reshape(-1).view(np.int64)), BANDS).cast(
                     pa.list_(pa.int64())),
-                pa.FixedSizeListArray.from_arrays(
-                    pa.array(_mixed(times).reshape(-1).astype(np.uint32).view(np.int32)), ENTRIES).cast(
-                    pa.list_(pa.int32())),
-            ], ["doc_id", "k_id", "k_text", "words", "bands", "entries"])
+            ], ["doc_id", "k_id", "k_text", "words", "bands"])
 
 
 def _similar_pairs(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
@@ -133,6 +130,60 @@ def _similar_pairs(pairs: DataFrame, texts: DataFrame, threshold: float) -> Data
     return both.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
 
+def _rarest_shingles(texts: DataFrame, threshold: float) -> DataFrame:
+    """``node, shingle, size, own, place``: the shingles of each node that a similar node must share one of.
+
+    Two bags as similar as ``threshold`` have at least that share of either bag in common. So if all
+    bags leave out their most frequent shingles up to just below that share, similar bags still meet in
+    one of the others. ``place`` numbers a node's shingles from the rarest on. Those that occur in one
+    node only come first; they meet nothing and are left out as well, and ``own`` is their number. A
+    shingle's second copy counts as a shingle of its own, and so on.
+    """
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = WordHashes()
+        for batch in batches:
+            for node, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                shingles, counts = shingle_bag((text or "").encode().split(), known)
+                size = int(counts.sum())
+                copy = np.arange(size) - np.repeat(np.cumsum(counts) - counts, counts)
+                each = _mixed(np.repeat(shingles, counts) + copy.astype(np.uint64)).view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(size, node)), pa.array(each), pa.array(
+                    np.full(size, size))], ["node", "shingle", "size"])
+
+    spelled = saved(texts.select("node", "text").mapInArrow(spread, "node long, shingle long, size long"), "near-shingles")
+    shared = spelled.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    same = Window.partitionBy("node")
+    needed = F.col("size") - F.ceil(F.col("size") * threshold - 1e-9) + 1
+    return spelled.join(shared, "shingle").withColumn("own", F.col("size") - F.count(F.lit(1)).over(same)).withColumn(
+        "place", F.col("own") + F.row_number().over(same.orderBy("n", "shingle"))).filter(F.col("place") <= needed).select(
+        "node", "shingle", "size", "own", "place")
+
+
+def _pairs_apart(rare: DataFrame, joined: DataFrame, threshold: float, everyone: bool) -> DataFrame:
+    """Pairs ``a, b`` of nodes in different components that share one of their rarest shingles.
+
+    Around each shingle the nodes outside its largest component are paired with all nodes, or with the
+    most typical node of that component only, which is the one with the fewest shingles of its own.
+    From the rarest shingle that two bags share on, each must have room for all they need in common.
+    """
+    placed = rare.join(joined, "node")
+    node = F.struct(F.col("own") / F.col("size"), "node", "size", "place", "component")
+    groups = placed.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("n"), F.min(node).alias("typical"))
+    homes = groups.groupBy("shingle").agg(
+        F.max(F.struct("n", "component", "typical")).alias("home"), F.count(F.lit(1)).alias("components")).filter(
+        "components > 1").select("shingle", "home.typical")
+    held = placed.select("shingle", node.alias("x")).join(homes, "shingle")
+    found = held.filter("x.component <> typical.component").withColumnRenamed("typical", "y")
+    if everyone:
+        found = found.drop("y").join(held.select("shingle", F.col("x").alias("y")), "shingle")
+    common = F.ceil((F.col("x.size") + F.col("y.size")) * (threshold / (1 + threshold)) - 1e-9)
+    return found.filter(
+        (F.col("x.component") != F.col("y.component")) & (F.col("x.place") + common <= F.col("x.size") + 1)
+        & (F.col("y.place") + common <= F.col("y.size") + 1)).select(
+        F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                     threshold: float = 0.8) -> DataFrame:
     """One row per row of ``docs``: ``doc_id, component_id, kept``.
@@ -143,14 +194,15 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     ones included, are linked with nothing and kept, and so are rows without an id (component null).
     Rows that repeat an id are kept or dropped together.
 
-    In each bucket of a band all nodes are first compared with its smallest node. Only nodes that
-    are then still apart from others in their bucket are compared with those, so a large group of
-    near copies costs a few comparisons each.
+    In each bucket of a band all nodes are first compared with its smallest node. Nodes that are then
+    still apart from others in their bucket are compared with those they share a rare shingle with,
+    which every similar pair does. So a large group of near copies costs a few comparisons each, and
+    documents that only look alike are told apart without any.
     """
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), *row_keys(doc_id, text), F.col(text).alias("text"))
     signed = saved(rows.mapInArrow(
         _signature_batches,
-        "doc_id long, k_id long, k_text long, words binary, bands array<long>, entries array<int>"), "near-signatures")
+        "doc_id long, k_id long, k_text long, words binary, bands array<long>"), "near-signatures")
     labelled = signed.filter("doc_id IS NOT NULL AND words IS NOT NULL")
     nodes = saved(labelled.groupBy("words").agg(
         F.min(F.struct("doc_id", "k_text")).alias("first"), F.first("bands").alias("bands")).select(
@@ -167,52 +219,16 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     links = saved(_similar_pairs(stars, texts, threshold), "near-links")
     joined = saved(connected_components(needed.select("node"), links, checkpoint_input=False), "near-components")
 
-    # Where many pairs of a bucket are still apart, compare its nodes with another, random one of them:
-    # each time most of a group of near copies joins.
-    size, turn, last = members.count(), 0, float("inf")
-    while True:
-        placed = members.join(joined, "node")
-        tally = placed.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("bucket").agg(
-            ((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("pairs"))
-        pairs = tally.agg(F.sum("pairs")).first()[0] or 0
-        if pairs <= 2 * size or pairs > last / 2:
-            break
-        turn, last = turn + 1, pairs
-        chosen = placed.groupBy("bucket").agg(
-            F.min(F.struct(F.xxhash64("node", "bucket", F.lit(turn)), "node", "component")).alias("other"))
-        stars = placed.join(chosen, "bucket").filter("component <> other.component").select(
-            F.least("node", "other.node").alias("a"), F.greatest("node", "other.node").alias("b")).distinct()
-        more = saved(_similar_pairs(stars, texts, threshold), "near-round-links")
-        if more.isEmpty():
-            break
-        links = saved(links.unionByName(more), "near-links")
-        joined = saved(connected_components(needed.select("node"), links, checkpoint_input=False), "near-components")
-
-    # What is apart now is compared pair by pair, if the signatures allow a similarity at the
-    # threshold (three standard deviations of room).
+    # Only nodes that are apart from others of their bucket can still have links to add.
+    placed = members.join(joined, "node")
     apart = placed.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x < y")
-    room = threshold - 3 * (threshold * (1 - threshold) / ENTRIES) ** 0.5
-    entries = labelled.groupBy("words").agg(F.first("entries").alias("entries")).join(
-        nodes.select("node", "words"), "words").select("node", "entries")
-    open_ = saved(placed.join(apart.select("bucket"), "bucket").filter("node IS NOT NULL").join(entries, "node").select(
-        "bucket", "pivot", "node", "component", "entries"), "near-open")
-    a, b = open_.alias("a"), open_.alias("b")
-    equal = F.aggregate(F.zip_with("a.entries", "b.entries", lambda x, y: F.when(x == y, 1).otherwise(0)),
-                        F.lit(0), lambda s, x: s + x)
-    crossing = a.join(b, (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.node") < F.col("b.node"))
-                      & (F.col("a.component") != F.col("b.component")) & (F.col("a.node") != F.col("a.pivot"))
-                      & (equal >= int(room * ENTRIES)))
-    crossing = saved(crossing.select(F.col("a.node").alias("a"), F.col("b.node").alias("b"), equal.alias("equal"))
-                     .distinct(), "near-crossing")
-    # Each node's most promising partner comes first; most pairs then need no comparison any more.
-    both = crossing.select(F.col("a").alias("node"), F.col("b").alias("other"), "equal").unionByName(
-        crossing.select(F.col("b").alias("node"), F.col("a").alias("other"), "equal"))
-    best = both.groupBy("node").agg(F.max(F.struct("equal", "other"))["other"].alias("other"))
-    for left in (best.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct(),
-                 crossing.select("a", "b")):
-        ends = left.join(joined.select(F.col("node").alias("a"), F.col("component").alias("x")), "a").join(
-            joined.select(F.col("node").alias("b"), F.col("component").alias("y")), "b")
-        more = saved(_similar_pairs(ends.filter("x <> y").select("a", "b"), texts, threshold), "near-more-links")
+    open_ = placed.join(apart.select("bucket"), "bucket").select("node").distinct()
+    rare = saved(_rarest_shingles(open_.join(texts, "node"), threshold), "near-rare")
+
+    # First with the most typical node of the largest component around each shingle, then with all.
+    for everyone in (False, True):
+        pairs = _pairs_apart(rare, joined, threshold, everyone)
+        more = saved(_similar_pairs(pairs, texts, threshold), "near-more-links")
         if not more.isEmpty():
             links = saved(links.unionByName(more), "near-links")
             joined = saved(connected_components(needed.select("node"), links, checkpoint_input=False), "near-components")
