@@ -1,8 +1,10 @@
 """The corpus operators on small tables with nulls, empty and repeated rows, and foreign columns."""
 
 import hashlib
+import math
 import random
 from collections import Counter
+from functools import cache
 
 import pytest
 from pyspark.sql import functions as F
@@ -105,6 +107,41 @@ def test_scores_and_statistics_cover_every_row(docs):
     assert quality_rules.text_statistics(docs).filter("n_words = 0").count() == 4
 
 
+def test_scores_match_a_plain_suffix_tree(spark):
+    rng = random.Random(8)
+    texts = [" ".join(rng.choice(["The", "thé", "then", "other", "hen", "a"]) for _ in range(rng.randrange(60)))
+             for _ in range(40)] + [None, "", "zebra Ünknown"]
+    depth = suffix_tree_model.DEPTH
+    spelled = [b"\n" * depth + b" ".join([*suffix_tree_model.words_of(t), b"\n"]) for t in texts]
+    follows = {}
+    for raw in spelled[:-1]:  # the last text is held out
+        for i in range(depth, len(raw)):
+            for k in range(depth + 1):
+                follows.setdefault(raw[i - k:i], Counter())[raw[i]] += 1
+
+    @cache
+    def probability(context, byte):
+        """With the longest context kept of this one's suffixes."""
+        seen = follows.get(context)
+        if seen is None or not kept(context):
+            return probability(context[1:], byte) if context else 1 / 256
+        shorter = probability(context[1:], byte) if context else 1 / 256
+        return (seen[byte] + len(seen) * shorter) / (seen.total() + len(seen))
+
+    @cache
+    def kept(context):
+        seen = follows[context]
+        return not context or sum(n * math.log(n / seen.total() / probability(context[1:], b))
+                                  for b, n in seen.items()) > 10 + len(seen)
+
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.score for r in suffix_tree_model.score_texts(rows, F.col("doc_id") == len(texts) - 1).collect()}
+    assert sum(map(kept, follows)) > 5
+    for k, raw in enumerate(spelled):
+        assert got[k] == pytest.approx(sum(
+            math.log10(probability(raw[i - depth:i], raw[i])) for i in range(depth, len(raw))))
+
+
 def test_grades_without_labels(spark, docs):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     model = quality_classifier.fit_on_labels(docs, labels)

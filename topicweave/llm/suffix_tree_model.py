@@ -1,29 +1,35 @@
 """A language model for scoring texts: a probabilistic suffix tree over bytes.
 
-The tree keeps a context of up to five bytes only if what follows it differs clearly from what
+The tree keeps a context of up to seven bytes only if what follows it differs clearly from what
 follows its next shorter suffix. Each kept context smooths its distribution of next bytes with that
 of its suffix. A text is scored by the longest kept suffix before each byte. Texts are lower-cased
 (A-Z), every word is followed by a space and every text by an end mark, so the score is the
 probability of the sequence of words.
+
+The tree grows with the corpus and is never in one place. Contexts that end in the same two bytes
+form a branch; tasks grow whole branches and look up the probability of every byte sequence that
+the texts hold. Each part of the texts is then joined with the probabilities of its own sequences.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicweave.llm.tables import read_table, saved
+from topicweave.llm.tables import read_table, saved, text_groups
 
-DEPTH = 5
+DEPTH = 7
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 END = b"\n"
 PART_BYTES = 16 << 20
-CACHE_BITS = 20
+BRANCH_GRAMS = 1 << 20
+BYTE = np.uint64(8)
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -38,33 +44,23 @@ def grams(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
     spelled = [b" ".join([*words, END]) for words in texts]
     raw = np.frombuffer(b"".join(END * DEPTH + s for s in spelled), np.uint8)
     sizes = np.array([len(s) for s in spelled], np.int64)
-    out = np.zeros(max(0, len(raw) - DEPTH), np.int64)
+    out = np.zeros(max(0, len(raw) - DEPTH), np.uint64)
     for k in range(DEPTH + 1):
-        out = out << 8 | raw[k:len(raw) - DEPTH + k]
+        out = out << BYTE | raw[k:len(raw) - DEPTH + k]
     inside = np.ones(len(out), bool)
     for start in np.cumsum(sizes + DEPTH)[:-1]:
         inside[start - DEPTH:start] = False
     return out[inside], sizes
 
 
-def _merged(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys, ascending, and the sums of their counts."""
     order = np.argsort(keys, kind="stable")
     keys, counts = keys[order], counts[order]
-    first = np.flatnonzero(np.diff(keys, prepend=-1))
+    first = np.flatnonzero(np.concatenate((np.ones(min(1, len(keys)), bool), keys[1:] != keys[:-1])))
     return keys[first], np.add.reduceat(counts, first) if len(first) else counts
 
 
-def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    keys, counts = np.empty(0, np.int64), np.empty(0, np.int64)
-    for batch in batches:
-        for k in range(0, len(batch), 2000):
-            found = np.sort(grams([words_of(t) for t in batch.column(0).slice(k, 2000).to_pylist()])[0])
-            first = np.flatnonzero(np.diff(found, prepend=-1))
-            keys, counts = _merged(np.concatenate((keys, found[first])),
-                                   np.concatenate((counts, np.diff(first, append=len(found)))))
-    yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], ["gram", "n"])
-
-
 def _look_up(table: tuple[np.ndarray, np.ndarray], asked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which keys a table of ascending keys holds, and their values (0 for the others)."""
     keys, values = table
@@ -78,32 +74,30 @@ def _look_up(table: tuple[np.ndarray, np.ndarray], asked: np.ndarray) -> tuple[n
 class SuffixTree:
     """Per context length: the kept contexts with their weight for unseen bytes, and known next bytes."""
 
-    def __init__(self, contexts: Iterable = (), nexts: Iterable = ()) -> None:
-        self.contexts: list[tuple[np.ndarray, np.ndarray]] = list(contexts)
-        self.nexts: list[tuple[np.ndarray, np.ndarray]] = list(nexts)
+    def __init__(self) -> None:
+        self.contexts: list[tuple[np.ndarray, np.ndarray]] = []
+        self.nexts: list[tuple[np.ndarray, np.ndarray]] = []
 
     def log_probability(self, wanted: np.ndarray) -> np.ndarray:
         """Natural logarithms for grams (context and next byte), with the levels grown so far."""
         out, left = np.zeros(len(wanted)), np.arange(len(wanted))  # left: grams still looked for
         for depth in range(len(self.contexts) - 1, -1, -1):
-            key = wanted[left] & ((1 << 8 * (depth + 1)) - 1)
+            key = wanted[left] & np.uint64((1 << 8 * (depth + 1)) - 1)
             known, value = _look_up(self.nexts[depth], key)
             out[left] += value
             left, key = left[~known], key[~known]
-            out[left] += _look_up(self.contexts[depth], key >> 8)[1]
+            out[left] += _look_up(self.contexts[depth], key >> BYTE)[1]
         out[left] -= np.log(256)
         return out
 
-    def grow(self, context: np.ndarray, following: np.ndarray, count: np.ndarray, evidence: float) -> None:
-        """Add the next level from rows of context, next byte and count.
+    def grow(self, wanted: np.ndarray, counts: np.ndarray, evidence: float = 10.0) -> None:
+        """Add the next level from counted grams.
 
         A context stays if its likelihood gain over its suffix exceeds ``evidence`` and one unit for
         each different next byte.
         """
-        key = context << 8 | following
-        order = np.argsort(key)
-        key, count = key[order], count[order].astype(float)
-        names, first, kinds = np.unique(key >> 8, return_index=True, return_counts=True)
+        key, count = _summed(wanted & np.uint64((1 << 8 * (len(self.contexts) + 1)) - 1), counts.astype(float))
+        names, first, kinds = np.unique(key >> BYTE, return_index=True, return_counts=True)
         shorter = self.log_probability(key)
         total = np.add.reduceat(count, first) if len(first) else count
         gain = count * (np.log(count / np.repeat(total, kinds)) - shorter)
@@ -116,75 +110,58 @@ class SuffixTree:
         self.contexts.append((names[kept], np.log(kinds[kept] / (total + kinds)[kept])))
 
 
-def fit_suffix_tree(texts: DataFrame, text: str = "text", min_share: float = 1e-6,
-                    evidence: float = 10.0) -> SuffixTree:
-    """Count all texts and grow the tree level by level.
+def gram_probabilities(counted: DataFrame) -> DataFrame:
+    """``gram, value``: the natural logarithm of each gram's last byte behind the bytes before it.
 
-    Only contexts that make up at least ``min_share`` of all positions can be kept. That bounds the
-    tree, whatever the size of the corpus, to ``1 / min_share`` contexts per length.
+    ``counted`` has one row per ``gram`` with its count ``n`` in the training texts, which may be 0.
+    The two shortest levels have at most 65,536 rows and are grown once; the others by branch.
     """
-    counted = texts.select(text).mapInArrow(_count_grams, "gram long, n long")
-    counted = saved(counted.groupBy("gram").agg(F.sum("n").alias("n")), "suffix-grams")
-    depth = F.col("depth").cast("int")
-    levels = counted.select("gram", "n", F.explode(F.sequence(F.lit(0), F.lit(DEPTH))).alias("depth")).groupBy(
-        "depth", F.expr("gram & (shiftleft(1L, 8 * (depth + 1)) - 1)").alias("key")).agg(F.sum("n").alias("n"))
-    levels = saved(levels.select(depth.alias("depth"), F.shiftright("key", 8).alias("context"), "key", "n"),
-                   "suffix-levels")
-    least = (counted.agg(F.sum("n")).first()[0] or 0) * min_share
-    frequent = levels.groupBy("depth", "context").agg(F.sum("n").alias("all")).filter(F.col("all") >= least)
-    chosen = saved(levels.join(frequent, ["depth", "context"]).select("depth", "key", "n"), "suffix-frequent")
-    tree = SuffixTree()
-    for level in range(DEPTH + 1):  # one at a time, as Arrow columns: a few MB each on the driver
-        part = chosen.filter(F.col("depth") == level).select("key", "n").toArrow()
-        key = part["key"].to_numpy()
-        tree.grow(key >> 8, key & 255, part["n"].to_numpy(), evidence)
-    return tree
-
-
-class Scorer:
-    """Scores texts with a tree; remembers the values of recent grams in a table of fixed size."""
-
-    def __init__(self, tree: SuffixTree):
-        self.tree = tree
-        self.keys = np.full(1 << CACHE_BITS, -1, np.int64)
-        self.values = np.zeros(1 << CACHE_BITS)
-
-    def score(self, texts: list[list[bytes]]) -> np.ndarray:
-        """The log10 probability of each text."""
-        wanted, sizes = grams(texts)
-        slot = (wanted.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - CACHE_BITS)).astype(np.int64)
-        values = self.values[slot]
-        missed = np.flatnonzero(self.keys[slot] != wanted)
-        if len(missed):
-            new, back = np.unique(wanted[missed], return_inverse=True)
-            values[missed] = found = self.tree.log_probability(new)[back]
-            # Where two grams share a slot the same one must win in both tables, so write one of each.
-            slots, one = np.unique(slot[missed], return_index=True)
-            self.keys[slots], self.values[slots] = wanted[missed][one], found[one]
-        return np.add.reduceat(values, np.cumsum(sizes) - sizes) / np.log(10) if len(sizes) else np.empty(0)
-
-
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``part, word, n`` (occurrences in training texts) for texts that come sorted by part."""
-    part, counts = None, Counter()
-
-    def rows() -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([
-            pa.array([part] * len(counts), pa.int32()), pa.array(list(counts), pa.binary()),
-            pa.array(list(counts.values()), pa.int64())], ["part", "word", "n"])
+    short = counted.filter("n > 0").groupBy(F.expr("gram & 65535").alias("gram")).agg(F.sum("n").alias("n")).toArrow()
+    top = [short["gram"].to_numpy().astype(np.uint64), short["n"].to_numpy()]
+    branches = 1 + counted.count() // BRANCH_GRAMS
+
+    def grow(rows: pa.Table) -> pa.Table:
+        wanted, n = rows["gram"].to_numpy().view(np.uint64), rows["n"].to_numpy()
+        tree, seen = SuffixTree(), n > 0
+        for level in range(DEPTH + 1):
+            tree.grow(*(top if level < 2 else (wanted[seen], n[seen])))
+        return pa.table({"gram": rows["gram"], "value": tree.log_probability(wanted)})
+
+    branch = F.pmod(F.xxhash64(F.expr("shiftright(gram, 8) & 65535")), F.lit(8 * branches))
+    return counted.groupBy(branch).applyInArrow(grow, "gram long, value double")
+
+
+def _count_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``part, word, gram, n`` for texts that come sorted by part: words and grams with their training counts."""
+    part, words, found = None, Counter(), []
+
+    def rows() -> Iterator[pa.RecordBatch]:
+        keys, counts = _summed(*(np.concatenate(x) for x in zip(*found)))
+        for word, gram, n in ((pa.array(list(words), pa.binary()), None, pa.array(list(words.values()), pa.int64())),
+                              (None, pa.array(keys.view(np.int64)), pa.array(counts))):
+            yield pa.RecordBatch.from_arrays([
+                pa.array(np.full(len(n), part, np.int32)), pa.nulls(len(n), pa.binary()) if word is None else word,
+                pa.nulls(len(n), pa.int64()) if gram is None else gram, n], ["part", "word", "gram", "n"])
 
     for batch in batches:
-        for text, held_out, own in zip(*[batch.column(n).to_pylist() for n in ("text", "held_out", "part")]):
-            if own != part:
-                if counts:
-                    yield rows()
-                part, counts = own, Counter()
-            if held_out:
-                counts.update(dict.fromkeys(words_of(text), 0))
-            else:
-                counts.update(words_of(text))
-    if counts:
-        yield rows()
+        runs = pc.run_end_encode(batch["part"])
+        start = 0
+        for own, stop in zip(runs.values.to_pylist(), runs.run_ends.to_pylist()):
+            if own != part and found:
+                yield from rows()
+                words, found = Counter(), []
+            part, run = own, batch.slice(start, stop - start)
+            start = stop
+            for held_out in (False, True):
+                texts = run.filter(pc.equal(run["held_out"], held_out))["text"].to_pylist()
+                for i, k in text_groups(texts):
+                    split = [words_of(t) for t in texts[i:k]]
+                    for one in split:
+                        words.update(dict.fromkeys(one, 0) if held_out else one)
+                    keys, counts = np.unique(grams(split)[0], return_counts=True)
+                    found.append((keys, counts * (not held_out)))
+    if found:
+        yield from rows()
 
 
 def score_texts(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -194,33 +171,43 @@ def score_texts(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text:
     n_known, train_tokens, base_score, score``. Tokens are the words and one end mark per text; a
     null text has only that. ``base_score`` uses word frequencies alone, with one added to each.
 
-    Texts are dealt into parts of some 16 MB. Each part gets the counts of its own words only, so
-    no task holds the vocabulary of the corpus.
+    Texts are dealt into parts of some 16 MB. Each part gets the counts of its own words and the
+    probabilities of its own byte sequences only, so no task holds the vocabulary or the tree.
     """
-    spark = docs.sparkSession
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"),
                        F.coalesce(held_out, F.lit(False)).alias("held_out"))
     size = rows.agg(F.sum(F.octet_length("text")), F.count(F.when(~F.col("held_out"), 1))).first()
     parts = 1 + (size[0] or 0) // PART_BYTES
-    tree = fit_suffix_tree(rows.filter(~F.col("held_out")))
-    levels = spark.sparkContext.broadcast((tree.contexts, tree.nexts))
     dealt = rows.withColumn("part", F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)).cast("int"))
-    counted = dealt.repartition("part").sortWithinPartitions("part").mapInArrow(
-        _count_words, "part int, word binary, n long")
-    same = Window.partitionBy("word")
-    counts = saved(counted.select("part", "word", "n", F.sum("n").over(same).alias("count"),
-                                  F.row_number().over(same.orderBy("part")).alias("turn")), "suffix-words")
-    total = counts.agg(F.sum("n"), F.count(F.when((F.col("turn") == 1) & (F.col("count") > 0), 1))).first()
+    counted = saved(dealt.repartition("part").sortWithinPartitions("part").mapInArrow(
+        _count_parts, "part int, word binary, gram long, n long"), "suffix-counts")
+    words = saved(counted.filter("word IS NOT NULL").groupBy("word").agg(F.sum("n").alias("count")), "suffix-words")
+    sequences = saved(counted.filter("gram IS NOT NULL").groupBy("gram").agg(F.sum("n").alias("n")), "suffix-grams")
+    values = saved(gram_probabilities(sequences), "suffix-values")
+    total = words.agg(F.sum("count"), F.count(F.when(F.col("count") > 0, 1))).first()
     texts = size[1]
     tokens, kinds = (total[0] or 0) + texts, total[1] + (texts > 0)
-
-    def score(documents: pa.Table, words: pa.Table) -> pa.Table:
-        known = dict(zip(words["word"].to_pylist(), words["count"].to_pylist()))
-        logs = {w: np.log10(c + 1) for w, c in known.items()}
-        scorer, split, scores = Scorer(SuffixTree(*levels.value)), [], []
-        for k in range(0, len(documents), 500):
-            group = [words_of(t) for t in documents["text"].slice(k, 500).to_pylist()]
-            scores.append(scorer.score(group))
+    facts = counted.filter("word IS NOT NULL").join(words, "word").select(
+        "part", "word", F.lit(None).cast("long").alias("gram"), F.col("count").cast("double").alias("value")).unionByName(
+        counted.filter("gram IS NOT NULL").drop("word").join(values, "gram").select(
+            "part", F.lit(None).cast("binary").alias("word"), "gram", "value"))
+
+    def score(documents: pa.Table, facts: pa.Table) -> pa.Table:
+        named = pc.is_valid(facts["word"])
+        own = facts.filter(named)
+        known = dict(zip(own["word"].to_pylist(), own["value"].to_pylist()))
+        logs = dict(zip(known, np.log10(own["value"].to_numpy() + 1).tolist()))
+        own = facts.filter(pc.invert(named))
+        keys, value = own["gram"].to_numpy().view(np.uint64), own["value"].to_numpy() / np.log(10)
+        order = np.argsort(keys)
+        keys, value = keys[order], value[order]
+        split, scores = [], []
+        contents = documents["text"].to_pylist()
+        for i, k in text_groups(contents):
+            group = [words_of(t) for t in contents[i:k]]
+            wanted, sizes = grams(group)
+            wanted, back = np.unique(wanted, return_inverse=True)
+            scores.append(np.add.reduceat(value[np.searchsorted(keys, wanted)][back], np.cumsum(sizes) - sizes))
             split += [(len(g) + 1, sum(1 for w in g if known[w]) + (texts > 0),
                        sum(map(logs.__getitem__, g)) + np.log10(texts + 1)) for g in group]
         lengths = np.array([s[0] for s in split], np.int64)
@@ -231,7 +218,7 @@ def score_texts(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text:
             "base_score": np.array([s[2] for s in split]) - lengths * np.log10(tokens + kinds + 1),
             "score": np.concatenate(scores)})
 
-    return dealt.groupBy("part").cogroup(counts.select("part", "word", "count").groupBy("part")).applyInArrow(
+    return dealt.groupBy("part").cogroup(facts.groupBy("part")).applyInArrow(
         score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
                "base_score double, score double")
 
