@@ -5,6 +5,7 @@ import math
 import random
 from collections import Counter
 from functools import cache
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from topicweave.llm import (
     near_duplicates, quality_classifier, quality_rules, repeated_passages, similar_vectors, source_mixing,
     suffix_tree_model, web_archive,
 )
-from topicweave.session import run_folder
+from topicweave.session import checkpoint_root, run_folder
 
 SCHEMA = "doc_id long, text string, source string, size string, part string, spans string"
 LONG = " ".join(f"word{i}" for i in range(150))
@@ -142,6 +143,20 @@ def test_scores_match_a_plain_suffix_tree(spark):
             math.log10(probability(raw[i - depth:i], raw[i])) for i in range(depth, len(raw))))
 
 
+def test_scores_do_not_depend_on_parts_and_store_less_than_the_texts(spark, monkeypatch):
+    rng = random.Random(5)
+    words = ["".join(rng.choices("etaoinshrdlu", k=rng.randrange(2, 9))) for _ in range(3000)]
+    texts = [" ".join(rng.choices(words, k=300)) for _ in range(900)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    stored = Path(checkpoint_root(spark))
+    before = set(stored.rglob("suffix-*/*/part-*"))
+    whole = {r.doc_id: r.score for r in suffix_tree_model.score_texts(rows.coalesce(1), F.col("doc_id") % 7 == 2).collect()}
+    assert sum(f.stat().st_size for f in set(stored.rglob("suffix-*/*/part-*")) - before) < sum(map(len, texts))
+    monkeypatch.setattr(suffix_tree_model, "BRANCH_BYTES", 50_000)
+    dealt = suffix_tree_model.score_texts(rows.repartition(3), F.col("doc_id") % 7 == 2).collect()
+    assert {r.doc_id: r.score for r in dealt} == pytest.approx(whole)
+
+
 def test_grades_without_labels(spark, docs):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     model = quality_classifier.fit_on_labels(docs, labels)

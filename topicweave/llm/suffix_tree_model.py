@@ -6,29 +6,35 @@ of its suffix. A text is scored by the longest kept suffix before each byte. Tex
 (A-Z), every word is followed by a space and every text by an end mark, so the score is the
 probability of the sequence of words.
 
-The tree grows with the corpus and is never in one place. Contexts that end in the same two bytes
-form a branch; tasks grow whole branches and look up the probability of every byte sequence that
-the texts hold. Each part of the texts is then joined with the probabilities of its own sequences.
+The tree grows with the corpus and is never in one place. Contexts that end in similar bytes form
+a branch, and tasks grow whole branches. The texts are packed into parts. Each part sends every
+branch its own distinct byte sequences, as one sorted and compressed array, and gets back their
+probabilities in the same order, so no sequence is ever a row of its own.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain
+from zlib import compress, crc32, decompress
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicweave.llm.tables import read_table, saved, text_groups
 
 DEPTH = 7
+TRUNK = 3  # levels of the tree that are grown once, from sequences of up to three bytes
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 END = b"\n"
-PART_BYTES = 16 << 20
-BRANCH_GRAMS = 1 << 20
+PART_BYTES = 8 << 20
+BRANCH_BYTES = 8 << 20
+WORD_GROUPS = 1024
 BYTE = np.uint64(8)
 
 
@@ -36,132 +42,242 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode().translate(LOWER).split()
 
 
-def grams(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
-    """Every byte of the texts behind the ``DEPTH`` bytes before it, as one number; and the texts' lengths.
+def sequences(spelled: list[bytes]) -> np.ndarray:
+    """Every byte of the texts with the ``DEPTH`` bytes before it, as one number.
 
-    A text starts behind end marks.
+    From the highest byte: the three before it from the nearest on, the byte itself, then the others
+    from the nearest on. In this order a branch is a range of numbers, and neighbours mostly share
+    their probability. A text starts behind end marks.
     """
-    spelled = [b" ".join([*words, END]) for words in texts]
     raw = np.frombuffer(b"".join(END * DEPTH + s for s in spelled), np.uint8)
-    sizes = np.array([len(s) for s in spelled], np.int64)
     out = np.zeros(max(0, len(raw) - DEPTH), np.uint64)
-    for k in range(DEPTH + 1):
-        out = out << BYTE | raw[k:len(raw) - DEPTH + k]
+    for k in (6, 5, 4, 7, 3, 2, 1, 0):
+        out <<= BYTE
+        out |= raw[k:len(raw) - DEPTH + k]
     inside = np.ones(len(out), bool)
-    for start in np.cumsum(sizes + DEPTH)[:-1]:
+    for start in np.cumsum([len(s) + DEPTH for s in spelled])[:-1]:
         inside[start - DEPTH:start] = False
-    return out[inside], sizes
+    return out[inside]
+
+
+def _grams(numbers: np.ndarray) -> np.ndarray:
+    """The same sequences in the order of the text: the byte itself lowest, the farthest one highest."""
+    out = np.zeros(len(numbers), np.uint64)
+    for place in (0, 1, 2, 3, 5, 6, 7, 4):
+        out = out << BYTE | numbers >> np.uint64(8 * place) & np.uint64(255)
+    return out
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """Compressed, with the first bytes of all values before the second ones, and so on."""
+    return pa.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(data: bytes, size: int, kind: type) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    raw = np.frombuffer(pa.decompress(data, size * width, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(raw.reshape(width, size).T).view(kind).reshape(-1)
 
 
 def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys, ascending, and the sums of their counts."""
-    order = np.argsort(keys, kind="stable")
+    order = np.argsort(keys)
     keys, counts = keys[order], counts[order]
-    first = np.flatnonzero(np.concatenate((np.ones(min(1, len(keys)), bool), keys[1:] != keys[:-1])))
+    first = _starts(keys)
     return keys[first], np.add.reduceat(counts, first) if len(first) else counts
 
 
-def _look_up(table: tuple[np.ndarray, np.ndarray], asked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which keys a table of ascending keys holds, and their values (0 for the others)."""
-    keys, values = table
-    if not len(keys):
-        return np.zeros(len(asked), bool), np.zeros(len(asked))
-    at = np.minimum(np.searchsorted(keys, asked), len(keys) - 1)
-    known = keys[at] == asked
-    return known, np.where(known, values[at], 0.0)
-
-
-class SuffixTree:
-    """Per context length: the kept contexts with their weight for unseen bytes, and known next bytes."""
-
-    def __init__(self) -> None:
-        self.contexts: list[tuple[np.ndarray, np.ndarray]] = []
-        self.nexts: list[tuple[np.ndarray, np.ndarray]] = []
-
-    def log_probability(self, wanted: np.ndarray) -> np.ndarray:
-        """Natural logarithms for grams (context and next byte), with the levels grown so far."""
-        out, left = np.zeros(len(wanted)), np.arange(len(wanted))  # left: grams still looked for
-        for depth in range(len(self.contexts) - 1, -1, -1):
-            key = wanted[left] & np.uint64((1 << 8 * (depth + 1)) - 1)
-            known, value = _look_up(self.nexts[depth], key)
-            out[left] += value
-            left, key = left[~known], key[~known]
-            out[left] += _look_up(self.contexts[depth], key >> BYTE)[1]
-        out[left] -= np.log(256)
-        return out
-
-    def grow(self, wanted: np.ndarray, counts: np.ndarray, evidence: float = 10.0) -> None:
-        """Add the next level from counted grams.
-
-        A context stays if its likelihood gain over its suffix exceeds ``evidence`` and one unit for
-        each different next byte.
-        """
-        key, count = _summed(wanted & np.uint64((1 << 8 * (len(self.contexts) + 1)) - 1), counts.astype(float))
-        names, first, kinds = np.unique(key >> BYTE, return_index=True, return_counts=True)
-        shorter = self.log_probability(key)
-        total = np.add.reduceat(count, first) if len(first) else count
-        gain = count * (np.log(count / np.repeat(total, kinds)) - shorter)
-        kept = (np.add.reduceat(gain, first) if len(first) else total) > evidence + kinds
-        if not self.contexts:
-            kept[:] = True
-        rows = np.repeat(kept, kinds)
-        smoothed = (count + np.repeat(kinds, kinds) * np.exp(shorter)) / np.repeat(total + kinds, kinds)
-        self.nexts.append((key[rows], np.log(smoothed[rows])))
-        self.contexts.append((names[kept], np.log(kinds[kept] / (total + kinds)[kept])))
-
-
-def gram_probabilities(counted: DataFrame) -> DataFrame:
-    """``gram, value``: the natural logarithm of each gram's last byte behind the bytes before it.
-
-    ``counted`` has one row per ``gram`` with its count ``n`` in the training texts, which may be 0.
-    The two shortest levels have at most 65,536 rows and are grown once; the others by branch.
+def _starts(values: np.ndarray) -> np.ndarray:
+    """Where runs of equal values start."""
+    return np.flatnonzero(np.concatenate((np.ones(min(1, len(values)), bool), values[1:] != values[:-1])))
+
+
+def grow(grams: np.ndarray, counts: np.ndarray, logs: np.ndarray, levels: range, evidence: float = 10.0) -> np.ndarray:
+    """Natural logarithms of the grams' last bytes behind the bytes before them, after more levels of the tree.
+
+    ``counts`` are those in the training texts and may be 0; ``logs`` come from the levels before. A
+    context stays if its likelihood gain over its suffix exceeds ``evidence`` and one unit for each
+    different next byte. The empty context always stays.
     """
-    short = counted.filter("n > 0").groupBy(F.expr("gram & 65535").alias("gram")).agg(F.sum("n").alias("n")).toArrow()
-    top = [short["gram"].to_numpy().astype(np.uint64), short["n"].to_numpy()]
-    branches = 1 + counted.count() // BRANCH_GRAMS
+    logs = logs.copy()
+    for level in levels if len(grams) else ():
+        key = grams & np.uint64((1 << 8 * (level + 1)) - 1)
+        order = np.argsort(key)
+        key = key[order]
+        first = _starts(key)
+        count, shorter = np.add.reduceat(counts[order], first).astype(float), logs[order[first]]
+        context = _starts(key[first] >> BYTE)
+        nexts = np.diff(context, append=len(first))
+        kinds, total = np.add.reduceat((count > 0).astype(float), context), np.add.reduceat(count, context)
+        share = np.maximum(count, 1) / np.repeat(np.maximum(total, 1), nexts)
+        gain = np.add.reduceat(count * (np.log(share) - shorter), context)
+        kept = np.repeat(gain > evidence + kinds if level else total > 0, nexts)
+        kinds, total = np.repeat(kinds, nexts)[kept], np.repeat(total, nexts)[kept]
+        shorter[kept] = np.log((count[kept] + kinds * np.exp(shorter[kept])) / (total + kinds))
+        logs[order] = np.repeat(shorter, np.diff(first, append=len(key)))
+    return logs
+
+
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Neighbouring rows in tables of some ``PART_BYTES`` of text."""
+    own, total = [], 0
+    for batch in batches:
+        size = total + np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy().astype(np.int64))
+        start = 0
+        for full in np.flatnonzero(np.diff(size // PART_BYTES, prepend=total // PART_BYTES)).tolist():
+            yield pa.Table.from_batches([*own, batch.slice(start, full + 1 - start)])
+            own, start = [], full + 1
+        own.append(batch.slice(start))
+        total = int(size[-1]) if len(size) else total
+    if sum(map(len, own)):
+        yield pa.Table.from_batches(own)
 
-    def grow(rows: pa.Table) -> pa.Table:
-        wanted, n = rows["gram"].to_numpy().view(np.uint64), rows["n"].to_numpy()
-        tree, seen = SuffixTree(), n > 0
-        for level in range(DEPTH + 1):
-            tree.grow(*(top if level < 2 else (wanted[seen], n[seen])))
-        return pa.table({"gram": rows["gram"], "value": tree.log_probability(wanted)})
 
-    branch = F.pmod(F.xxhash64(F.expr("shiftright(gram, 8) & 65535")), F.lit(8 * branches))
-    return counted.groupBy(branch).applyInArrow(grow, "gram long, value double")
+def _word_groups(words: Iterable[bytes]) -> dict[int, list[bytes]]:
+    """Different words by group, in the order given."""
+    groups: dict[int, list[bytes]] = {}
+    for word in words:
+        groups.setdefault(crc32(word) % WORD_GROUPS, []).append(word)
+    return groups
 
 
-def _count_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``part, word, gram, n`` for texts that come sorted by part: words and grams with their training counts."""
-    part, words, found = None, Counter(), []
+PACKED = "part long, texts binary, word_group int, words binary, gram int, n long, seen long, counts binary"
 
-    def rows() -> Iterator[pa.RecordBatch]:
-        keys, counts = _summed(*(np.concatenate(x) for x in zip(*found)))
-        for word, gram, n in ((pa.array(list(words), pa.binary()), None, pa.array(list(words.values()), pa.int64())),
-                              (None, pa.array(keys.view(np.int64)), pa.array(counts))):
-            yield pa.RecordBatch.from_arrays([
-                pa.array(np.full(len(n), part, np.int32)), pa.nulls(len(n), pa.binary()) if word is None else word,
-                pa.nulls(len(n), pa.int64()) if gram is None else gram, n], ["part", "word", "gram", "n"])
 
-    for batch in batches:
-        runs = pc.run_end_encode(batch["part"])
-        start = 0
-        for own, stop in zip(runs.values.to_pylist(), runs.run_ends.to_pylist()):
-            if own != part and found:
-                yield from rows()
-                words, found = Counter(), []
-            part, run = own, batch.slice(start, stop - start)
-            start = stop
+def _pack_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per part one row with its spelled ``texts``, one for each group of its ``words`` and each three-byte ``gram``.
+
+    ``n`` counts a gram in the training texts, ``seen`` in all; ``counts`` has those of the words in training texts.
+    """
+    schema = pa.schema([("part", pa.int64()), ("texts", pa.binary()), ("word_group", pa.int32()), ("words", pa.binary()),
+                        ("gram", pa.int32()), ("n", pa.int64()), ("seen", pa.int64()), ("counts", pa.binary())])
+
+    def rows(part: int, **columns: pa.Array) -> pa.RecordBatch:
+        size = len(next(iter(columns.values())))
+        columns["part"] = pa.array(np.full(size, part))
+        return pa.RecordBatch.from_arrays([columns.get(f.name, pa.nulls(size, f.type)) for f in schema], schema=schema)
+
+    for i, table in enumerate(_parts(batches)):
+        part = (TaskContext.get().partitionId() << 32) + i
+        words, spelled, found = Counter(), [], []
+        texts, unseen = table["text"].to_pylist(), table["held_out"].to_pylist()
+        for text, held_out in zip(texts, unseen):
+            own = words_of(text)
+            words.update(dict.fromkeys(own, 0) if held_out else own)
+            spelled.append(b" ".join([*own, END]))
+        for start, stop in text_groups(texts):
             for held_out in (False, True):
-                texts = run.filter(pc.equal(run["held_out"], held_out))["text"].to_pylist()
-                for i, k in text_groups(texts):
-                    split = [words_of(t) for t in texts[i:k]]
-                    for one in split:
-                        words.update(dict.fromkeys(one, 0) if held_out else one)
-                    keys, counts = np.unique(grams(split)[0], return_counts=True)
-                    found.append((keys, counts * (not held_out)))
-    if found:
-        yield from rows()
+                group = [s for s, h in zip(spelled[start:stop], unseen[start:stop]) if h == held_out]
+                short = (_grams(sequences(group)) & np.uint64((1 << 8 * TRUNK) - 1)).astype(np.int32)
+                grams, seen = np.unique(short, return_counts=True)
+                found.append((grams, seen * (not held_out), seen))
+        grams, n, seen = map(np.concatenate, zip(*found))
+        names, n = _summed(grams, n)
+        sink = pa.BufferOutputStream()
+        packed = table.drop_columns("text").append_column("spelled", pa.array(spelled, pa.binary())).combine_chunks()
+        with pa.ipc.new_stream(sink, packed.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 6))) as out:
+            out.write_table(packed)
+        yield rows(part, texts=pa.array([sink.getvalue().to_pybytes()], pa.binary()))
+        if groups := _word_groups(words):
+            yield rows(part, word_group=pa.array(list(groups), pa.int32()),
+                       words=pa.array([compress(b" ".join(g), 1) for g in groups.values()], pa.binary()),
+                       counts=pa.array([_packed(np.array([words[w] for w in g])) for g in groups.values()], pa.binary()))
+        yield rows(part, gram=pa.array(names), n=pa.array(n), seen=pa.array(_summed(grams, seen)[1]))
+
+
+def _branch_starts(grams: np.ndarray, seen: np.ndarray) -> np.ndarray:
+    """The lowest number of every branch but the first; each has some ``BRANCH_BYTES`` sequences.
+
+    A branch never splits the sequences behind the same three bytes.
+    """
+    context = (grams & 255) << 16 | grams & 0xFF00 | grams >> 16
+    order = np.argsort(context)
+    return context[order][np.diff(np.cumsum(seen[order]) // BRANCH_BYTES, prepend=0) > 0].astype(np.uint64) << np.uint64(40)
+
+
+def _distinct(texts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The sequences of a part, ascending, with their counts in its training texts."""
+    spelled, unseen = texts["spelled"].to_pylist(), texts["held_out"].to_pylist()
+    found = []
+    for start, stop in text_groups(spelled):
+        for held_out in (False, True):
+            keys, n = np.unique(sequences([s for s, h in zip(spelled[start:stop], unseen[start:stop]) if h == held_out]),
+                                return_counts=True)
+            found.append((keys, n * (not held_out)))
+    return _summed(*map(np.concatenate, zip(*found)))
+
+
+def word_counts(packed: DataFrame) -> DataFrame:
+    """``part, word_group, counts, kinds, tokens``: the counts of each part's words in all training texts, in their order.
+
+    ``kinds`` and ``tokens`` are the numbers of different and of all training words in the group.
+    """
+
+    def count(rows: pa.Table) -> pa.Table:
+        groups, total = [decompress(w).split() for w in rows["words"].to_pylist()], Counter()
+        for words, counts in zip(groups, rows["counts"].to_pylist()):
+            for word, n in zip(words, _unpacked(counts, len(words), np.int64).tolist()):
+                total[word] += n
+        return pa.table({
+            "part": rows["part"], "word_group": rows["word_group"],
+            "counts": pa.array([_packed(np.array([total[w] for w in words])) for words in groups], pa.binary()),
+            "kinds": np.full(len(groups), sum(n > 0 for n in total.values())),
+            "tokens": np.full(len(groups), total.total())})
+
+    return packed.filter("words IS NOT NULL").select("part", "word_group", "words", "counts").groupBy(
+        "word_group").applyInArrow(
+        count, "part long, word_group int, counts binary, kinds long, tokens long")
+
+
+def sequence_probabilities(packed: DataFrame) -> DataFrame:
+    """``part, branch, size, changes, logs``: natural logarithms for the sequences of each part that belong to a branch.
+
+    They are in ascending order of the sequences; ``changes`` has a bit for each, set where ``logs`` goes on.
+    They are sent in single precision and summed in double precision. The three shortest levels of the
+    tree only need the counts of three-byte sequences and are grown from one small table; the others by branch.
+    """
+    short = packed.filter("gram IS NOT NULL").groupBy("gram").agg(F.sum("n").alias("n"), F.sum("seen").alias("seen")).toArrow()
+    grams, n, seen = (short[c].to_numpy().astype(np.int64) for c in ("gram", "n", "seen"))
+    order = np.argsort(grams)
+    grams, n, seen = grams[order], n[order], seen[order]
+    trunk = grow(grams.astype(np.uint64), n, np.full(len(grams), -np.log(256)), range(TRUNK))
+    shared = packed.sparkSession.sparkContext.broadcast((_branch_starts(grams, seen), grams.astype(np.uint64), trunk))
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        starts = shared.value[0]
+        for batch in batches:
+            for part, texts in zip(batch["part"].to_pylist(), batch["texts"]):
+                keys, counts = _distinct(pa.ipc.open_stream(texts.as_buffer()).read_all())
+                cuts = [0, *np.searchsorted(keys, starts).tolist(), len(keys)]
+                rows = [(part, branch, stop - start, _packed(keys[start:stop]), _packed(counts[start:stop].astype(np.uint32)))
+                        for branch, (start, stop) in enumerate(zip(cuts, cuts[1:])) if stop > start]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)],
+                                                 ["part", "branch", "size", "keys", "counts"])
+
+    def answer(rows: pa.Table) -> pa.Table:
+        asked = list(zip(rows["size"].to_pylist(), rows["keys"].to_pylist(), rows["counts"].to_pylist()))
+        merged, waiting = (np.zeros(0, np.uint64), np.zeros(0, np.int64)), []
+        for i, (size, keys, counts) in enumerate(asked, 1):
+            waiting.append((_unpacked(keys, size, np.uint64), _unpacked(counts, size, np.uint32).astype(np.int64)))
+            if i == len(asked) or sum(len(w[0]) for w in waiting) > max(BRANCH_BYTES // 8, len(merged[0])):
+                merged, waiting = _summed(*map(np.concatenate, zip(merged, *waiting))), []
+        keys, n = merged
+        grams, (_, short, trunk) = _grams(keys), shared.value
+        known = trunk[np.searchsorted(short, grams & np.uint64((1 << 8 * TRUNK) - 1))]
+        logs, answers = grow(grams, n, known, range(TRUNK, DEPTH + 1)), []
+        for size, own, _ in asked:
+            found = logs[np.searchsorted(keys, _unpacked(own, size, np.uint64))]
+            first = _starts(found)
+            changes = np.zeros(size, bool)
+            changes[first] = True
+            answers.append((np.packbits(changes).tobytes(), _packed(found[first].astype(np.float32))))
+        changes, logs = zip(*answers)
+        return pa.table({"part": rows["part"], "branch": rows["branch"], "size": rows["size"],
+                         "changes": pa.array(changes, pa.binary()), "logs": pa.array(logs, pa.binary())})
+
+    return packed.filter("texts IS NOT NULL").select("part", "texts").mapInArrow(
+        ask, "part long, branch long, size long, keys binary, counts binary").groupBy("branch").applyInArrow(
+        answer, "part long, branch long, size long, changes binary, logs binary")
 
 
 def score_texts(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -171,45 +287,44 @@ def score_texts(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text:
     n_known, train_tokens, base_score, score``. Tokens are the words and one end mark per text; a
     null text has only that. ``base_score`` uses word frequencies alone, with one added to each.
 
-    Texts are dealt into parts of some 16 MB. Each part gets the counts of its own words and the
+    Texts are packed into parts of some 8 MB. Each part gets the counts of its own words and the
     probabilities of its own byte sequences only, so no task holds the vocabulary or the tree.
     """
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"),
                        F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    size = rows.agg(F.sum(F.octet_length("text")), F.count(F.when(~F.col("held_out"), 1))).first()
-    parts = 1 + (size[0] or 0) // PART_BYTES
-    dealt = rows.withColumn("part", F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)).cast("int"))
-    counted = saved(dealt.repartition("part").sortWithinPartitions("part").mapInArrow(
-        _count_parts, "part int, word binary, gram long, n long"), "suffix-counts")
-    words = saved(counted.filter("word IS NOT NULL").groupBy("word").agg(F.sum("n").alias("count")), "suffix-words")
-    sequences = saved(counted.filter("gram IS NOT NULL").groupBy("gram").agg(F.sum("n").alias("n")), "suffix-grams")
-    values = saved(gram_probabilities(sequences), "suffix-values")
-    total = words.agg(F.sum("count"), F.count(F.when(F.col("count") > 0, 1))).first()
-    texts = size[1]
-    tokens, kinds = (total[0] or 0) + texts, total[1] + (texts > 0)
-    facts = counted.filter("word IS NOT NULL").join(words, "word").select(
-        "part", "word", F.lit(None).cast("long").alias("gram"), F.col("count").cast("double").alias("value")).unionByName(
-        counted.filter("gram IS NOT NULL").drop("word").join(values, "gram").select(
-            "part", F.lit(None).cast("binary").alias("word"), "gram", "value"))
-
-    def score(documents: pa.Table, facts: pa.Table) -> pa.Table:
-        named = pc.is_valid(facts["word"])
-        own = facts.filter(named)
-        known = dict(zip(own["word"].to_pylist(), own["value"].to_pylist()))
-        logs = dict(zip(known, np.log10(own["value"].to_numpy() + 1).tolist()))
-        own = facts.filter(pc.invert(named))
-        keys, value = own["gram"].to_numpy().view(np.uint64), own["value"].to_numpy() / np.log(10)
-        order = np.argsort(keys)
-        keys, value = keys[order], value[order]
-        split, scores = [], []
-        contents = documents["text"].to_pylist()
-        for i, k in text_groups(contents):
-            group = [words_of(t) for t in contents[i:k]]
-            wanted, sizes = grams(group)
-            wanted, back = np.unique(wanted, return_inverse=True)
-            scores.append(np.add.reduceat(value[np.searchsorted(keys, wanted)][back], np.cumsum(sizes) - sizes))
-            split += [(len(g) + 1, sum(1 for w in g if known[w]) + (texts > 0),
-                       sum(map(logs.__getitem__, g)) + np.log10(texts + 1)) for g in group]
+    packed = saved(rows.mapInArrow(_pack_parts, PACKED), "suffix-parts")
+    words = saved(word_counts(packed), "suffix-words")
+    total = words.select("word_group", "kinds", "tokens").distinct().agg(F.sum("tokens"), F.sum("kinds")).first()
+    texts = rows.filter(~F.col("held_out")).count()
+    tokens, kinds = (total[0] or 0) + texts, (total[1] or 0) + (texts > 0)
+    facts = packed.filter("texts IS NOT NULL").select("part", "texts").unionByName(
+        words.select("part", "word_group", "counts"), allowMissingColumns=True).unionByName(
+        sequence_probabilities(packed), allowMissingColumns=True)
+
+    def score(facts: pa.Table) -> pa.Table:
+        documents = pa.ipc.open_stream(pc.drop_null(facts["texts"])[0].as_buffer()).read_all()
+        spelled = documents["spelled"].to_pylist()
+        groups, known = _word_groups(dict.fromkeys(chain.from_iterable(map(bytes.split, spelled)))), {}
+        own = facts.filter(pc.is_valid(facts["word_group"]))
+        for group, counts in zip(own["word_group"].to_pylist(), own["counts"].to_pylist()):
+            known.update(zip(groups[group], _unpacked(counts, len(groups[group]), np.int64).tolist()))
+        logs = dict(zip(known, np.log10(np.array(list(known.values()), float) + 1).tolist()))
+        answers = facts.filter(pc.is_valid(facts["logs"])).sort_by("branch")
+        value = []
+        for size, changes, own in zip(*(answers[c].to_pylist() for c in ("size", "changes", "logs"))):
+            run = np.cumsum(np.unpackbits(np.frombuffer(changes, np.uint8), count=size), dtype=np.int64) - 1
+            value.append(_unpacked(own, int(run[-1]) + 1, np.float32).astype(float)[run])
+        value = np.concatenate(value) / np.log(10)
+        split, asked = [], []
+        for i, k in text_groups(spelled):
+            wanted, back = np.unique(sequences(spelled[i:k]), return_inverse=True)
+            asked.append((wanted, back.astype(np.int32), np.array([len(s) for s in spelled[i:k]])))
+            for words in map(bytes.split, spelled[i:k]):
+                found = list(map(logs.__getitem__, words))  # 0 for words that are not in the training texts
+                split.append((len(words) + 1, len(words) - found.count(0.0) + (texts > 0), sum(found) + np.log10(texts + 1)))
+        keys = np.unique(np.concatenate([wanted for wanted, _, _ in asked]))
+        scores = [np.add.reduceat(value[np.searchsorted(keys, wanted)][back], np.cumsum(sizes) - sizes)
+                  for wanted, back, sizes in asked]
         lengths = np.array([s[0] for s in split], np.int64)
         return pa.table({
             "doc_id": documents["doc_id"], "held_out": documents["held_out"], "n_tokens": lengths,
@@ -218,7 +333,7 @@ def score_texts(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text:
             "base_score": np.array([s[2] for s in split]) - lengths * np.log10(tokens + kinds + 1),
             "score": np.concatenate(scores)})
 
-    return dealt.groupBy("part").cogroup(facts.groupBy("part")).applyInArrow(
+    return facts.groupBy("part").applyInArrow(
         score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
                "base_score double, score double")
 
