@@ -15,6 +15,7 @@ from topicweave.llm import (
     near_duplicates, quality_classifier, quality_rules, repeated_passages, similar_vectors, source_mixing,
     suffix_tree_model, web_archive,
 )
+from topicweave.llm.tables import saved
 from topicweave.session import checkpoint_root, run_folder
 
 SCHEMA = "doc_id long, text string, source string, size string, part string, spans string"
@@ -157,6 +158,19 @@ def test_scores_do_not_depend_on_parts_and_store_less_than_the_texts(spark, monk
     assert {r.doc_id: r.score for r in dealt} == pytest.approx(whole)
 
 
+def test_passages_in_words_take_one_python_worker_per_task(docs, monkeypatch, capsys):
+    steps = []
+
+    def saved_and_explained(df, name):
+        df.explain()
+        steps.append((name, capsys.readouterr().out.count("MapInArrow")))
+        return saved(df, name)
+
+    monkeypatch.setattr(repeated_passages, "saved", saved_and_explained)
+    repeated_passages.remove_repeated_passages(docs, length=10, in_words=True)
+    assert dict(steps)["passage-anchors"] == 1
+
+
 def test_grades_without_labels(spark, docs):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     model = quality_classifier.fit_on_labels(docs, labels)

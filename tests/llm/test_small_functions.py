@@ -9,7 +9,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from topicweave.llm import near_duplicates, quality_rules, repeated_passages, sampled_segmentation, web_archive
+from topicweave.llm import (
+    near_duplicates, quality_classifier, quality_rules, repeated_passages, sampled_segmentation, web_archive,
+)
 
 
 def test_suffix_array_sorts_all_suffixes():
@@ -105,3 +107,9 @@ def test_segmentations_do_not_depend_on_their_batch():
     together = sampled_segmentation._segment(words, batch, 2).to_pylist()
     assert [(r["doc_id"], r["ids"]) for r in alone] == [(r["doc_id"], r["ids"]) for r in together]
     assert [r["doc_id"] for r in together] == [0, 0, 1, 1, 2, 3, 3]
+
+
+@pytest.mark.parametrize("kind", [near_duplicates.WordHashes, quality_classifier._Features])
+def test_remembered_words_stay_few(kind):
+    known = kind()
+    assert max(len(known) for i in range(300_000) if known[b"%d" % i] is not None) <= 250_000

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from topicweave.llm.tables import read_table, row_keys, saved
+from topicweave.llm.tables import WORDS_KEPT, read_table, row_keys, saved, slices
 from topicweave.operators.graph import connected_components
 
 SHINGLE = 5
@@ -37,10 +37,10 @@ def _uniform(x: np.ndarray) -> np.ndarray:
 
 
 class WordHashes(dict):
-    """Remembers the 64-bit hashes of words; starts anew at a million words to bound its memory."""
+    """Remembers the 64-bit hashes of words; starts anew at :data:`WORDS_KEPT` to bound its memory."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= 1_000_000:
+        if len(self) >= WORDS_KEPT:
             self.clear()
         found = self[word] = int.from_bytes(blake2b(word, digest_size=8).digest(), "little")
         return found
@@ -98,20 +98,18 @@ def signatures(bags: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
 
 def _signature_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     known = WordHashes()
-    for batch in batches:
-        for k in range(0, len(batch), 1000):
-            part = batch.slice(k, 1000)
-            split = [(t or "").encode().split() for t in part.column(3).to_pylist()]
-            times = signatures([shingle_bag(w, known) for w in split]).view(np.uint64)
-            keys = np.zeros((len(part), BANDS), np.uint64) + np.arange(BANDS, dtype=np.uint64)
-            for j in range(BAND_SIZE):
-                keys = _mixed(keys + times[:, j::BAND_SIZE])
-            yield pa.RecordBatch.from_arrays([
-                *part.columns[:3],
-                pa.array([blake2b(b" ".join(w), digest_size=16).digest() if w else None for w in split], pa.binary()),
-                pa.FixedSizeListArray.from_arrays(pa.array(keys.reshape(-1).view(np.int64)), BANDS).cast(
-                    pa.list_(pa.int64())),
-            ], ["doc_id", "k_id", "k_text", "words", "bands"])
+    for part in slices(batches):
+        split = [(t or "").encode().split() for t in part.column(3).to_pylist()]
+        times = signatures([shingle_bag(w, known) for w in split]).view(np.uint64)
+        keys = np.zeros((len(part), BANDS), np.uint64) + np.arange(BANDS, dtype=np.uint64)
+        for j in range(BAND_SIZE):
+            keys = _mixed(keys + times[:, j::BAND_SIZE])
+        yield pa.RecordBatch.from_arrays([
+            *part.columns[:3],
+            pa.array([blake2b(b" ".join(w), digest_size=16).digest() if w else None for w in split], pa.binary()),
+            pa.FixedSizeListArray.from_arrays(pa.array(keys.reshape(-1).view(np.int64)), BANDS).cast(
+                pa.list_(pa.int64())),
+        ], ["doc_id", "k_id", "k_text", "words", "bands"])
 
 
 def _similar_pairs(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
@@ -119,11 +117,11 @@ def _similar_pairs(pairs: DataFrame, texts: DataFrame, threshold: float) -> Data
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordHashes()
-        for batch in batches:
-            left, right = ([shingle_bag((t or "").encode().split(), known) for t in batch.column(k).to_pylist()]
+        for part in slices(batches):
+            left, right = ([shingle_bag((t or "").encode().split(), known) for t in part.column(k).to_pylist()]
                            for k in (2, 3))
             near = pa.array([similarity(x, y) >= threshold for x, y in zip(left, right)], pa.bool_())
-            yield batch.select([0, 1]).filter(near)
+            yield part.select([0, 1]).filter(near)
 
     first = pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
     both = first.join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from topicweave.llm.tables import read_table
+from topicweave.llm.tables import WORDS_KEPT, read_table, slices
 
 BUCKETS = 1 << 18
 LETTERS = re.compile(rb"[a-z0-9\x80-\xff]+")
@@ -36,10 +36,10 @@ def _word_features(word: bytes) -> tuple[int, int]:
 
 
 class _Features(dict):
-    """Remembers the buckets of words; starts anew at a million words to bound its memory."""
+    """Remembers the buckets of words; starts anew at :data:`WORDS_KEPT` to bound its memory."""
 
     def __missing__(self, word: bytes) -> tuple[int, int]:
-        if len(self) >= 1_000_000:
+        if len(self) >= WORDS_KEPT:
             self.clear()
         found = self[word] = _word_features(word)
         return found
@@ -122,7 +122,7 @@ def fit_grades(docs: DataFrame, ratings: DataFrame, n_grades: int, max_rows: int
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = _Features()
-        for batch in batches:
+        for batch in slices(batches):
             found = [_buckets(x, known) for x in batch.column(0).to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([f.tobytes() for f in found], pa.binary()), batch.column(1)], ["buckets", "grade"])
@@ -157,7 +157,7 @@ def grade_texts(docs: DataFrame, model: OrdinalModel, text: str = "text") -> Dat
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights, thresholds = shared.value
         own, known = OrdinalModel(weights, thresholds), _Features()
-        for batch in batches:
+        for batch in slices(batches):
             texts = batch.column(batch.schema.get_field_index(text)).to_pylist()
             scores = np.array([float(weights[_buckets(x, known)].sum(dtype=np.float64)) for x in texts])
             tails = own.tails(scores)
