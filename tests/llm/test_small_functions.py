@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 import zipfile
 from collections import Counter
 
@@ -10,7 +11,8 @@ import pyarrow as pa
 import pytest
 
 from topicweave.llm import (
-    near_duplicates, quality_classifier, quality_rules, repeated_passages, sampled_segmentation, web_archive,
+    near_duplicates, quality_classifier, quality_rules, repeated_passages, sampled_segmentation, suffix_tree_model,
+    web_archive,
 )
 
 
@@ -109,6 +111,24 @@ def test_segmentations_do_not_depend_on_their_batch():
     assert [r["doc_id"] for r in together] == [0, 0, 1, 1, 2, 3, 3]
 
 
+def test_distinct_sequences_cost_about_as_much_as_sorting():
+    values = np.random.default_rng(1).integers(0, 1 << 62, 2_000_000).astype(np.uint64)
+
+    def seconds(work):
+        times = []
+        for _ in range(3):
+            begun = time.thread_time()
+            work()
+            times.append(time.thread_time() - begun)
+        return min(times)
+
+    assert seconds(lambda: suffix_tree_model._distinct_of([values, values])) < 6 * seconds(
+        lambda: np.sort(np.concatenate([values, values])))
+    keys, counts = suffix_tree_model._merged([(np.array([2, 5], np.uint64), np.array([1, 4])),
+                                              (np.array([1, 5], np.uint64), np.array([3, 2]))])
+    assert (keys.tolist(), counts.tolist()) == ([1, 2, 5], [3, 1, 6])
+
+
 @pytest.mark.parametrize("kind", [near_duplicates.WordHashes, quality_classifier._Features])
 def test_remembered_words_stay_few(kind):
     known = kind()

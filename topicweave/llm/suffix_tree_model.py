@@ -62,10 +62,9 @@ def sequences(spelled: list[bytes]) -> np.ndarray:
 
 def _grams(numbers: np.ndarray) -> np.ndarray:
     """The same sequences in the order of the text: the byte itself lowest, the farthest one highest."""
-    out = np.zeros(len(numbers), np.uint64)
-    for place in (0, 1, 2, 3, 5, 6, 7, 4):
-        out = out << BYTE | numbers >> np.uint64(8 * place) & np.uint64(255)
-    return out
+    turned = numbers.byteswap()
+    low = turned & np.uint64(0xFFFFFFFF)
+    return turned ^ low | low << BYTE & np.uint64(0xFFFFFFFF) | low >> np.uint64(24)
 
 
 def _packed(values: np.ndarray) -> bytes:
@@ -87,6 +86,21 @@ def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return keys[first], np.add.reduceat(counts, first) if len(first) else counts
 
 
+def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Like :func:`_summed`, for parts whose own keys are distinct and ascend."""
+    keys = _distinct_of([own for own, _ in parts])
+    counts = np.zeros(len(keys), np.int64)
+    for own, n in parts:
+        counts[np.searchsorted(keys, own)] += n
+    return keys, counts
+
+
+def _distinct_of(parts: list[np.ndarray]) -> np.ndarray:
+    """Distinct values, ascending. Sorting millions of numbers is much faster than hashing them, as np.unique does."""
+    values = np.sort(np.concatenate(parts))
+    return values[_starts(values)]
+
+
 def _starts(values: np.ndarray) -> np.ndarray:
     """Where runs of equal values start."""
     return np.flatnonzero(np.concatenate((np.ones(min(1, len(values)), bool), values[1:] != values[:-1])))
@@ -204,7 +218,7 @@ def _distinct(texts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
             keys, n = np.unique(sequences([s for s, h in zip(spelled[start:stop], unseen[start:stop]) if h == held_out]),
                                 return_counts=True)
             found.append((keys, n * (not held_out)))
-    return _summed(*map(np.concatenate, zip(*found)))
+    return _merged(found)
 
 
 def word_counts(packed: DataFrame) -> DataFrame:
@@ -260,7 +274,7 @@ def sequence_probabilities(packed: DataFrame) -> DataFrame:
         for i, (size, keys, counts) in enumerate(asked, 1):
             waiting.append((_unpacked(keys, size, np.uint64), _unpacked(counts, size, np.uint32).astype(np.int64)))
             if i == len(asked) or sum(len(w[0]) for w in waiting) > max(BRANCH_BYTES // 8, len(merged[0])):
-                merged, waiting = _summed(*map(np.concatenate, zip(merged, *waiting))), []
+                merged, waiting = _merged([merged, *waiting]), []
         keys, n = merged
         grams, (_, short, trunk) = _grams(keys), shared.value
         known = trunk[np.searchsorted(short, grams & np.uint64((1 << 8 * TRUNK) - 1))]
@@ -317,14 +331,20 @@ def score_texts(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text:
         value = np.concatenate(value) / np.log(10)
         split, asked = [], []
         for i, k in text_groups(spelled):
-            wanted, back = np.unique(sequences(spelled[i:k]), return_inverse=True)
-            asked.append((wanted, back.astype(np.int32), np.array([len(s) for s in spelled[i:k]])))
+            wanted = sequences(spelled[i:k])
+            order = np.argsort(wanted)
+            wanted = wanted[order]
+            first = _starts(wanted)
+            asked.append((wanted[first], np.diff(first, append=len(wanted)), order.astype(np.int32),
+                          np.array([len(s) for s in spelled[i:k]])))
             for words in map(bytes.split, spelled[i:k]):
                 found = list(map(logs.__getitem__, words))  # 0 for words that are not in the training texts
                 split.append((len(words) + 1, len(words) - found.count(0.0) + (texts > 0), sum(found) + np.log10(texts + 1)))
-        keys = np.unique(np.concatenate([wanted for wanted, _, _ in asked]))
-        scores = [np.add.reduceat(value[np.searchsorted(keys, wanted)][back], np.cumsum(sizes) - sizes)
-                  for wanted, back, sizes in asked]
+        keys, scores = _distinct_of([wanted for wanted, *_ in asked]), []
+        for wanted, times, order, sizes in asked:
+            each = np.empty(len(order))
+            each[order] = np.repeat(value[np.searchsorted(keys, wanted)], times)
+            scores.append(np.add.reduceat(each, np.cumsum(sizes) - sizes))
         lengths = np.array([s[0] for s in split], np.int64)
         return pa.table({
             "doc_id": documents["doc_id"], "held_out": documents["held_out"], "n_tokens": lengths,
